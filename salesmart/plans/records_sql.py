@@ -43,3 +43,235 @@ SELECT file_name, ordinal, 'txn' AS kind FROM ({ACCEPTED_TXN_SQL})
 def with_accepted(body: str) -> str:
     """Prefix a query over the view name ``accepted`` with the accepted-records CTE."""
     return f"WITH accepted AS ({ACCEPTED_TXN_SQL})\n{body}"
+
+
+def _mean_cents_sql(total: str, count: str) -> str:
+    """Half-up (away from zero) rounding of total/count to cents in exact integer arithmetic."""
+    micros = f"CAST(({total}) * 1000000 AS HUGEINT)"
+    return (
+        f"CAST((CASE WHEN {micros} >= 0 THEN (2 * {micros} + ({count}) * 10000) // (({count}) * 20000) "
+        f"ELSE -((2 * (-{micros}) + ({count}) * 10000) // (({count}) * 20000)) END) AS DECIMAL(38,0)) / 100"
+    )
+
+
+TYPED_REPS_SQL = """
+SELECT file_name, ordinal,
+       CASE WHEN regexp_full_match(regexp_replace(trim(rid), '^([^r]*)r', '\\1'), '[0-9]+')
+            THEN TRY_CAST(regexp_replace(trim(rid), '^([^r]*)r', '\\1') AS BIGINT) END AS rep_id,
+       trim(surname) AS surname, trim(first_name) AS first_name, trim(phone) AS phone,
+       trim(hiredate) AS hiredate, trim(commission) AS commission, trim(territory) AS territory,
+       trim(certified) AS certified
+FROM (SELECT DISTINCT ON (file_name, ordinal) * FROM rep_records)
+"""
+
+REPS_SQL = f"""
+SELECT rep_id, surname, first_name, phone,
+       CASE WHEN regexp_full_match(hiredate, '[A-Za-z]{{3}} [0-9]{{1,2}} [0-9]{{4}}')
+            THEN CAST(try_strptime(hiredate, '%b %d %Y') AS DATE) END AS hire_date,
+       CASE WHEN regexp_full_match(regexp_replace(commission, '%', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+            THEN TRY_CAST(regexp_replace(commission, '%', '') AS DOUBLE) / 100 END AS commission,
+       territory, certified IS NOT NULL AS certified
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY rep_id ORDER BY file_name, ordinal) AS rn
+  FROM ({TYPED_REPS_SQL})
+  WHERE rep_id IS NOT NULL AND surname IS NOT NULL AND first_name IS NOT NULL AND phone IS NOT NULL
+    AND hiredate IS NOT NULL AND commission IS NOT NULL AND territory IS NOT NULL
+) WHERE rn = 1
+"""
+
+PRODUCTS_SQL = with_accepted("""
+SELECT row_number() OVER (ORDER BY file_name, ordinal) AS product_id, product_name, unit_cost, currency
+FROM (SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY file_name, ordinal) AS rn FROM accepted)
+WHERE rn = 1
+""")
+
+CUSTOMERS_SQL = with_accepted("""
+SELECT row_number() OVER (ORDER BY file_name, ordinal) AS customer_id, customer_name, country
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_name ORDER BY file_name, ordinal) AS rn FROM accepted)
+WHERE rn = 1
+""")
+
+SALES_SQL = with_accepted("""
+SELECT row_number() OVER (PARTITION BY year ORDER BY file_name, ordinal) AS sale_id, txn_id, rep_id,
+       customer_name, product_name, country, sale_date, qty, year
+FROM accepted
+""")
+
+TIME_DIM_SQL = with_accepted("""
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS date,
+       CAST(month(d) AS INTEGER) AS month, CAST((month(d) + 2) // 3 AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year
+FROM (SELECT DISTINCT sale_date AS d FROM accepted)
+""")
+
+COUNTRY_DIM_SQL = with_accepted("SELECT DISTINCT country AS country_name FROM accepted")
+
+PRODUCT_DIM_SQL = f"""
+SELECT product_id, product_name, CAST(unit_cost AS DECIMAL(18,2)) AS unit_cost, currency
+FROM ({PRODUCTS_SQL})
+"""
+
+LINES_SQL = f"""
+SELECT a.*, p.product_id, p.unit_cost AS first_cost, a.qty * p.unit_cost AS line_amount
+FROM ({ACCEPTED_TXN_SQL}) a JOIN ({PRODUCTS_SQL}) p USING (product_name)
+"""
+
+SALES_FACTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY date_id, product_id, country) AS sale_fact_id, *
+FROM (
+  SELECT CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_id,
+         product_id, country, CAST(sum(line_amount) AS DECIMAL(18,2)) AS total_amount,
+         CAST(sum(qty) AS BIGINT) AS total_units, CAST(year(sale_date) AS INTEGER) AS year
+  FROM ({LINES_SQL}) GROUP BY sale_date, product_id, country
+)
+"""
+
+REPS_FACTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY date_id, rep_id) AS fact_id, *
+FROM (
+  SELECT r.first_name || ' ' || r.surname AS rep_name, l.rep_id,
+         CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_id,
+         CAST(sum(line_amount) AS DECIMAL(18,2)) AS total_sales_amount,
+         CAST({_mean_cents_sql('sum(line_amount)', 'count(*)')} AS DECIMAL(18,2)) AS average_sales_amount,
+         CAST(count(*) AS BIGINT) AS txn_count, CAST(year(sale_date) AS INTEGER) AS year
+  FROM ({LINES_SQL}) l LEFT JOIN ({REPS_SQL}) r USING (rep_id)
+  GROUP BY l.rep_id, r.first_name, r.surname, sale_date
+)
+"""
+
+PARTITION_ROW_COUNTS_SQL = with_accepted("SELECT year, count(*) AS row_count FROM accepted GROUP BY year")
+
+CURRENCY_MIX_BY_YEAR_SQL = with_accepted("""
+SELECT year, currency, count(*) AS n_records, CAST(sum(qty) AS BIGINT) AS units,
+       CAST(sum(qty * unit_cost) AS DECIMAL(38,6)) AS own_amount
+FROM accepted GROUP BY year, currency
+""")
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = with_accepted("""
+SELECT customer_name, count(DISTINCT country) AS n_countries,
+       arg_min(country, file_name || chr(0) || lpad(CAST(ordinal AS VARCHAR), 20, '0')) AS first_country,
+       list_sort(list(DISTINCT country)) AS countries
+FROM accepted GROUP BY customer_name HAVING count(DISTINCT country) >= 2
+""")
+
+PRODUCT_PRICE_CONFLICTS_SQL = with_accepted("""
+SELECT product_name, n_prices, f.unit_cost AS first_unit_cost, f.currency AS first_currency,
+       l.unit_cost AS last_unit_cost, l.currency AS last_currency
+FROM (
+  SELECT product_name, count(DISTINCT (unit_cost, currency)) AS n_prices,
+         arg_min({'unit_cost': unit_cost, 'currency': currency}, file_name || chr(0) || lpad(CAST(ordinal AS VARCHAR), 20, '0')) AS f,
+         arg_max({'unit_cost': unit_cost, 'currency': currency}, file_name || chr(0) || lpad(CAST(ordinal AS VARCHAR), 20, '0')) AS l
+  FROM accepted GROUP BY product_name
+) WHERE n_prices > 1
+""")
+
+LATE_ARRIVALS_BY_YEAR_SQL = with_accepted("""
+SELECT year, count(*) AS n_records,
+       count(*) FILTER (WHERE lag > 30) AS n_late, count(*) FILTER (WHERE lag < 0) AS n_future,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT *, date_diff('day', sale_date, CAST(loaded_at AS DATE)) AS lag FROM accepted)
+GROUP BY year
+""")
+
+DUPLICATE_TXN_IDS_SQL = with_accepted("""
+SELECT txn_id, count(*) AS n_records,
+       min(file_name) FILTER (WHERE rn = 1) AS first_file_name, min(ordinal) FILTER (WHERE rn = 1) AS first_ordinal
+FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY file_name, ordinal) AS rn FROM accepted)
+GROUP BY txn_id HAVING count(*) >= 2
+""")
+
+DUPLICATE_REP_IDS_SQL = f"""
+SELECT rep_id, count(*) AS n_records,
+       min(file_name) FILTER (WHERE rn = 1) AS kept_file_name, min(ordinal) FILTER (WHERE rn = 1) AS kept_ordinal
+FROM (SELECT *, row_number() OVER (PARTITION BY rep_id ORDER BY file_name, ordinal) AS rn
+      FROM ({TYPED_REPS_SQL}) WHERE rep_id IS NOT NULL)
+GROUP BY rep_id HAVING count(*) >= 2
+"""
+
+NULL_PROFILE_TXN_SQL = """
+WITH r AS (SELECT DISTINCT ON (file_name, ordinal) * FROM txn_records),
+m AS (
+  SELECT count(*) AS n_records,
+    count(*) FILTER (WHERE coalesce(trim(txn_id), '') = '') AS txn_id,
+    count(*) FILTER (WHERE coalesce(trim(rep_id), '') = '') AS rep_id,
+    count(*) FILTER (WHERE coalesce(trim(customer[1]), '') = '') AS customer,
+    count(*) FILTER (WHERE coalesce(trim(country[1]), '') = '') AS country,
+    count(*) FILTER (WHERE sale IS NULL) AS sale,
+    count(*) FILTER (WHERE coalesce(trim(sale.date), '') = '') AS sale_date,
+    count(*) FILTER (WHERE coalesce(trim(sale.product), '') = '') AS sale_product,
+    count(*) FILTER (WHERE coalesce(trim(sale.unitcost), '') = '') AS sale_unitcost,
+    count(*) FILTER (WHERE coalesce(trim(sale.currency), '') = '') AS sale_currency,
+    count(*) FILTER (WHERE coalesce(trim(sale.qty), '') = '') AS sale_qty
+  FROM r)
+SELECT 'txn_id' AS field, txn_id AS n_missing, n_records FROM m UNION ALL
+SELECT 'rep_id', rep_id, n_records FROM m UNION ALL
+SELECT 'customer', customer, n_records FROM m UNION ALL
+SELECT 'country', country, n_records FROM m UNION ALL
+SELECT 'sale', sale, n_records FROM m UNION ALL
+SELECT 'sale.date', sale_date, n_records FROM m UNION ALL
+SELECT 'sale.product', sale_product, n_records FROM m UNION ALL
+SELECT 'sale.unitcost', sale_unitcost, n_records FROM m UNION ALL
+SELECT 'sale.currency', sale_currency, n_records FROM m UNION ALL
+SELECT 'sale.qty', sale_qty, n_records FROM m
+"""
+
+ORPHAN_REP_SALES_SQL = with_accepted(f"""
+SELECT rep_id, count(*) AS n_sales, min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+FROM accepted WHERE rep_id NOT IN (SELECT rep_id FROM ({REPS_SQL}))
+GROUP BY rep_id
+""")
+
+SALES_LINE_AMOUNTS_SQL = f"""
+SELECT file_name, ordinal, product_name, product_id, first_cost AS unit_cost, qty,
+       CAST(line_amount AS DECIMAL(29,6)) AS line_amount
+FROM ({LINES_SQL})
+"""
+
+SALES_WITH_REP_NAMES_SQL = with_accepted(f"""
+SELECT file_name, ordinal, a.rep_id, r.first_name || ' ' || r.surname AS rep_name, r.territory
+FROM accepted a LEFT JOIN ({REPS_SQL}) r USING (rep_id)
+""")
+
+CUSTOMER_FIRST_PURCHASE_COHORTS_SQL = f"""
+WITH l AS ({LINES_SQL}),
+c AS (SELECT customer_name, min(sale_date) AS first FROM l GROUP BY customer_name)
+SELECT CAST(year(c.first) AS INTEGER) AS cohort_year, CAST(quarter(c.first) AS INTEGER) AS cohort_quarter,
+       CAST(year(l.sale_date) AS INTEGER) AS year, CAST(quarter(l.sale_date) AS INTEGER) AS quarter,
+       count(DISTINCT l.customer_name) AS n_customers, CAST(sum(line_amount) AS DECIMAL(28,2)) AS revenue
+FROM l JOIN c USING (customer_name)
+GROUP BY 1, 2, 3, 4
+"""
+
+REP_CUSTOMER_REACH_SQL = with_accepted("""
+SELECT rep_id, year, count(DISTINCT customer_name) AS n_customers, count(DISTINCT country) AS n_countries,
+       count(DISTINCT product_name) AS n_products, count(*) AS n_txns
+FROM accepted GROUP BY rep_id, year
+""")
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""
+SELECT country, rank, customer_name, revenue FROM (
+  SELECT country, customer_name, revenue,
+         CAST(row_number() OVER (PARTITION BY country ORDER BY revenue DESC, customer_name) AS INTEGER) AS rank
+  FROM (SELECT country, customer_name, CAST(sum(line_amount) AS DECIMAL(28,2)) AS revenue
+        FROM ({LINES_SQL}) GROUP BY country, customer_name)
+) WHERE rank <= 10
+"""
+
+DORMANT_REPS_2023_SQL = with_accepted(f"""
+SELECT r.rep_id, r.first_name || ' ' || r.surname AS rep_name, r.hire_date,
+       (SELECT max(sale_date) FROM accepted a WHERE a.rep_id = r.rep_id AND a.year < 2023) AS last_sale_date
+FROM ({REPS_SQL}) r
+WHERE (r.hire_date IS NULL OR r.hire_date <= DATE '2023-12-31')
+  AND r.rep_id NOT IN (SELECT rep_id FROM accepted WHERE year = 2023)
+""")
+
+PRICE_CHANGE_TIMELINE_SQL = with_accepted("""
+SELECT product_name, file_name, ordinal, old_unit_cost, old_currency, unit_cost AS new_unit_cost, currency AS new_currency
+FROM (
+  SELECT *, lag(unit_cost) OVER w AS old_unit_cost, lag(currency) OVER w AS old_currency,
+         row_number() OVER w AS rn
+  FROM accepted WINDOW w AS (PARTITION BY product_name ORDER BY file_name, ordinal)
+) WHERE rn > 1 AND (old_unit_cost <> unit_cost OR old_currency IS DISTINCT FROM currency)
+""")
+
+VALIDATE_TXN_RECORDS_SQL = ACCEPTED_TXN_SQL
