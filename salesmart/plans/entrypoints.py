@@ -10,10 +10,28 @@ biggest market and a recent full year; the plan functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from salesmart.operators.validate import accepted_txns, txn_rejects, typed_txn_records, validate_reps
-from salesmart.plans import analytics, reports, warehouse
-from salesmart.sources.records import read_rep_records, read_txn_records
+from pyspark.sql import functions as F
+
+from salesmart.operators.dimensions import insert_if_absent
+from salesmart.operators.validate import (
+    accepted_txns,
+    txn_rejects,
+    typed_rep_records,
+    typed_txn_records,
+    validate_reps,
+)
+from salesmart.plans import analytics, jobs, reports, warehouse
+from salesmart.plans.jobs import RefreshResult
+from salesmart.session import scratch_root
+from salesmart.sources import xml_files as xf
+from salesmart.sources.records import (
+    read_file_table,
+    read_known_customers,
+    read_known_products,
+    read_rep_records,
+    read_txn_records,
+)
+from salesmart.sources.store import TableStore, new_run_id
 
 DEFAULT_PRODUCT = "Ulolistat"
 DEFAULT_COUNTRY = "USA"
@@ -238,3 +256,143 @@ def dormant_reps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_change_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.price_change_timeline(accepted_records(spark, source_dir))
+
+
+# ---------------------------------------------------------------- writing jobs
+
+
+def fresh_store(spark: SparkSession, job: str) -> TableStore:
+    """A new, empty store for one run of a job, under the session's shared checkpoint folder."""
+    return TableStore(spark, f"{scratch_root(spark)}/{job}-{new_run_id()}")
+
+
+def run_build_warehouse(spark: SparkSession, source_dir: str) -> RefreshResult:
+    store = fresh_store(spark, "warehouse")
+    return jobs.build_warehouse(read_txn_records(spark, source_dir), read_rep_records(spark, source_dir), store)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole refresh into a new store; returns the published sales facts."""
+    return run_build_warehouse(spark, source_dir).table("sales_facts")
+
+
+def fact_reference_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    built = run_build_warehouse(spark, source_dir)
+    tables = {n: built.table(n) for n in ["sales_facts", "reps_facts", "time_dim", "product_dim", "country_dim", "reps"]}
+    return jobs.reference_violations(tables)
+
+
+def serving_bound_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    built = run_build_warehouse(spark, source_dir)
+    return jobs.serving_bound_violations({n: built.table(n) for n in ["product_dim", "sales_facts", "reps_facts"]})
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    built = run_build_warehouse(spark, source_dir)
+    tables = {n: built.table(n) for n in ["staging", "rejects", "sales_facts", "reps_facts"]}
+    return jobs.load_reconciliation(read_txn_records(spark, source_dir), tables)
+
+
+def extend_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known products plus new ones from the records; the extended dimension replaces the stored one."""
+    store = fresh_store(spark, "products")
+    extended = insert_if_absent(
+        read_known_products(spark, source_dir), accepted_records(spark, source_dir), "product_name", "product_id", ["unit_cost", "currency"]
+    )
+    run_id = new_run_id()
+    store.begin(run_id, ["products"])
+    store.publish(run_id, [store.stage("products", extended, run_id)])
+    return store.read("products")
+
+
+def extend_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = fresh_store(spark, "customers")
+    extended = insert_if_absent(
+        read_known_customers(spark, source_dir), accepted_records(spark, source_dir), "customer_name", "customer_id", ["country"]
+    )
+    run_id = new_run_id()
+    store.begin(run_id, ["customers"])
+    store.publish(run_id, [store.stage("customers", extended, run_id)])
+    return store.read("customers")
+
+
+REFRESH_BATCH_START = "2024-07-01 00:00:00"
+REFRESH_BATCH_END = "2025-01-01 00:00:00"
+
+
+def refresh_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the arrivals of the second half of 2024 onto a warehouse holding everything that arrived before.
+
+    The store first receives the facts of all earlier arrivals (priced by the
+    known products extended with them); the batch then replaces only the
+    years it touches.
+    """
+    store = fresh_store(spark, "refresh")
+    typed = typed_txn_records(read_txn_records(spark, source_dir))
+    accepted = accepted_txns(typed)
+    known_products = read_known_products(spark, source_dir)
+    known_customers = read_known_customers(spark, source_dir)
+    earlier = accepted.where(F.col("loaded_at") < F.lit(REFRESH_BATCH_START).cast("timestamp"))
+    products, customers = jobs.extend_dimensions(known_products, known_customers, earlier)
+    run_id = new_run_id()
+    store.begin(run_id, ["products", "customers", "sales_facts"])
+    store.publish(
+        run_id,
+        [
+            store.stage("products", products, run_id),
+            store.stage("customers", customers, run_id),
+            store.stage("sales_facts", warehouse.build_sales_facts(earlier, products), run_id, "year"),
+        ],
+    )
+    batch_ids = typed.where(
+        (F.col("loaded_at") >= F.lit(REFRESH_BATCH_START).cast("timestamp"))
+        & (F.col("loaded_at") < F.lit(REFRESH_BATCH_END).cast("timestamp"))
+    )
+    return jobs.refresh_years(
+        accepted,
+        txn_rejects(batch_ids),
+        store.read("products"),
+        store.read("customers"),
+        REFRESH_BATCH_START,
+        REFRESH_BATCH_END,
+        store,
+    )
+
+
+def publish_facts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish freshly built sales facts year by year into a new target."""
+    store = fresh_store(spark, "publish")
+    new_facts = build_sales_facts(spark, source_dir)
+    return jobs.publish_facts_by_year(new_facts, store)
+
+
+# ---------------------------------------------------------------- XML drop folders
+
+
+def xml_file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return xf.xml_file_manifest(read_file_table(spark, source_dir))
+
+
+def route_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return xf.route_files(xf.xml_file_manifest(read_file_table(spark, source_dir)))
+
+
+def scan_txns_xml(spark: SparkSession, source_dir: str) -> DataFrame:
+    return xf.scan_txns_xml(read_file_table(spark, source_dir)).drop("loaded_at")
+
+
+def scan_reps_xml(spark: SparkSession, source_dir: str) -> DataFrame:
+    return xf.scan_reps_xml(read_file_table(spark, source_dir)).drop("loaded_at")
+
+
+def quarantine_bad_input(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = read_file_table(spark, source_dir)
+    typed = typed_txn_records(xf.scan_txns_xml(files))
+    typed_reps_ = typed_rep_records(xf.scan_reps_xml(files))
+    return jobs.quarantine_rows(files, typed, typed_reps_)
+
+
+def load_xml_folder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole XML ingest into a new store; returns the staged accepted transactions."""
+    store = fresh_store(spark, "xml-ingest")
+    return jobs.load_xml_folder(read_file_table(spark, source_dir), store).table("staging")

@@ -201,3 +201,10 @@ def validate_inputs(txn_raw: DataFrame, rep_raw: DataFrame) -> tuple[DataFrame,
     accepted, txn_rej = validate_txns(txn_raw)
     reps, rep_rej = validate_reps(rep_raw)
     return accepted, txn_rej.unionByName(rep_rej), reps
+
+
+def accepted_reps_of(typed_reps: DataFrame) -> DataFrame:
+    """Typed reps keyed by rep_id from validated rep records."""
+    from salesmart.operators.validate import accepted_reps
+
+    return accepted_reps(typed_reps)
