@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators import clustering, sketches
 from salesmart.operators.dimensions import insert_if_absent
 from salesmart.operators.validate import (
     accepted_txns,
@@ -20,9 +21,10 @@ from salesmart.operators.validate import (
     typed_txn_records,
     validate_reps,
 )
-from salesmart.plans import analytics, jobs, reports, warehouse
+from salesmart.plans import analytics, jobs, reports, segments, warehouse
 from salesmart.plans.jobs import RefreshResult
 from salesmart.session import scratch_root
+from salesmart.sources import jdbc
 from salesmart.sources import xml_files as xf
 from salesmart.sources.records import (
     read_file_table,
@@ -396,3 +398,63 @@ def load_xml_folder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole XML ingest into a new store; returns the staged accepted transactions."""
     store = fresh_store(spark, "xml-ingest")
     return jobs.load_xml_folder(read_file_table(spark, source_dir), store).table("staging")
+
+
+# ---------------------------------------------------------------- serving database
+
+
+def embedded_database_url(name: str) -> str:
+    """An in-memory Derby database private to this Spark process (no server, no port)."""
+    return f"jdbc:derby:memory:{name};create=true"
+
+
+def export_star_jdbc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy dimensions and facts of a fresh refresh to a SQL database and confirm each copy."""
+    built = run_build_warehouse(spark, source_dir)
+    names = ["time_dim", "product_dim", "country_dim", "sales_facts", "reps_facts"]
+    url = embedded_database_url(f"star_{new_run_id().replace('-', '_')}")
+    return jdbc.export_tables({n: built.table(n) for n in names}, url, per_year={"sales_facts", "reps_facts"})
+
+
+def import_jdbc_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the known customers to a SQL database, then read them back in four key ranges."""
+    url = embedded_database_url(f"dims_{new_run_id().replace('-', '_')}")
+    jdbc.write_table(read_known_customers(spark, source_dir), url, "known_customers")
+    back = jdbc.read_table_by_ranges(spark, url, "known_customers", "customer_id", num_partitions=4)
+    return back.select(
+        F.col("customer_id").cast("bigint"), F.col("customer_name").cast("string"), F.col("country").cast("string")
+    )
+
+
+# ---------------------------------------------------------------- estimates and clusters
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    est = sketches.approx_distinct(accepted_records(spark, source_dir), ["country", "year"], "customer_name")
+    return est.select("country", "year", F.col("estimate").alias("n_customers_est"))
+
+
+def approx_qty_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    q = sketches.approx_quantiles(accepted_records(spark, source_dir), ["product_name"], "qty", [0.5, 0.9])
+    return q.select(
+        "product_name",
+        F.col("n").alias("n_records"),
+        F.col("q")[0].cast("int").alias("qty_p50"),
+        F.col("q")[1].cast("int").alias("qty_p90"),
+    )
+
+
+def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    positive = accepted_records(spark, source_dir).where(F.col("qty") > 0)
+    top = sketches.heavy_hitters(positive, "product_name", "qty", min_share=0.01)
+    return top.select("product_name", F.col("weight").alias("units_est"))
+
+
+def customer_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = accepted_records(spark, source_dir).select(F.col("customer_name").alias("name"))
+    return clustering.name_clusters(names, min_len=8)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    accepted = accepted_records(spark, source_dir)
+    return segments.customer_segments(accepted, warehouse.build_products(accepted))
