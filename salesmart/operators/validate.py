@@ -78,12 +78,17 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 def typed_txn_records(raw: DataFrame) -> DataFrame:
     """Typed columns plus ``reason`` (empty when accepted) for each distinct transaction record."""
+    return typed_txn_columns(distinct_records(raw))
+
+
+def typed_txn_columns(records: DataFrame) -> DataFrame:
+    """Typed columns plus ``reason`` for records already unique per (file_name, ordinal); row-wise, so it streams."""
     txn_text = clean_text(F.col("txn_id"))
     rep_text = clean_text(F.col("rep_id"))
     date_text = clean_text(F.col("sale.date"))
     cost_text = clean_text(F.col("sale.unitcost"))
     qty_text = clean_text(F.col("sale.qty"))
-    typed = distinct_records(raw).select(
+    typed = records.select(
         "file_name",
         "ordinal",
         "loaded_at",
@@ -134,7 +139,12 @@ def validate_txns(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def typed_rep_records(raw: DataFrame) -> DataFrame:
     """Typed rep columns plus ``reason``: bad id, missing field or a later duplicate of a rep id."""
-    cleaned = raw.dropDuplicates(RECORD_KEY).select(
+    return first_rep_wins(rep_field_checks(raw.dropDuplicates(RECORD_KEY)))
+
+
+def rep_field_checks(records: DataFrame) -> DataFrame:
+    """Typed rep columns plus ``reason`` from the record's own fields; row-wise, so it streams."""
+    cleaned = records.select(
         "file_name",
         "ordinal",
         *[
@@ -160,8 +170,11 @@ def typed_rep_records(raw: DataFrame) -> DataFrame:
         (F.col("rep_id").isNull(), "rID is not r followed by digits"),
         *[(F.col(c).isNull(), f"{c} is missing") for c in ["surname", "first_name", "phone", "hiredate", "commission", "territory"]],
     )
-    typed = typed.withColumn("reason", field_reason)
-    # Earliest valid record per rep id; later ones are rejected as duplicates.
+    return typed.withColumn("reason", field_reason)
+
+
+def first_rep_wins(typed: DataFrame) -> DataFrame:
+    """Reject, as duplicates, valid records of a rep id that an earlier valid record already holds."""
     firsts = (
         typed.where(F.col("reason") == "")
         .groupBy("rep_id")

@@ -53,17 +53,18 @@ def file_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def xml_file_manifest(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
-    """Files lying directly in a drop folder ``<root>/<name>`` whose name ends in ``.xml`` (case-sensitive)."""
+def _listed(files: DataFrame, drop_root: str) -> DataFrame:
+    """Files with their drop folder and name; only those a load reads (row-wise, so it also streams)."""
     pattern = "^(" + drop_root + "/[^/]+)/([^/]+)$"
-    listed = files.select(
-        "path",
-        F.regexp_extract("path", pattern, 1).alias("folder"),
-        F.regexp_extract("path", pattern, 2).alias("name"),
-        "size",
-        "modified_at",
+    with_parts = files.withColumn("folder", F.regexp_extract("path", pattern, 1)).withColumn(
+        "name", F.regexp_extract("path", pattern, 2)
     )
-    return listed.where((F.col("folder") != "") & F.col("name").endswith(".xml"))
+    return with_parts.where((F.col("folder") != "") & F.col("name").endswith(".xml"))
+
+
+def xml_file_manifest(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
+    """Files lying directly in a drop folder ``<root>/<name>`` whose name ends in ``.xml`` (case-sensitive)."""
+    return _listed(files, drop_root).select("path", "folder", "name", "size", "modified_at")
 
 
 def route_kind(name, reps_pattern: str = REPS_PATTERN, txn_pattern: str = TXN_PATTERN):
@@ -80,9 +81,9 @@ def route_files(manifest: DataFrame, reps_pattern: str = REPS_PATTERN, txn_patte
 
 
 def routed_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
-    """Listed files of one kind, with their content."""
-    routes = route_files(xml_file_manifest(files, drop_root)).where(F.col("kind") == kind).select("path")
-    return files.join(routes, "path", "left_semi")
+    """Listed files of one kind, with their content (a filter, no join)."""
+    listed = _listed(files, drop_root)
+    return listed.where(route_kind(F.col("name")) == kind).select(*files.columns)
 
 
 def _parsed(files: DataFrame, schema: str) -> DataFrame:
