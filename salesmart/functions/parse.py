@@ -42,8 +42,19 @@ def parse_qty(col: Column) -> Column:
 
 
 def parse_us_date(col: Column) -> Column:
-    """``M/d/yyyy`` with a four-digit year and a real calendar day; NULL otherwise."""
-    return F.when(col.rlike(US_DATE), F.try_to_date(col, "M/d/yyyy"))
+    """``M/d/yyyy`` with a four-digit year and a real calendar day; NULL otherwise.
+
+    The parts are checked arithmetically (month 1-12, day within the month's
+    length) and assembled with ``make_date``, which is much cheaper per row
+    than a pattern-driven parser.
+    """
+    parts = F.split(col, "/")
+    month = parts.getItem(0).try_cast("int")
+    day = parts.getItem(1).try_cast("int")
+    year = parts.getItem(2).try_cast("int")
+    ok = col.rlike(US_DATE) & month.between(1, 12) & (day >= 1)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(ok, F.when(day <= days_in_month, F.make_date(year, month, day)))
 
 
 def parse_month_name_date(col: Column) -> Column:

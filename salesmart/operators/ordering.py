@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,12 +46,18 @@ def dense_number(
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_by, *order_by]
+    # Range partitioning samples its input and the checkpoint then reads it:
+    # keep the input cached so it is computed once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
-        df.repartitionByRange(n, *_cols(keys))
+        source.repartitionByRange(n, *_cols(keys))
         .sortWithinPartitions(*_cols(keys))
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
-        .withColumn("_pid", F.shiftright("_mid", 33))
+    )
+    source.unpersist()
+    tagged = (
+        tagged.withColumn("_pid", F.shiftright("_mid", 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
     # Start of each partition in the global order: one row per partition.

@@ -72,51 +72,96 @@ def _reason(*checks: tuple[Column, str]) -> Column:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per (file_name, ordinal): rows listed twice are whole copies, so any one stands."""
-    return raw.dropDuplicates(RECORD_KEY)
-
+    """One row per (file_name, ordinal).
+
+    Rows sharing (file_name, ordinal) are whole copies, so dropping exact
+    repeats keeps one row per record.  ``distinct`` is a hash aggregate with
+    map-side combining; ``dropDuplicates`` on a key subset would need a
+    ``first`` over nested columns, which falls back to a sort aggregate.
+    """
+    return raw.distinct()
+
+
+# Validation rules in a fixed order: bit i of the rule mask is set when rule i fails.
+TXN_RULES = [
+    "txn_id is not a digit string",
+    "rep_id is not a digit string",
+    "customer is missing",
+    "country is missing",
+    "sale.product is missing",
+    "sale.date is not a real M/d/yyyy date",
+    "sale.unitcost is not a decimal number",
+    "sale.qty is not a number",
+]
 
-def typed_txn_records(raw: DataFrame) -> DataFrame:
-    """Typed columns plus ``reason`` (empty when accepted) for each distinct transaction record."""
-    return typed_txn_columns(distinct_records(raw))
+TYPED_KEY = [
+    "file_name",
+    "ordinal",
+    "loaded_at",
+    "txn_id",
+    "rep_id",
+    "customer_name",
+    "country",
+    "product_name",
+    "unit_cost",
+    "currency",
+    "qty",
+    "sale_date",
+]
 
 
-def typed_txn_columns(records: DataFrame) -> DataFrame:
-    """Typed columns plus ``reason`` for records already unique per (file_name, ordinal); row-wise, so it streams."""
-    txn_text = clean_text(F.col("txn_id"))
-    rep_text = clean_text(F.col("rep_id"))
-    date_text = clean_text(F.col("sale.date"))
-    cost_text = clean_text(F.col("sale.unitcost"))
-    qty_text = clean_text(F.col("sale.qty"))
+def _typed_with_mask(records: DataFrame) -> DataFrame:
+    """Typed columns and an int mask of failed rules, computed once per row."""
     typed = records.select(
         "file_name",
         "ordinal",
         "loaded_at",
-        txn_text.alias("_txn_text"),
-        rep_text.alias("_rep_text"),
-        parse_digits(txn_text).alias("txn_id"),
-        parse_digits(rep_text).alias("rep_id"),
+        parse_digits(clean_text(F.col("txn_id"))).alias("txn_id"),
+        parse_digits(clean_text(F.col("rep_id"))).alias("rep_id"),
         first_text("customer").alias("customer_name"),
         first_text("country").alias("country"),
         clean_text(F.col("sale.product")).alias("product_name"),
-        parse_unit_cost(cost_text).alias("unit_cost"),
+        parse_unit_cost(clean_text(F.col("sale.unitcost"))).alias("unit_cost"),
         clean_text(F.col("sale.currency")).alias("currency"),
-        parse_qty(qty_text).alias("qty"),
-        parse_us_date(date_text).alias("sale_date"),
+        parse_qty(clean_text(F.col("sale.qty"))).alias("qty"),
+        parse_us_date(clean_text(F.col("sale.date"))).alias("sale_date"),
     )
-    reason = _reason(
-        (F.col("txn_id").isNull(), "txn_id is not a digit string"),
-        (F.col("rep_id").isNull(), "rep_id is not a digit string"),
-        (~non_empty(F.col("customer_name")), "customer is missing"),
-        (~non_empty(F.col("country")), "country is missing"),
-        (~non_empty(F.col("product_name")), "sale.product is missing"),
-        (F.col("sale_date").isNull(), "sale.date is not a real M/d/yyyy date"),
-        (F.col("unit_cost").isNull(), "sale.unitcost is not a decimal number"),
-        (F.col("qty").isNull(), "sale.qty is not a number"),
-    )
-    return typed.withColumn("reason", reason).withColumn("year", F.year("sale_date")).drop(
-        "_txn_text", "_rep_text"
+    failed = [
+        F.col("txn_id").isNull(),
+        F.col("rep_id").isNull(),
+        ~non_empty(F.col("customer_name")),
+        ~non_empty(F.col("country")),
+        ~non_empty(F.col("product_name")),
+        F.col("sale_date").isNull(),
+        F.col("unit_cost").isNull(),
+        F.col("qty").isNull(),
+    ]
+    mask = sum((F.when(c, F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(failed)), F.lit(0))
+    return typed.withColumn("_mask", mask.cast("int"))
+
+
+def _finish(typed: DataFrame) -> DataFrame:
+    reason = F.concat_ws(
+        "; ", *[F.when(F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0, F.lit(t)) for i, t in enumerate(TXN_RULES)]
     )
+    return typed.withColumn("reason", reason).withColumn("year", F.year("sale_date")).drop("_mask")
+
+
+def typed_txn_records(raw: DataFrame) -> DataFrame:
+    """Typed columns plus ``reason`` (empty when accepted) for each distinct transaction record.
+
+    Parsing runs once per raw row; copies of a record parse to equal rows and
+    are merged by a hash aggregate on the typed columns.  Because the rule
+    mask is an aggregate output, the accept/reject filters above it cannot be
+    pushed down and re-evaluate the parsing.
+    """
+    merged = _typed_with_mask(raw).groupBy(*TYPED_KEY).agg(F.max("_mask").alias("_mask"))
+    return _finish(merged)
+
+
+def typed_txn_columns(records: DataFrame) -> DataFrame:
+    """Typed columns plus ``reason`` for records already unique per (file_name, ordinal); row-wise, so it streams."""
+    return _finish(_typed_with_mask(records))
 
 
 def accepted_txns(typed: DataFrame) -> DataFrame:
@@ -139,7 +184,7 @@ def validate_txns(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def typed_rep_records(raw: DataFrame) -> DataFrame:
     """Typed rep columns plus ``reason``: bad id, missing field or a later duplicate of a rep id."""
-    return first_rep_wins(rep_field_checks(raw.dropDuplicates(RECORD_KEY)))
+    return first_rep_wins(rep_field_checks(raw.distinct()))
 
 
 def rep_field_checks(records: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from salesmart.operators.validate import (
 )
 from salesmart.plans import analytics, jobs, reports, segments, warehouse
 from salesmart.plans.jobs import RefreshResult
-from salesmart.session import scratch_root
+from salesmart.session import ensure_checkpoint_dir, scratch_root
 from salesmart.sources import jdbc
 from salesmart.sources import xml_files as xf
 from salesmart.sources.records import (
@@ -47,20 +47,26 @@ def accepted_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted_txns(typed_txn_records(read_txn_records(spark, source_dir)))
 
 
+def staged_accepted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted records materialized once in the shared checkpoint folder, for jobs that read them several times."""
+    ensure_checkpoint_dir(spark)
+    return accepted_records(spark, source_dir).checkpoint(eager=True)
+
+
 def typed_reps(spark: SparkSession, source_dir: str) -> DataFrame:
     reps, _ = validate_reps(read_rep_records(spark, source_dir))
     return reps
 
 
 def _sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     products = warehouse.build_products(accepted)
     facts = warehouse.sales_fact_rows(accepted, products)
     return reports.sales_star(facts, warehouse.build_time_dim(accepted), warehouse.build_product_dim(products))
 
 
 def _reps_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     reps = typed_reps(spark, source_dir)
     products = warehouse.build_products(accepted)
     facts = warehouse.reps_fact_rows(accepted, products, reps)
@@ -112,12 +118,12 @@ def build_country_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_sales_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     return warehouse.build_sales_facts(accepted, warehouse.build_products(accepted))
 
 
 def build_reps_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     return warehouse.build_reps_facts(accepted, warehouse.build_products(accepted), typed_reps(spark, source_dir))
 
 
@@ -230,7 +236,7 @@ def orphan_rep_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_line_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     return analytics.sales_line_amounts(accepted, warehouse.build_products(accepted))
 
 
@@ -239,7 +245,7 @@ def sales_with_rep_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     return analytics.customer_first_purchase_cohorts(accepted, warehouse.build_products(accepted))
 
 
@@ -248,7 +254,7 @@ def rep_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     return analytics.top_customers_by_country(accepted, warehouse.build_products(accepted), k=10)
 
 
@@ -456,5 +462,5 @@ def customer_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = accepted_records(spark, source_dir)
+    accepted = staged_accepted(spark, source_dir)
     return segments.customer_segments(accepted, warehouse.build_products(accepted))
