@@ -331,9 +331,9 @@ REFRESH_BATCH_END = "2025-01-01 00:00:00"
 def refresh_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the arrivals of the second half of 2024 onto a warehouse holding everything that arrived before.
 
-    The store first receives the facts of all earlier arrivals (priced by the
-    known products extended with them); the batch then replaces only the
-    years it touches.
+    The store first receives the facts of all earlier arrivals; the batch then
+    extends the known product and customer dimensions and replaces only the
+    fact years it touches.
     """
     store = fresh_store(spark, "refresh")
     typed = typed_txn_records(read_txn_records(spark, source_dir))
@@ -359,8 +359,8 @@ def refresh_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.refresh_years(
         accepted,
         txn_rejects(batch_ids),
-        store.read("products"),
-        store.read("customers"),
+        known_products,
+        known_customers,
         REFRESH_BATCH_START,
         REFRESH_BATCH_END,
         store,

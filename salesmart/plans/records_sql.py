@@ -275,3 +275,110 @@ FROM (
 """)
 
 VALIDATE_TXN_RECORDS_SQL = ACCEPTED_TXN_SQL
+
+EXTEND_PRODUCT_DIM_SQL = with_accepted("""
+SELECT product_id, product_name, unit_cost, currency FROM known_products
+UNION ALL
+SELECT (SELECT coalesce(max(product_id), 0) FROM known_products) + row_number() OVER (ORDER BY file_name, ordinal),
+       product_name, unit_cost, currency
+FROM (SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY file_name, ordinal) AS rn FROM accepted
+      WHERE product_name NOT IN (SELECT product_name FROM known_products))
+WHERE rn = 1
+""")
+
+EXTEND_CUSTOMER_DIM_SQL = with_accepted("""
+SELECT customer_id, customer_name, country FROM known_customers
+UNION ALL
+SELECT (SELECT coalesce(max(customer_id), 0) FROM known_customers) + row_number() OVER (ORDER BY file_name, ordinal),
+       customer_name, country
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_name ORDER BY file_name, ordinal) AS rn FROM accepted
+      WHERE customer_name NOT IN (SELECT customer_name FROM known_customers))
+WHERE rn = 1
+""")
+
+REFRESH_YEARS_SQL = f"""
+WITH accepted AS ({ACCEPTED_TXN_SQL}),
+batch AS (SELECT * FROM accepted WHERE loaded_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+                                   AND loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+ext AS (
+  SELECT product_id, product_name, unit_cost FROM known_products
+  UNION ALL
+  SELECT (SELECT coalesce(max(product_id), 0) FROM known_products) + row_number() OVER (ORDER BY file_name, ordinal),
+         product_name, unit_cost
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY file_name, ordinal) AS rn FROM batch
+        WHERE product_name NOT IN (SELECT product_name FROM known_products))
+  WHERE rn = 1)
+SELECT CAST(NULL AS BIGINT) AS sale_fact_id,
+       CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_id,
+       e.product_id, a.country, CAST(sum(a.qty * e.unit_cost) AS DECIMAL(18,2)) AS total_amount,
+       CAST(sum(a.qty) AS BIGINT) AS total_units, CAST(year(sale_date) AS INTEGER) AS year
+FROM accepted a JOIN ext e USING (product_name)
+WHERE a.loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' AND a.year IN (SELECT DISTINCT year FROM batch)
+GROUP BY sale_date, e.product_id, a.country
+"""
+
+PUBLISH_FACTS_BY_YEAR_SQL = f"""
+SELECT year, count(*) AS n_rows, true AS published, CAST(NULL AS VARCHAR) AS reason
+FROM ({SALES_FACTS_SQL}) GROUP BY year
+"""
+
+STREAM_ARRIVAL_LATENESS_SQL = with_accepted("""
+SELECT CAST(loaded_at AS DATE) AS arrival_date, count(*) AS n_records,
+       count(*) FILTER (WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) > 30) AS n_late,
+       count(*) FILTER (WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) < 0) AS n_future
+FROM accepted GROUP BY 1
+""")
+
+STREAM_REJECTS_BY_FILE_SQL = with_accepted("""
+SELECT r.file_name, min(r.loaded_at) AS loaded_at, count(*) AS n_records,
+       count(*) FILTER (WHERE a.ordinal IS NULL) AS n_rejected,
+       CAST(count(*) FILTER (WHERE a.ordinal IS NULL) AS DOUBLE) / count(*) AS reject_rate
+FROM (SELECT DISTINCT file_name, ordinal, loaded_at FROM txn_records) r
+LEFT JOIN accepted a USING (file_name, ordinal)
+GROUP BY r.file_name
+""")
+
+STREAM_REP_DAILY_TOTALS_SQL = with_accepted("""
+SELECT rep_id, sale_date, CAST(sum(qty) AS BIGINT) AS units, count(*) AS n_txns FROM accepted GROUP BY rep_id, sale_date
+""")
+
+STREAM_DAILY_SALES_FACTS_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS sale_fact_id, date_id, product_id, country, total_amount, total_units, year
+FROM ({SALES_FACTS_SQL})
+"""
+
+FACT_REFERENCE_ORPHANS_SQL = f"""
+SELECT 'reps_facts' AS table_name, 'rep_id' AS column_name, CAST(rep_id AS VARCHAR) AS value, count(*) AS n_rows
+FROM ({REPS_FACTS_SQL}) WHERE rep_id NOT IN (SELECT rep_id FROM ({REPS_SQL}))
+GROUP BY rep_id
+"""
+
+SERVING_BOUND_VIOLATIONS_SQL = f"""
+SELECT 'product_dim' AS table_name, 'product_name' AS column_name, CAST(product_id AS VARCHAR) AS row_key, product_name AS value
+FROM ({PRODUCT_DIM_SQL}) WHERE length(product_name) > 255
+UNION ALL
+SELECT 'product_dim', 'currency', CAST(product_id AS VARCHAR), currency FROM ({PRODUCT_DIM_SQL}) WHERE length(currency) > 3
+UNION ALL
+SELECT 'sales_facts', 'country', CAST(sale_fact_id AS VARCHAR), country FROM ({SALES_FACTS_SQL}) WHERE length(country) > 255
+UNION ALL
+SELECT 'sales_facts', 'total_amount', CAST(sale_fact_id AS VARCHAR), CAST(total_amount AS VARCHAR)
+FROM ({SALES_FACTS_SQL}) WHERE abs(total_amount) > 99999999.99
+UNION ALL
+SELECT 'reps_facts', 'rep_name', CAST(fact_id AS VARCHAR), rep_name FROM ({REPS_FACTS_SQL}) WHERE length(rep_name) > 255
+UNION ALL
+SELECT 'reps_facts', 'total_sales_amount', CAST(fact_id AS VARCHAR), CAST(total_sales_amount AS VARCHAR)
+FROM ({REPS_FACTS_SQL}) WHERE abs(total_sales_amount) > 99999999.99
+UNION ALL
+SELECT 'reps_facts', 'average_sales_amount', CAST(fact_id AS VARCHAR), CAST(average_sales_amount AS VARCHAR)
+FROM ({REPS_FACTS_SQL}) WHERE abs(average_sales_amount) > 99999999.99
+"""
+
+EXPORT_STAR_JDBC_SQL = f"""
+SELECT 'time_dim' AS table_name, count(*) AS row_count FROM ({TIME_DIM_SQL})
+UNION ALL SELECT 'product_dim', count(*) FROM ({PRODUCT_DIM_SQL})
+UNION ALL SELECT 'country_dim', count(*) FROM ({COUNTRY_DIM_SQL})
+UNION ALL SELECT 'sales_facts', count(*) FROM ({SALES_FACTS_SQL})
+UNION ALL SELECT 'reps_facts', count(*) FROM ({REPS_FACTS_SQL})
+"""
+
+IMPORT_JDBC_TABLE_SQL = "SELECT customer_id, customer_name, country FROM known_customers"

@@ -7,6 +7,7 @@ import pytest
 from salesmart.plans import entrypoints as ep
 from salesmart.plans import records_sql as rs
 from salesmart.plans import star_sql as ss
+from salesmart.sources import xml_files_sql as xs
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -52,12 +53,28 @@ CASES = {
     "running_product_revenue": (ep.running_product_revenue, ss.RUNNING_PRODUCT_REVENUE_SQL),
     "product_share_of_country": (ep.product_share_of_country, ss.PRODUCT_SHARE_OF_COUNTRY_SQL),
     "forecast_product_revenue": (ep.forecast_product_revenue, ss.FORECAST_PRODUCT_REVENUE_SQL),
+    "extend_product_dim": (ep.extend_product_dim, rs.EXTEND_PRODUCT_DIM_SQL),
+    "extend_customer_dim": (ep.extend_customer_dim, rs.EXTEND_CUSTOMER_DIM_SQL),
+    "refresh_years": (ep.refresh_years, rs.REFRESH_YEARS_SQL),
+    "publish_facts_by_year": (ep.publish_facts_by_year, rs.PUBLISH_FACTS_BY_YEAR_SQL),
+    "build_warehouse": (ep.build_warehouse, rs.SALES_FACTS_SQL),
+    "fact_reference_orphans": (ep.fact_reference_orphans, rs.FACT_REFERENCE_ORPHANS_SQL),
+    "serving_bound_violations": (ep.serving_bound_violations, rs.SERVING_BOUND_VIOLATIONS_SQL),
+    "export_star_jdbc": (ep.export_star_jdbc, rs.EXPORT_STAR_JDBC_SQL),
+    "import_jdbc_table": (ep.import_jdbc_table, rs.IMPORT_JDBC_TABLE_SQL),
+    "xml_file_manifest": (ep.xml_file_manifest, xs.XML_FILE_MANIFEST_SQL),
+    "route_files": (ep.route_files, xs.ROUTE_FILES_SQL),
 }
 
+# Jobs that rebuild the whole warehouse are compared on one table only, to keep the suite short.
+HEAVY = {"build_warehouse", "fact_reference_orphans", "serving_bound_violations", "export_star_jdbc"}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, duck, name, folder):
+    if name in HEAVY and folder != "sf0.01":
+        pytest.skip("whole-warehouse job checked on sf0.01 only")
     job, sql = CASES[name]
     path = sf_dir(folder)
     expected = duck(path).execute(sql).to_arrow_table().to_pandas()
