@@ -103,8 +103,8 @@ def serving_bound_violations(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def _check_before_publish(tables: dict[str, DataFrame]) -> None:
-    """Keys unique and fact references resolvable; unknown reps are allowed (kept with a null name)."""
-    problems = []
+    """Keys unique and fact references resolvable, in one job; unknown reps are allowed (kept with a null name)."""
+    labelled = []
     for name, key in [
         ("products", ["product_name"]),
         ("customers", ["customer_name"]),
@@ -113,13 +113,17 @@ def _check_before_publish(tables: dict[str, DataFrame]) -> None:
         ("sales_facts", ["date_id", "product_id", "country"]),
         ("reps_facts", ["rep_id", "date_id"]),
     ]:
-        if not quality.check_unique(tables[name], key).isEmpty():
-            problems.append(f"{name} has repeated {key}")
-    refs = reference_violations(tables).where(~((F.col("table_name") == "reps_facts") & (F.col("column_name") == "rep_id")))
-    if not refs.isEmpty():
-        problems.append("facts reference missing dimension members")
+        labelled.append(quality.check_unique(tables[name], key).select(F.lit(f"{name} has repeated {key}").alias("problem")))
+    refs = reference_violations(tables).where(
+        ~((F.col("table_name") == "reps_facts") & (F.col("column_name") == "rep_id"))
+    )
+    labelled.append(refs.select(F.concat(F.col("table_name"), F.lit("."), F.col("column_name"), F.lit(" has orphans")).alias("problem")))
+    found = labelled[0]
+    for more in labelled[1:]:
+        found = found.unionByName(more)
+    problems = [r["problem"] for r in found.distinct().collect()]
     if problems:
-        raise ReferenceCheckFailed("; ".join(problems))
+        raise ReferenceCheckFailed("; ".join(sorted(problems)))
 
 
 def build_warehouse(txn_raw: DataFrame, rep_raw: DataFrame, store: TableStore, verbose: bool = True) -> RefreshResult:
