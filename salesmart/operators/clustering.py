@@ -83,9 +83,10 @@ def _deletions(nodes: DataFrame, min_len: int) -> DataFrame:
 
 def link_edges(names: DataFrame, min_len: int = 8) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) for distinct names in column ``name``."""
-    nodes = names.select("name").distinct().withColumn("nf", normal_form(F.col("name"))).persist()
+    ensure_checkpoint_dir(names.sparkSession)
+    nodes = names.select("name").distinct().withColumn("nf", normal_form(F.col("name"))).checkpoint(eager=True)
     equal = _star_edges(nodes, ["nf"])
-    dels = _deletions(nodes, min_len).persist()
+    dels = _deletions(nodes, min_len).checkpoint(eager=True)
     substitution = _star_edges(dels.select("name", "pos", "rest"), ["pos", "rest"])
     selfs = nodes.where(F.char_length("nf") >= min_len).groupBy("nf").agg(F.min("name").alias("root"))
     insertion = (
@@ -101,7 +102,7 @@ def link_edges(names: DataFrame, min_len: int = 8) -> tuple[DataFrame, DataFrame
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(name, label) where label is the smallest name of the component."""
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).persist()
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint(eager=True)
     labels = nodes.select("name", F.col("name").alias("label")).checkpoint()
     for _ in range(max_rounds):
         neighbour = both.join(labels.withColumnRenamed("name", "dst"), "dst").groupBy("src").agg(
@@ -122,7 +123,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed.isEmpty():
             break
-    both.unpersist()
     return labels
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import ensure_checkpoint_dir
+
 
 def approx_distinct(df: DataFrame, group_by: list[str], column: str, lg_config_k: int = 14) -> DataFrame:
     """HLL estimate of distinct ``column`` values per group (about 0.8% standard error at lgK=14)."""
@@ -33,7 +35,7 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float) -> Dat
     Weights are summed per key with partial aggregation; the total is one
     scalar taken from those sums, so the records are read once.
     """
-    sums = df.groupBy(key).agg(F.sum(weight).cast("bigint").alias("weight")).persist()
+    ensure_checkpoint_dir(df.sparkSession)
+    sums = df.groupBy(key).agg(F.sum(weight).cast("bigint").alias("weight")).checkpoint(eager=True)
     total = sums.agg(F.sum("weight")).first()[0] or 0
-    out = sums.where(F.col("weight") >= F.lit(min_share * total))
-    return out
+    return sums.where(F.col("weight") >= F.lit(min_share * total))

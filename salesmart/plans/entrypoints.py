@@ -9,6 +9,9 @@ biggest market and a recent full year; the plan functions in
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,8 @@ from salesmart.sources.store import TableStore, new_run_id
 DEFAULT_PRODUCT = "Ulolistat"
 DEFAULT_COUNTRY = "USA"
 DEFAULT_YEAR = 2023
+# Reps who have not sold yet in the year after the sales on record.
+DORMANT_YEAR = 2025
 
 
 # ---------------------------------------------------------------- inputs
@@ -58,19 +63,61 @@ def typed_reps(spark: SparkSession, source_dir: str) -> DataFrame:
     return reps
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
+    """Digest of the input files' paths, sizes and modification times (listed by Spark, content not read)."""
+    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    listing = (
+        spark.read.format("binaryFile")
+        .load(paths)
+        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
+        .orderBy("path")
+        .collect()
+    )
+    text = "\n".join(f"{r['path']}|{r['length']}|{r['mtime']}" for r in listing)
+    return hashlib.sha256((code_version() + text).encode("utf-8")).hexdigest()[:20]
+
+
+def code_version() -> str:
+    """Digest of this library's source, so tables built by other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for folder, _, names in sorted(os.walk(root)):
+        for name in sorted(n for n in names if n.endswith(".py") or n.endswith(".sql")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                h.update(name.encode("utf-8") + fh.read())
+    return h.hexdigest()
+
+
+def warehouse_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The store holding the warehouse refreshed from exactly these inputs by this code."""
+    digest = input_fingerprint(spark, source_dir, ["txn_records", "rep_records"])
+    return TableStore(spark, f"{scratch_root(spark)}/warehouse-{digest}")
+
+
+def published_warehouse(spark: SparkSession, source_dir: str) -> RefreshResult:
+    """The star schema published for exactly these inputs, refreshing it first if there is none.
+
+    Reports read the published, year-partitioned tables, as they would in
+    production, instead of rebuilding the star per report.  The store is keyed
+    by a digest of the input files, so changed inputs get a new refresh, and a
+    refresh that stopped part-way is resumed.
+    """
+    store = warehouse_store(spark, source_dir)
+    if set(jobs.WAREHOUSE_TABLES) <= set(store.tables()):
+        return RefreshResult(run_id="published", store=store, resumed=False)
+    return jobs.build_warehouse(
+        read_txn_records(spark, source_dir), read_rep_records(spark, source_dir), store, verbose=False
+    )
+
+
 def _sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = staged_accepted(spark, source_dir)
-    products = warehouse.build_products(accepted)
-    facts = warehouse.sales_fact_rows(accepted, products)
-    return reports.sales_star(facts, warehouse.build_time_dim(accepted), warehouse.build_product_dim(products))
+    built = published_warehouse(spark, source_dir)
+    return reports.sales_star(built.table("sales_facts"), built.table("time_dim"), built.table("product_dim"))
 
 
 def _reps_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    accepted = staged_accepted(spark, source_dir)
-    reps = typed_reps(spark, source_dir)
-    products = warehouse.build_products(accepted)
-    facts = warehouse.reps_fact_rows(accepted, products, reps)
-    return reports.reps_star(facts, warehouse.build_time_dim(accepted)), reps
+    built = published_warehouse(spark, source_dir)
+    return reports.reps_star(built.table("reps_facts"), built.table("time_dim")), built.table("reps")
 
 
 # ---------------------------------------------------------------- validation
@@ -197,30 +244,41 @@ def forecast_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- record analytics and quality
+#
+# These read the published staging (accepted records, partitioned by year),
+# products and reps of the warehouse refreshed from the same inputs, so each
+# analysis scans only the columns and years it needs.
+
+
+def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return published_warehouse(spark, source_dir).table("staging")
 
 
 def partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.partition_row_counts(accepted_records(spark, source_dir))
+    """Rows per stored year partition of the sales table."""
+    return published_warehouse(spark, source_dir).table("sales").groupBy("year").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
 
 
 def currency_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.currency_mix_by_year(accepted_records(spark, source_dir))
+    return analytics.currency_mix_by_year(_staging(spark, source_dir))
 
 
 def customer_country_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_country_conflicts(accepted_records(spark, source_dir))
+    return analytics.customer_country_conflicts(_staging(spark, source_dir))
 
 
 def product_price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.product_price_conflicts(accepted_records(spark, source_dir))
+    return analytics.product_price_conflicts(_staging(spark, source_dir))
 
 
 def late_arrivals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.late_arrivals_by_year(accepted_records(spark, source_dir), lateness_days=30)
+    return analytics.late_arrivals_by_year(_staging(spark, source_dir), lateness_days=30)
 
 
 def duplicate_txn_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.duplicate_txn_ids(accepted_records(spark, source_dir))
+    return analytics.duplicate_txn_ids(_staging(spark, source_dir))
 
 
 def duplicate_rep_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,38 +290,41 @@ def null_profile_txn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_rep_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.orphan_rep_sales(accepted_records(spark, source_dir), typed_reps(spark, source_dir))
+    built = published_warehouse(spark, source_dir)
+    return analytics.orphan_rep_sales(built.table("staging"), built.table("reps"))
 
 
 def sales_line_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = staged_accepted(spark, source_dir)
-    return analytics.sales_line_amounts(accepted, warehouse.build_products(accepted))
+    built = published_warehouse(spark, source_dir)
+    return analytics.sales_line_amounts(built.table("staging"), built.table("products"))
 
 
 def sales_with_rep_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.sales_with_rep_names(accepted_records(spark, source_dir), typed_reps(spark, source_dir))
+    built = published_warehouse(spark, source_dir)
+    return analytics.sales_with_rep_names(built.table("staging"), built.table("reps"))
 
 
 def customer_first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = staged_accepted(spark, source_dir)
-    return analytics.customer_first_purchase_cohorts(accepted, warehouse.build_products(accepted))
+    built = published_warehouse(spark, source_dir)
+    return analytics.customer_first_purchase_cohorts(built.table("staging"), built.table("products"))
 
 
 def rep_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.rep_customer_reach(accepted_records(spark, source_dir))
+    return analytics.rep_customer_reach(_staging(spark, source_dir))
 
 
 def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = staged_accepted(spark, source_dir)
-    return analytics.top_customers_by_country(accepted, warehouse.build_products(accepted), k=10)
+    built = published_warehouse(spark, source_dir)
+    return analytics.top_customers_by_country(built.table("staging"), built.table("products"), k=10)
 
 
 def dormant_reps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.dormant_reps(typed_reps(spark, source_dir), accepted_records(spark, source_dir), DEFAULT_YEAR)
+    built = published_warehouse(spark, source_dir)
+    return analytics.dormant_reps(built.table("reps"), built.table("staging"), DORMANT_YEAR)
 
 
 def price_change_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.price_change_timeline(accepted_records(spark, source_dir))
+    return analytics.price_change_timeline(_staging(spark, source_dir))
 
 
 # ---------------------------------------------------------------- writing jobs
@@ -275,28 +336,29 @@ def fresh_store(spark: SparkSession, job: str) -> TableStore:
 
 
 def run_build_warehouse(spark: SparkSession, source_dir: str) -> RefreshResult:
-    store = fresh_store(spark, "warehouse")
+    """A full refresh, published as the warehouse of these inputs (replacing any earlier refresh of them)."""
+    store = warehouse_store(spark, source_dir)
     return jobs.build_warehouse(read_txn_records(spark, source_dir), read_rep_records(spark, source_dir), store)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole refresh into a new store; returns the published sales facts."""
+    """Whole refresh; returns the published sales facts."""
     return run_build_warehouse(spark, source_dir).table("sales_facts")
 
 
 def fact_reference_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = run_build_warehouse(spark, source_dir)
+    built = published_warehouse(spark, source_dir)
     tables = {n: built.table(n) for n in ["sales_facts", "reps_facts", "time_dim", "product_dim", "country_dim", "reps"]}
     return jobs.reference_violations(tables)
 
 
 def serving_bound_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = run_build_warehouse(spark, source_dir)
+    built = published_warehouse(spark, source_dir)
     return jobs.serving_bound_violations({n: built.table(n) for n in ["product_dim", "sales_facts", "reps_facts"]})
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = run_build_warehouse(spark, source_dir)
+    built = published_warehouse(spark, source_dir)
     tables = {n: built.table(n) for n in ["staging", "rejects", "sales_facts", "reps_facts"]}
     return jobs.load_reconciliation(read_txn_records(spark, source_dir), tables)
 
@@ -416,7 +478,7 @@ def embedded_database_url(name: str) -> str:
 
 def export_star_jdbc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy dimensions and facts of a fresh refresh to a SQL database and confirm each copy."""
-    built = run_build_warehouse(spark, source_dir)
+    built = published_warehouse(spark, source_dir)
     names = ["time_dim", "product_dim", "country_dim", "sales_facts", "reps_facts"]
     url = embedded_database_url(f"star_{new_run_id().replace('-', '_')}")
     return jdbc.export_tables({n: built.table(n) for n in names}, url, per_year={"sales_facts", "reps_facts"})
@@ -436,12 +498,12 @@ def import_jdbc_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    est = sketches.approx_distinct(accepted_records(spark, source_dir), ["country", "year"], "customer_name")
+    est = sketches.approx_distinct(_staging(spark, source_dir), ["country", "year"], "customer_name")
     return est.select("country", "year", F.col("estimate").alias("n_customers_est"))
 
 
 def approx_qty_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    q = sketches.approx_quantiles(accepted_records(spark, source_dir), ["product_name"], "qty", [0.5, 0.9])
+    q = sketches.approx_quantiles(_staging(spark, source_dir), ["product_name"], "qty", [0.5, 0.9])
     return q.select(
         "product_name",
         F.col("n").alias("n_records"),
@@ -451,16 +513,16 @@ def approx_qty_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    positive = accepted_records(spark, source_dir).where(F.col("qty") > 0)
+    positive = _staging(spark, source_dir).where(F.col("qty") > 0)
     top = sketches.heavy_hitters(positive, "product_name", "qty", min_share=0.01)
     return top.select("product_name", F.col("weight").alias("units_est"))
 
 
 def customer_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    names = accepted_records(spark, source_dir).select(F.col("customer_name").alias("name"))
+    names = _staging(spark, source_dir).select(F.col("customer_name").alias("name"))
     return clustering.name_clusters(names, min_len=8)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted = staged_accepted(spark, source_dir)
-    return segments.customer_segments(accepted, warehouse.build_products(accepted))
+    built = published_warehouse(spark, source_dir)
+    return segments.customer_segments(built.table("staging"), built.table("products"))

@@ -257,12 +257,12 @@ SELECT country, rank, customer_name, revenue FROM (
 ) WHERE rank <= 10
 """
 
-DORMANT_REPS_2023_SQL = with_accepted(f"""
+DORMANT_REPS_SQL = with_accepted(f"""
 SELECT r.rep_id, r.first_name || ' ' || r.surname AS rep_name, r.hire_date,
-       (SELECT max(sale_date) FROM accepted a WHERE a.rep_id = r.rep_id AND a.year < 2023) AS last_sale_date
+       (SELECT max(sale_date) FROM accepted a WHERE a.rep_id = r.rep_id AND a.year < 2025) AS last_sale_date
 FROM ({REPS_SQL}) r
-WHERE (r.hire_date IS NULL OR r.hire_date <= DATE '2023-12-31')
-  AND r.rep_id NOT IN (SELECT rep_id FROM accepted WHERE year = 2023)
+WHERE (r.hire_date IS NULL OR r.hire_date <= DATE '2025-12-31')
+  AND r.rep_id NOT IN (SELECT rep_id FROM accepted WHERE year = 2025)
 """)
 
 PRICE_CHANGE_TIMELINE_SQL = with_accepted("""

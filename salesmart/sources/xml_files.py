@@ -38,13 +38,15 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 def file_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as a file table (paths relative to ``folder``'s parent).
 
-    Uses the ``binaryFile`` source, which lists files on the executors'
-    file system in parallel; decoding is UTF-8.
+    Uses the ``binaryFile`` source, which lists files in parallel; decoding
+    is UTF-8.  Like every Spark file source it skips names starting with
+    ``_`` or ``.``, which a load treats as files still being written.
     """
     base = folder.rstrip("/")
     parent = base.rsplit("/", 1)[0] if "/" in base else ""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + (parent.split(":", 1)[-1] if parent else "") + "/", "")
+    prefix = parent.split(":", 1)[-1] if parent else ""
+    rel = F.regexp_replace(F.col("path"), r"^.*?\Q" + prefix + r"\E/", "")
     return raw.select(
         rel.alias("path"),
         F.col("length").alias("size"),

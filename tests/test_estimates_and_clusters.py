@@ -59,8 +59,8 @@ def _brute(names):
 
 # Made-up variants: case, punctuation, spacing, one edit, a chain of single edits, short names.
 MADE_UP = [
-    "Acme Pharma Ltd", "ACME PHARMA LTD", "Acme, Pharma Ltd.", "Acme  Pharma Ltd", "Acme Pharma Ltda",
-    "Acme Pharmb Ltda", "Acne Pharmb Ltda", "Bolt", "Bolts", "Ｆｕｌｌｗｉｄｔｈ Co", "Fullwidth Co",
+    "Acme Health Ltd", "ACME HEALTH LTD", "Acme, Health Ltd.", "Acme  Health Ltd", "Acme Health Ltda",
+    "Acme Healtb Ltda", "Acne Healtb Ltda", "Bolt", "Bolts", "Ｆｕｌｌｗｉｄｔｈ Co", "Fullwidth Co",
     "Straße Apotheke", "STRASSE APOTHEKE", "Zed Clinic", "Zed Clinics", "Zen Clinics", "Solo Name Here",
 ]
 

@@ -36,7 +36,7 @@ CASES = {
     "customer_first_purchase_cohorts": (ep.customer_first_purchase_cohorts, rs.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL),
     "rep_customer_reach": (ep.rep_customer_reach, rs.REP_CUSTOMER_REACH_SQL),
     "top_customers_by_country": (ep.top_customers_by_country, rs.TOP_CUSTOMERS_BY_COUNTRY_SQL),
-    "dormant_reps": (ep.dormant_reps, rs.DORMANT_REPS_2023_SQL),
+    "dormant_reps": (ep.dormant_reps, rs.DORMANT_REPS_SQL),
     "price_change_timeline": (ep.price_change_timeline, rs.PRICE_CHANGE_TIMELINE_SQL),
     "product_quarterly_revenue": (ep.product_quarterly_revenue, ss.PRODUCT_QUARTERLY_REVENUE_SQL),
     "top_rep_of_year": (ep.top_rep_of_year, ss.TOP_REP_OF_YEAR_SQL),

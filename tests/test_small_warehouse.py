@@ -86,3 +86,12 @@ def test_full_refresh_replaces_every_year(spark, tmp_path):
     build_warehouse(txn_df(spark, without_2022), rep_df(spark, SMALL_REPS), store, verbose=False)
     assert [r[0] for r in store.read("sales").select("year").distinct().collect()] == [2023]
     assert store.read("sales_facts").where(F.col("year") == 2022).count() == 0
+
+
+def test_dormant_reps(star):
+    from salesmart.plans.analytics import dormant_reps
+
+    got = {r["rep_id"]: r["last_sale_date"] for r in dormant_reps(star.reps, star.accepted, 2023).collect()}
+    assert got == {1: dt.date(2022, 1, 15), 3: dt.date(2022, 4, 1)}
+    before_hire = {r["rep_id"] for r in dormant_reps(star.reps, star.accepted, 2018).collect()}
+    assert before_hire == set()

@@ -91,3 +91,19 @@ def test_empty_folder(spark, tmp_path):
     result = load_xml_folder(files, store)
     assert result.table("staging").count() == 0
     assert "year" in result.table("staging").columns
+
+
+def test_real_folder_reads_like_a_file_table(spark, tmp_path):
+    root = tmp_path / "inbox"
+    (root / "d1" / "old").mkdir(parents=True)
+    (root / "d1" / "hubSalesTxn-1.xml").write_text(GOOD, encoding="utf-8")
+    (root / "d1" / "old" / "hubSalesTxn-2.xml").write_text(GOOD, encoding="utf-8")
+    (root / "d1" / "hubReps-1.xml").write_text(FILES["inbox/d2/hubReps-1.xml"], encoding="utf-8")
+    files = xf.file_table_from_folder(spark, str(root))
+    assert sorted(r["path"] for r in files.collect()) == [
+        "inbox/d1/hubReps-1.xml",
+        "inbox/d1/hubSalesTxn-1.xml",
+        "inbox/d1/old/hubSalesTxn-2.xml",
+    ]
+    assert {r["path"] for r in xf.xml_file_manifest(files).collect()} == {"inbox/d1/hubReps-1.xml", "inbox/d1/hubSalesTxn-1.xml"}
+    assert xf.scan_txns_xml(files).count() == 3
