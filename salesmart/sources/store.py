@@ -46,6 +46,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._rows: list | None = None
 
     # ------------------------------------------------------------ log
     def _append_log(self, rows: list[dict]) -> None:
@@ -65,17 +66,25 @@ class TableStore:
         ]
         df = self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1)
         df.write.mode("append").json(self.log_path)
+        self._rows = None
 
     def log(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
 
     def _log_rows(self) -> list:
-        try:
-            return sorted(self.log().collect(), key=lambda r: r.seq)
-        except Exception as exc:  # no log yet: an empty store
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """Log entries in commit order; cached until this store object appends again."""
+        if self._rows is None:
+            try:
+                self._rows = sorted(self.log().collect(), key=lambda r: r.seq)
+            except Exception as exc:  # no log yet: an empty store
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    return []
+                raise
+        return self._rows
+
+    def refresh(self) -> None:
+        """Forget the cached log so the next read sees entries other writers appended."""
+        self._rows = None
 
     # ------------------------------------------------------------ writing
     def stage(self, table_name: str, df: DataFrame, run_id: str, partition_by: str | None = None) -> Snapshot:
