@@ -154,8 +154,15 @@ def typed_txn_records(raw: DataFrame) -> DataFrame:
     are merged by a hash aggregate on the typed columns.  Because the rule
     mask is an aggregate output, the accept/reject filters above it cannot be
     pushed down and re-evaluate the parsing.
+
+    Raw rows are hash-partitioned on the record key before parsing.  The merge
+    groups on a superset of that key, so this exchange takes the place of the
+    aggregate's own shuffle rather than adding one, and parsing runs in every
+    shuffle partition however few files or row groups the input arrives in.
+    The key is unique per record (copies are few), so no partition runs hot.
     """
-    merged = _typed_with_mask(raw).groupBy(*TYPED_KEY).agg(F.max("_mask").alias("_mask"))
+    spread = raw.repartition(*[F.col(c) for c in RECORD_KEY])
+    merged = _typed_with_mask(spread).groupBy(*TYPED_KEY).agg(F.max("_mask").alias("_mask"))
     return _finish(merged)
 
 

@@ -222,6 +222,11 @@ def territory_year_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.territory_year_revenue(rstar, reps)
 
 
+def rep_commission_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    rstar, reps = _reps_star(spark, source_dir)
+    return reports.rep_commission_cost(rstar, reps)
+
+
 def product_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_year_growth(_sales_star(spark, source_dir))
 

@@ -130,6 +130,30 @@ def territory_year_revenue(rstar: DataFrame, reps: DataFrame) -> DataFrame:
     )
 
 
+def rep_commission_cost(rstar: DataFrame, reps: DataFrame) -> DataFrame:
+    """Commission owed per rep and quarter: quarterly sales times the rep's commission rate.
+
+    Facts are summed to (rep, quarter) before the join, so the join meets one
+    row per rep and quarter whatever share of the sales a rep holds.  The rate
+    is taken to six decimals and the exact product is rounded half-up to cents
+    once.  Facts of reps without a rep row, or with no valid rate, owe null.
+    """
+    quarterly = rstar.groupBy("rep_id", "rep_name", "year", "quarter").agg(
+        F.sum("total_sales_amount").cast("decimal(20,2)").alias("sales_amount")
+    )
+    rates = reps.select("rep_id", F.col("commission").alias("commission_rate"))
+    owed = F.col("sales_amount") * F.col("commission_rate").cast("decimal(10,6)")
+    return quarterly.join(rates, "rep_id", "left").select(
+        "rep_id",
+        "rep_name",
+        "year",
+        "quarter",
+        "sales_amount",
+        "commission_rate",
+        owed.cast("decimal(20,2)").alias("commission"),
+    )
+
+
 def product_year_growth(star: DataFrame) -> DataFrame:
     """Revenue per product and year against the previous calendar year."""
     yearly = star.groupBy("product_name", "year").agg(_money(F.sum("total_amount")).alias("revenue"))

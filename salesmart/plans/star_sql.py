@@ -90,6 +90,14 @@ UNION ALL
 SELECT 'all', NULL, NULL, NULL, CAST(sum(total_amount) AS DECIMAL(28,2)), CAST(sum(total_units) AS BIGINT) FROM star
 """)
 
+REP_COMMISSION_COST_SQL = _reps_star(f"""
+SELECT q.rep_id, q.rep_name, q.year, q.quarter, q.sales_amount, r.commission AS commission_rate,
+       CAST(q.sales_amount * CAST(r.commission AS DECIMAL(10,6)) AS DECIMAL(20,2)) AS commission
+FROM (SELECT rep_id, rep_name, year, quarter, CAST(sum(total_sales_amount) AS DECIMAL(20,2)) AS sales_amount
+      FROM rstar GROUP BY rep_id, rep_name, year, quarter) q
+LEFT JOIN ({REPS_SQL}) r USING (rep_id)
+""")
+
 TERRITORY_YEAR_REVENUE_SQL = _reps_star(f"""
 SELECT r.territory, f.year, CAST(sum(total_sales_amount) AS DECIMAL(28,2)) AS revenue,
        count(DISTINCT f.rep_id) AS n_reps, CAST(sum(txn_count) AS BIGINT) AS n_txns

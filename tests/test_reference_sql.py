@@ -48,6 +48,7 @@ CASES = {
     "rep_quarterly_average": (ep.rep_quarterly_average, ss.REP_QUARTERLY_AVERAGE_SQL),
     "revenue_rollup": (ep.revenue_rollup, ss.REVENUE_ROLLUP_SQL),
     "territory_year_revenue": (ep.territory_year_revenue, ss.TERRITORY_YEAR_REVENUE_SQL),
+    "rep_commission_cost": (ep.rep_commission_cost, ss.REP_COMMISSION_COST_SQL),
     "product_year_growth": (ep.product_year_growth, ss.PRODUCT_YEAR_GROWTH_SQL),
     "rep_rank_by_quarter": (ep.rep_rank_by_quarter, ss.REP_RANK_BY_QUARTER_SQL),
     "running_product_revenue": (ep.running_product_revenue, ss.RUNNING_PRODUCT_REVENUE_SQL),
