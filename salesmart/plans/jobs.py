@@ -174,27 +174,40 @@ def load_xml_folder(files: DataFrame, store: TableStore) -> RefreshResult:
     """Ingest drop folders: typed reps, accepted transactions staged by year, and every reject, published together."""
     run_id = new_run_id()
     store.begin(run_id, ["reps", "staging", "rejects"])
-    txn_raw = xf.scan_txns_xml(files)
-    rep_raw = xf.scan_reps_xml(files)
-    typed = typed_txn_records(txn_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    typed_reps = typed_rep_records(rep_raw)
+    # Each file is parsed once; its records and its whole-file status are kept for both outputs.
+    txn_files = xf.shred_files(files, "txns").persist(StorageLevel.MEMORY_AND_DISK)
+    rep_files = xf.shred_files(files, "reps").persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_txn_records(xf.txn_rows(txn_files)).persist(StorageLevel.MEMORY_AND_DISK)
+    typed_reps = typed_rep_records(xf.rep_rows(rep_files))
+    rejects = (
+        xf.bad_files_of(txn_files, "txns")
+        .unionByName(xf.bad_files_of(rep_files, "reps"))
+        .unionByName(record_rejects(typed, typed_reps))
+    )
     snaps = [
         store.stage("reps", wh.accepted_reps_of(typed_reps), run_id),
         store.stage("staging", accepted_txns(typed), run_id, "year"),
-        store.stage("rejects", quarantine_rows(files, typed, typed_reps), run_id),
+        store.stage("rejects", rejects, run_id),
     ]
-    typed.unpersist()
+    for cached in (typed, txn_files, rep_files):
+        cached.unpersist()
     store.publish(run_id, snaps)
     return RefreshResult(run_id, store, resumed=False)
 
 
+def record_rejects(typed_txns: DataFrame, typed_reps: DataFrame) -> DataFrame:
+    """Rejected transaction records ('txn') and rep records ('rep')."""
+    return txn_rejects(typed_txns).select("file_name", "kind", "ordinal", "reason").unionByName(
+        rep_rejects(typed_reps).select("file_name", "kind", "ordinal", "reason")
+    )
+
+
 def quarantine_rows(files: DataFrame, typed_txns: DataFrame, typed_reps: DataFrame) -> DataFrame:
     """Rejected files (kind 'file'), transaction records ('txn') and rep records ('rep')."""
     return (
         xf.bad_files(files, "txns")
         .unionByName(xf.bad_files(files, "reps"))
-        .unionByName(txn_rejects(typed_txns).select("file_name", "kind", "ordinal", "reason"))
-        .unionByName(rep_rejects(typed_reps).select("file_name", "kind", "ordinal", "reason"))
+        .unionByName(record_rejects(typed_txns, typed_reps))
     )
 
 

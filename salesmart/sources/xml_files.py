@@ -94,12 +94,29 @@ def _parsed(files: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def bad_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
-    """Routed files that are empty or not well-formed, as rejects of kind 'file'."""
-    schema = TXN_FILE_SCHEMA if kind == "txns" else REP_FILE_SCHEMA
+def shred_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
+    """Each routed file of one kind parsed once: a row per record (``_pos``, ``r``) in document order,
+    and for a file that is empty or not well-formed one row with ``_bad`` set and no record.
+
+    Records and whole-file rejects come from the same parse, so a load that
+    needs both persists this frame instead of parsing the files twice.
+    Row-wise, so it also streams.
+    """
+    schema, field = (TXN_FILE_SCHEMA, "txn") if kind == "txns" else (REP_FILE_SCHEMA, "rep")
     parsed = _parsed(routed_files(files, kind, drop_root), schema)
-    bad = parsed.where(F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull())
-    return bad.select(
+    bad = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull()
+    exploded = parsed.select(
+        "path",
+        "modified_at",
+        bad.alias("_bad"),
+        F.posexplode_outer(F.when(~bad, F.col(f"_x.{field}"))).alias("_pos", "r"),
+    )
+    return exploded.where(F.col("_bad") | F.col("r").isNotNull())
+
+
+def bad_files_of(shredded: DataFrame, kind: str) -> DataFrame:
+    """Whole-file rejects (kind 'file') of shredded files."""
+    return shredded.where(F.col("_bad")).select(
         F.col("path").alias("file_name"),
         F.lit("file").alias("kind"),
         F.lit(None).cast("bigint").alias("ordinal"),
@@ -107,12 +124,13 @@ def bad_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFr
     )
 
 
-def _records(files: DataFrame, kind: str, field: str, drop_root: str) -> DataFrame:
-    schema = TXN_FILE_SCHEMA if kind == "txns" else REP_FILE_SCHEMA
-    parsed = _parsed(routed_files(files, kind, drop_root), schema).where(
-        F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull()
-    )
-    return parsed.select("path", "modified_at", F.posexplode(f"_x.{field}").alias("_pos", "r"))
+def bad_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
+    """Routed files that are empty or not well-formed, as rejects of kind 'file'."""
+    return bad_files_of(shred_files(files, kind, drop_root), kind)
+
+
+def _record_rows(shredded: DataFrame) -> DataFrame:
+    return shredded.where(~F.col("_bad"))
 
 
 def scan_txns_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
@@ -121,7 +139,12 @@ def scan_txns_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
     The result has the shape of the shredded ``txn_records`` table, with the
     file's modification time as ``loaded_at``.
     """
-    recs = _records(files, "txns", "txn", drop_root)
+    return txn_rows(shred_files(files, "txns", drop_root))
+
+
+def txn_rows(shredded: DataFrame) -> DataFrame:
+    """Raw transaction records of shredded transaction files (see ``scan_txns_xml``)."""
+    recs = _record_rows(shredded)
     sale = F.get(F.col("r.sale"), 0)
     cost = F.get(sale.getField("unitcost"), 0)
 
@@ -154,7 +177,12 @@ def scan_txns_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
 
 def scan_reps_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
     """One raw row per ``<rep>`` of each well-formed reps file, leaves kept as text."""
-    recs = _records(files, "reps", "rep", drop_root)
+    return rep_rows(shred_files(files, "reps", drop_root))
+
+
+def rep_rows(shredded: DataFrame) -> DataFrame:
+    """Raw rep records of shredded reps files (see ``scan_reps_xml``)."""
+    recs = _record_rows(shredded)
     demo = F.get(F.col("r.demo"), 0)
 
     def first(c):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from salesmart.operators.validate import typed_rep_records, typed_txn_records
+from salesmart.operators.validate import accepted_txns, typed_rep_records, typed_txn_records
 from salesmart.plans.jobs import load_xml_folder, quarantine_rows
 from salesmart.sources import xml_files as xf
+from salesmart.sources.records import read_file_table
 from salesmart.sources.store import TableStore
+from tests.conftest import sf_dir
 from tests.fixtures import files_df, rep_element, reps_xml, txn_element, txn_xml
 
 GOOD = txn_xml(
@@ -107,3 +109,23 @@ def test_real_folder_reads_like_a_file_table(spark, tmp_path):
     ]
     assert {r["path"] for r in xf.xml_file_manifest(files).collect()} == {"inbox/d1/hubReps-1.xml", "inbox/d1/hubSalesTxn-1.xml"}
     assert xf.scan_txns_xml(files).count() == 3
+
+
+def _same_rows(left, right):
+    cols = sorted(left.columns)
+    assert cols == sorted(right.columns)
+    left, right = left.select(*cols), right.select(*cols)
+    assert left.count() == right.count()
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_folder_load_parses_once_with_the_same_result(spark, tmp_path):
+    """The load's one-parse plan equals scanning records and checking whole files separately."""
+    files = read_file_table(spark, sf_dir("odd"))
+    result = load_xml_folder(files, TableStore(spark, str(tmp_path / "odd")))
+    typed = typed_txn_records(xf.scan_txns_xml(files))
+    reps = typed_rep_records(xf.scan_reps_xml(files))
+    rejects = quarantine_rows(files, typed, reps)
+    assert rejects.where(F.col("kind") == "file").count() > 0
+    _same_rows(result.table("rejects"), rejects)
+    _same_rows(result.table("staging").drop("year"), accepted_txns(typed).drop("year"))
