@@ -64,16 +64,22 @@ def typed_reps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
-    """Digest of the input files' paths, sizes and modification times (listed by Spark, content not read)."""
+    """Digest of the input files' paths, sizes and modification times (listed by Spark, content not read).
+
+    The listing is reduced to one row on the executors (file count, total
+    bytes, and two order-free sums of per-file 64-bit hashes), so a table of
+    many files never passes through the driver.
+    """
     paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables]
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-        .orderBy("path")
-        .collect()
-    )
-    text = "\n".join(f"{r['path']}|{r['length']}|{r['mtime']}" for r in listing)
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    fields = [F.col("path"), F.col("length"), F.col("modificationTime").cast("string")]
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.sum(F.xxhash64(*fields).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(*reversed(fields)).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    text = f"{row['n']}|{row['bytes']}|{row['h1']}|{row['h2']}"
     return hashlib.sha256((code_version() + text).encode("utf-8")).hexdigest()[:20]
 
 
