@@ -111,7 +111,8 @@ def shred_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> Data
         bad.alias("_bad"),
         F.posexplode_outer(F.when(~bad, F.col(f"_x.{field}"))).alias("_pos", "r"),
     )
-    return exploded.where(F.col("_bad") | F.col("r").isNotNull())
+    # A file without records leaves one row with a null position; drop it unless the file is bad.
+    return exploded.where(F.col("_bad") | F.col("_pos").isNotNull())
 
 
 def bad_files_of(shredded: DataFrame, kind: str) -> DataFrame:
