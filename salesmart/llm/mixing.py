@@ -178,13 +178,14 @@ def mixture_shares(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs`` as often as the mixture takes them, to the nearest whole document.
 
-    Rows the mixture passes over are left out, rows it repeats come twice or more.
+    Rows the mixture passes over, and those without words, are left out; rows it
+    repeats come twice or more.
     Rows that share an id are taken equally often.
     """
     times = (
         mixture_shares(docs, recipe)
         .groupBy("doc_id")
-        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times"))
         .where("times > 0")
         .withColumnRenamed("doc_id", "taken_id")
     )
