@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.running import running_sum
 from salesmart.llm.staging import staged
-from salesmart.llm.tokens import TokenEncoder
+from salesmart.llm.tokens import shared_encoder
 
 PART_ROWS = 20_000
 TEXTS_AT_ONCE = 100
@@ -31,7 +31,7 @@ def with_token_count(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.pandas_udf("bigint")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TokenEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         for texts in batches:
             lengths = [
                 len(ids) // 4 + 1

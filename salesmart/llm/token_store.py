@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.staging import new_folder, open_folder, write_file
-from salesmart.llm.tokens import TokenEncoder
+from salesmart.llm.tokens import shared_encoder
 
 NO_KEY = -(2**63)
 TEXTS_AT_ONCE = 100
@@ -93,7 +93,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
         first = next(batches, None)
         if first is None:
             return
-        shard, encoder, keys, lengths = TaskContext.get().partitionId(), TokenEncoder(tokenizer_path), [], []
+        shard, encoder, keys, lengths = TaskContext.get().partitionId(), shared_encoder(tokenizer_path), [], []
 
         def payload(stream) -> None:
             batch = first

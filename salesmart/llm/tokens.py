@@ -62,3 +62,14 @@ class TokenEncoder:
             self._ids(words[0]).tobytes() + b"".join(map(word_ids, words[1:])) if words else self._ids(text or "").tobytes()
             for text, words in zip(texts, split)
         ]
+
+
+def shared_encoder(path: str) -> TokenEncoder:
+    """This Python process's encoder for a file, so that tasks which follow one another share the words they learn."""
+    import tokenizers
+
+    # A library's module outlives a task, unlike anything that is sent with one.
+    kept = vars(tokenizers).setdefault("_shared_encoders", {})
+    if path not in kept:
+        kept[path] = TokenEncoder(path)
+    return kept[path]
