@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 GRAM_LENGTHS = (3, 4, 5)
 BUCKET_BITS = 15
 CHUNK = 1 << 20
+BLOCK_ROWS = 250
 
 
 def word_characters() -> np.ndarray:
@@ -96,14 +97,18 @@ def train(
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(prior / (1 - prior))))
     in_word = word_characters()
-    bags = np.zeros((len(texts), 1 << BUCKET_BITS), np.float32)
+    # Shares of each n-gram per thousand, in half precision; blocks of rows are widened as they are used.
+    bags = np.zeros((len(texts), 1 << BUCKET_BITS), np.float16)
     for row, text in enumerate(texts):
+        counts = np.zeros(1 << BUCKET_BITS)
         for buckets in gram_buckets(text or "", in_word):
-            bags[row] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-        bags[row] /= max(bags[row].sum(), 1)
+            counts += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+        bags[row] = 1000 * counts / max(counts.sum(), 1)
+    blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(texts), BLOCK_ROWS)]
+    wide = lambda block: bags[block].astype(np.float32)
     # Give frequent and rare n-grams a like spread; the constant holds back the rarest.
-    spread = np.sqrt(np.einsum("ij,ij->j", bags, bags) / len(bags)) + np.float32(1e-3)
-    bags /= spread
+    squares = sum(np.einsum("ij,ij->j", rows, rows) for rows in map(wide, blocks))
+    scale = (1 / (np.sqrt(squares / len(texts)) + 1)).astype(np.float32)[:, None]
     random = np.random.default_rng(seed)
     params = {
         "vectors": random.normal(0, 0.01, (1 << BUCKET_BITS, dim)).astype(np.float32),
@@ -114,12 +119,14 @@ def train(
     second = {k: np.zeros_like(v) for k, v in params.items()}
     target = np.eye(2, dtype=np.float32)[labels]
     for step in range(1, steps + 1):
-        means = bags @ params["vectors"]
+        scaled = scale * params["vectors"]
+        means = np.concatenate([wide(block) @ scaled for block in blocks])
         logits = means @ params["softmax"] + params["bias"]
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(labels)
+        back = (error @ params["softmax"].T).astype(np.float32)
         slopes = {
-            "vectors": ((error @ params["softmax"].T).T @ bags).T + decay * params["vectors"],
+            "vectors": scale * sum(back[block].T @ wide(block) for block in blocks).T + decay * params["vectors"],
             "softmax": means.T @ error + decay * params["softmax"],
             "bias": error.sum(axis=0),
         }
@@ -130,7 +137,7 @@ def train(
             params[k] -= rate * min(1, 2 - 2 * step / steps) * lead / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
     toward = params["softmax"][:, 1] - params["softmax"][:, 0]
     return ToxicityModel(
-        (params["vectors"] @ toward / spread).astype(np.float32), float(params["bias"][1] - params["bias"][0])
+        (1000 * (scale * params["vectors"]) @ toward).astype(np.float32), float(params["bias"][1] - params["bias"][0])
     )
 
 

@@ -27,7 +27,7 @@ from salesmart.llm.staging import new_folder, open_folder, write_file
 
 BLOCK = 1 << 20
 MOST_HEADER = 1 << 20
-_STARTS = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.")
+_STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORDS = (
     "file string, position bigint, length bigint, gap string, record_id string, record_type string,"
@@ -126,20 +126,16 @@ def _record_at(file, position: int) -> tuple[Record, int]:
 def _next_sound(file, position: int, size: int) -> int:
     """Where the next sound record after a position starts; the end of the file if there is none."""
     while position < size:
-        # The byte before shows whether a version line starts at the position.
-        file.seek(position - 1)
+        file.seek(position)
         block = file.read(BLOCK)
         for match in _STARTS.finditer(block):
-            start = position - 1 + match.start()
-            if start >= position:
-                try:
-                    _record_at(file, start)
-                    return start
-                except Damaged:
-                    continue
-        if position - 1 + len(block) >= size:
-            break
-        position += len(block) - 8
+            try:
+                _record_at(file, position + match.start())
+                return position + match.start()
+            except Damaged:
+                continue
+        # A start may lie across the end of the block.
+        position += len(block) - 6 if position + len(block) < size else len(block)
     return size
 
 
