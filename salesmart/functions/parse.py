@@ -38,7 +38,8 @@ def parse_unit_cost(col: Column) -> Column:
 
 def parse_qty(col: Column) -> Column:
     """Number text to int, a fraction truncated toward zero; NULL when unreadable."""
-    return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("decimal(38,10)").try_cast("int"))
+    whole = F.regexp_replace(col, "[.].*$", "")
+    return F.when(col.rlike(DECIMAL_TEXT), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int")))
 
 
 def parse_us_date(col: Column) -> Column:

@@ -99,12 +99,12 @@ def link_edges(names: DataFrame, min_len: int = 8) -> tuple[DataFrame, DataFrame
     return nodes.select("name"), edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(name, label) where label is the smallest name of the component."""
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint(eager=True)
     labels = nodes.select("name", F.col("name").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour = both.join(labels.withColumnRenamed("name", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("nl")
         )

@@ -7,8 +7,7 @@ the upper 31 bits, position in the lower 33) and materializes that once with a
 reliable checkpoint.  A table with one row per partition (its size is the
 partition count, a proven bound) gives each partition's start offset and is
 broadcast back.  Numbering within groups adds the (group, partition) table,
-whose size is at most partitions + groups; it is broadcast only when counted
-small, joined by shuffle otherwise.  Range partitioning splits a hot group
+whose size is at most partitions + groups; adaptive execution chooses its join.  Range partitioning splits a hot group
 over many partitions, so skew never lands in one task.
 """
 
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
-BROADCAST_ROWS = 1_000_000
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -80,8 +78,6 @@ def dense_number(
             .groupBy(*group_by)
             .agg(F.min("_p").alias("_first"))
         )
-        small = firsts.count() <= BROADCAST_ROWS
-        firsts = F.broadcast(firsts) if small else firsts
         out = positioned.join(firsts, list(group_by), "left").withColumn(
             id_col, (F.col("_pos") - F.col("_first") + 1).cast("bigint")
         )

@@ -13,11 +13,11 @@ def check_unique(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with its number of nulls, in one pass; only columns with nulls."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+def count_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column with its number of nulls and of all rows, in one pass."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns], F.count(F.lit(1)).alias("n_rows"))
     stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return counts.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, n_nulls)").where("n_nulls > 0")
+    return counts.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, n_missing)", "n_rows")
 
 
 def check_foreign_key(

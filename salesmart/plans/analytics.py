@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import clean_text, full_name, non_empty, parse_digits, strip_first_r
@@ -57,9 +57,14 @@ def product_price_conflicts(accepted: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(moment: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def arrival_lag_days(loaded_at, sale_date):
-    """UTC calendar date of arrival minus sale date, in days (session time zone is UTC)."""
-    return F.datediff(F.to_date(loaded_at), sale_date)
+    """UTC calendar date of arrival minus sale date, in days."""
+    return F.datediff(utc_date(loaded_at), sale_date)
 
 
 def late_arrivals_by_year(accepted: DataFrame, lateness_days: int = 30) -> DataFrame:
@@ -135,13 +140,13 @@ def null_profile_txn(txn_raw: DataFrame) -> DataFrame:
 
 
 def orphan_rep_sales(accepted: DataFrame, reps: DataFrame) -> DataFrame:
-    """Sales whose rep id has no rep record."""
-    orphans = accepted.join(reps.select("rep_id"), "rep_id", "left_anti")
-    return orphans.groupBy("rep_id").agg(
+    """Sales whose rep id has no rep record; a busy rep is one row before the join."""
+    sellers = accepted.groupBy("rep_id").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
     )
+    return sellers.join(reps.select("rep_id"), "rep_id", "left_anti")
 
 
 def sales_line_amounts(accepted: DataFrame, products: DataFrame) -> DataFrame:
@@ -233,7 +238,7 @@ def dormant_reps(reps: DataFrame, accepted: DataFrame, year: int) -> DataFrame:
     """Reps on the books in ``year`` (hired by its end or hire date unknown) with no sale dated in it."""
     year_end = F.make_date(F.lit(year), F.lit(12), F.lit(31))
     on_books = reps.where(F.col("hire_date").isNull() | (F.col("hire_date") <= year_end))
-    sold = accepted.where(F.col("year") == year).select("rep_id")
+    sold = accepted.where(F.col("year") == year).select("rep_id").distinct()
     last_before = (
         accepted.where(F.col("year") < year).groupBy("rep_id").agg(F.max("sale_date").alias("last_sale_date"))
     )
@@ -271,3 +276,36 @@ def price_change_timeline(accepted: DataFrame) -> DataFrame:
         F.col("unit_cost").alias("new_unit_cost"),
         F.col("currency").alias("new_currency"),
     )
+
+
+def products_bought_together(accepted: DataFrame) -> DataFrame:
+    """Pairs of products in the baskets of one customer and day, with how much oftener than by chance they meet.
+
+    Records first shrink to one row per basket and product, so repeated and split
+    purchases count once.  Pairs are made inside a basket, whose size is bounded by
+    the number of products.
+    """
+    basket = ["customer_name", "sale_date"]
+    items = accepted.select(*basket, "product_name").distinct()
+    held = items.groupBy("product_name").agg(F.count(F.lit(1)).alias("held"))
+    baskets = items.select(*basket).distinct().agg(F.count(F.lit(1)).alias("n_all"))
+    pairs = (
+        items.withColumnRenamed("product_name", "product_a")
+        .join(items.withColumnRenamed("product_name", "product_b"), basket)
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("n_baskets"))
+    )
+    return (
+        pairs.join(held.toDF("product_a", "held_a"), "product_a")
+        .join(held.toDF("product_b", "held_b"), "product_b")
+        .join(F.broadcast(baskets))
+        .select(
+            "product_a",
+            "product_b",
+            "n_baskets",
+            (F.col("n_baskets") / F.col("held_a")).alias("confidence_ab"),
+            (F.col("n_baskets") / F.col("held_b")).alias("confidence_ba"),
+            (F.col("n_baskets").cast("double") * F.col("n_all") / (F.col("held_a").cast("double") * F.col("held_b"))).alias("lift"),
+        )
+    )

@@ -10,7 +10,6 @@ biggest market and a recent full year; the plan functions in
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +42,8 @@ DEFAULT_COUNTRY = "USA"
 DEFAULT_YEAR = 2023
 # Reps who have not sold yet in the year after the sales on record.
 DORMANT_YEAR = 2025
+CHANGES_SINCE = "2024-07-01 00:00:00"
+WAREHOUSE_SETTING = "spark.salesmart.warehouse"
 
 
 # ---------------------------------------------------------------- inputs
@@ -80,24 +81,18 @@ def input_fingerprint(spark: SparkSession, source_dir: str, tables: list[str]) -
         F.sum(F.xxhash64(*reversed(fields)).cast("decimal(38,0)")).alias("h2"),
     ).first()
     text = f"{row['n']}|{row['bytes']}|{row['h1']}|{row['h2']}"
-    return hashlib.sha256((code_version() + text).encode("utf-8")).hexdigest()[:20]
-
-
-def code_version() -> str:
-    """Digest of this library's source, so tables built by other code are never reused."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha256()
-    for folder, _, names in sorted(os.walk(root)):
-        for name in sorted(n for n in names if n.endswith(".py") or n.endswith(".sql")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                h.update(name.encode("utf-8") + fh.read())
-    return h.hexdigest()
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:20]
 
 
 def warehouse_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The store holding the warehouse refreshed from exactly these inputs by this code."""
+    """The store holding the warehouse refreshed from exactly these inputs.
+
+    It lies under the folder that the setting ``spark.salesmart.warehouse`` names,
+    where later sessions find it again, or else under this session's checkpoint folder.
+    """
     digest = input_fingerprint(spark, source_dir, ["txn_records", "rep_records"])
-    return TableStore(spark, f"{scratch_root(spark)}/warehouse-{digest}")
+    root = spark.conf.get(WAREHOUSE_SETTING, None) or scratch_root(spark)
+    return TableStore(spark, f"{root.rstrip('/')}/warehouse-{digest}")
 
 
 def published_warehouse(spark: SparkSession, source_dir: str) -> RefreshResult:
@@ -134,16 +129,27 @@ def validate_txn_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted_records(spark, source_dir)
 
 
+def written(spark: SparkSession, job: str, **tables: DataFrame) -> TableStore:
+    """Write the tables a job makes to a new store, by year where they have one, and publish them together."""
+    store, run_id = fresh_store(spark, job), new_run_id()
+    store.begin(run_id, list(tables))
+    store.publish(run_id, [store.stage(name, df, run_id, jobs.PARTITIONED.get(name)) for name, df in tables.items()])
+    return store
+
+
 def txn_rejects_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected transaction records with the failing rules as reason."""
-    return txn_rejects(typed_txn_records(read_txn_records(spark, source_dir)))
+    """Write the rejected transaction records, with the failing rules as reason, and return them."""
+    rejects = txn_rejects(typed_txn_records(read_txn_records(spark, source_dir)))
+    return written(spark, "txn-rejects", rejects=rejects).read("rejects")
 
 
 # ---------------------------------------------------------------- dimensions and facts
 
 
 def build_reps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return typed_reps(spark, source_dir)
+    """Write typed reps and the rejected rep records; return the reps."""
+    reps, rejects = validate_reps(read_rep_records(spark, source_dir))
+    return written(spark, "reps", reps=reps, rejects=rejects).read("reps")
 
 
 def build_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +161,8 @@ def build_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.build_sales(accepted_records(spark, source_dir))
+    """Write the sales by year and return them."""
+    return written(spark, "sales", sales=warehouse.build_sales(accepted_records(spark, source_dir))).read("sales")
 
 
 def build_time_dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,13 +178,17 @@ def build_country_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_sales_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily sales facts by year and return them."""
     accepted = staged_accepted(spark, source_dir)
-    return warehouse.build_sales_facts(accepted, warehouse.build_products(accepted))
+    facts = warehouse.build_sales_facts(accepted, warehouse.build_products(accepted))
+    return written(spark, "sales-facts", sales_facts=facts).read("sales_facts")
 
 
 def build_reps_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily rep facts by year and return them."""
     accepted = staged_accepted(spark, source_dir)
-    return warehouse.build_reps_facts(accepted, warehouse.build_products(accepted), typed_reps(spark, source_dir))
+    facts = warehouse.build_reps_facts(accepted, warehouse.build_products(accepted), typed_reps(spark, source_dir))
+    return written(spark, "reps-facts", reps_facts=facts).read("reps_facts")
 
 
 # ---------------------------------------------------------------- star reports
@@ -368,9 +379,30 @@ def serving_bound_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.serving_bound_violations({n: built.table(n) for n in ["product_dim", "sales_facts", "reps_facts"]})
 
 
+def required_value_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values in the required columns of the published warehouse."""
+    built = published_warehouse(spark, source_dir)
+    return jobs.required_value_gaps({n: built.table(n) for n in jobs.REQUIRED_COLUMNS})
+
+
+def refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the arrivals since ``CHANGES_SINCE`` change in the sales facts."""
+    accepted = staged_accepted(spark, source_dir)
+
+    def facts(records: DataFrame) -> DataFrame:
+        products = warehouse.build_products(records)
+        return warehouse.sales_fact_rows(records, products).join(products.select("product_id", "product_name"), "product_id")
+
+    return jobs.refresh_changes(facts(accepted.where(F.col("loaded_at") < jobs.utc(CHANGES_SINCE))), facts(accepted))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.products_bought_together(_staging(spark, source_dir))
+
+
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     built = published_warehouse(spark, source_dir)
-    tables = {n: built.table(n) for n in ["staging", "rejects", "sales_facts", "reps_facts"]}
+    tables = {n: built.table(n) for n in ["staging", "rejects", "sales", "sales_facts", "reps_facts"]}
     return jobs.load_reconciliation(read_txn_records(spark, source_dir), tables)
 
 
@@ -404,40 +436,23 @@ REFRESH_BATCH_END = "2025-01-01 00:00:00"
 def refresh_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the arrivals of the second half of 2024 onto a warehouse holding everything that arrived before.
 
-    The store first receives the facts of all earlier arrivals; the batch then
-    extends the known product and customer dimensions and replaces only the
-    fact years it touches.
+    The store first receives the known dimensions and the facts of all earlier
+    arrivals; the batch then extends the dimensions and replaces only the fact
+    years it touches.
     """
-    store = fresh_store(spark, "refresh")
     typed = typed_txn_records(read_txn_records(spark, source_dir))
     accepted = accepted_txns(typed)
-    known_products = read_known_products(spark, source_dir)
-    known_customers = read_known_customers(spark, source_dir)
-    earlier = accepted.where(F.col("loaded_at") < F.lit(REFRESH_BATCH_START).cast("timestamp"))
-    products, customers = jobs.extend_dimensions(known_products, known_customers, earlier)
-    run_id = new_run_id()
-    store.begin(run_id, ["products", "customers", "sales_facts"])
-    store.publish(
-        run_id,
-        [
-            store.stage("products", products, run_id),
-            store.stage("customers", customers, run_id),
-            store.stage("sales_facts", warehouse.build_sales_facts(earlier, products), run_id, "year"),
-        ],
-    )
-    batch_ids = typed.where(
-        (F.col("loaded_at") >= F.lit(REFRESH_BATCH_START).cast("timestamp"))
-        & (F.col("loaded_at") < F.lit(REFRESH_BATCH_END).cast("timestamp"))
-    )
-    return jobs.refresh_years(
-        accepted,
-        txn_rejects(batch_ids),
-        known_products,
-        known_customers,
-        REFRESH_BATCH_START,
-        REFRESH_BATCH_END,
-        store,
+    earlier = accepted.where(F.col("loaded_at") < jobs.utc(REFRESH_BATCH_START))
+    products = read_known_products(spark, source_dir)
+    store = written(
+        spark,
+        "refresh",
+        products=products,
+        customers=read_known_customers(spark, source_dir),
+        sales_facts=warehouse.build_sales_facts(earlier, products),
     )
+    in_batch = (F.col("loaded_at") >= jobs.utc(REFRESH_BATCH_START)) & (F.col("loaded_at") < jobs.utc(REFRESH_BATCH_END))
+    return jobs.refresh_years(accepted, txn_rejects(typed.where(in_batch)), REFRESH_BATCH_START, REFRESH_BATCH_END, store)
 
 
 def publish_facts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,10 +482,8 @@ def scan_reps_xml(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    files = read_file_table(spark, source_dir)
-    typed = typed_txn_records(xf.scan_txns_xml(files))
-    typed_reps_ = typed_rep_records(xf.scan_reps_xml(files))
-    return jobs.quarantine_rows(files, typed, typed_reps_)
+    """Write the rejects of a drop folder, whole files and single records, and return them."""
+    return written(spark, "rejects", rejects=jobs.quarantine_rows(read_file_table(spark, source_dir))).read("rejects")
 
 
 def load_xml_folder(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -479,6 +492,12 @@ def load_xml_folder(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.load_xml_folder(read_file_table(spark, source_dir), store).table("staging")
 
 
+def region_folders_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse from the folders of regional exporters; returns its sales facts."""
+    files = read_file_table(spark, source_dir, "region_files")
+    return jobs.load_region_folders(files, fresh_store(spark, "regions")).table("sales_facts")
+
+
 # ---------------------------------------------------------------- serving database
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,12 @@ WAREHOUSE_TABLES = [
 ]
 PARTITIONED = {"staging": "year", "sales": "year", "sales_facts": "year", "reps_facts": "year"}
 MONEY_BOUND = "99999999.99"
+REQUIRED_COLUMNS = {
+    "products": ["product_name"],
+    "customers": ["customer_name"],
+    "product_dim": ["product_name"],
+    "reps_facts": ["rep_name", "rep_id", "date_id", "total_sales_amount", "average_sales_amount"],
+}
 
 
 class ReferenceCheckFailed(RuntimeError):
@@ -126,19 +132,37 @@ def _check_before_publish(tables: dict[str, DataFrame]) -> None:
         raise ReferenceCheckFailed("; ".join(sorted(problems)))
 
 
-def build_warehouse(txn_raw: DataFrame, rep_raw: DataFrame, store: TableStore, verbose: bool = True) -> RefreshResult:
+def refresh_job(*inputs: DataFrame) -> str:
+    """Name of a full refresh of exactly these rows, in whatever order: their number and a sum of their hashes."""
+    sums = []
+    for rows in inputs:
+        total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        sums.append("-".join(map(str, rows.agg(F.count(F.lit(1)), total).first())))
+    return "refresh:" + ":".join(sums)
+
+
+def build_warehouse(
+    txn_raw: DataFrame,
+    rep_raw: DataFrame,
+    store: TableStore,
+    verbose: bool = True,
+    file_rejects: DataFrame | None = None,
+) -> RefreshResult:
     """Full refresh from raw records to every table of the star schema, published at once.
 
-    If the store holds an unfinished refresh, its completed snapshots are
-    reused and only the missing tables are built, so the published result
-    equals one uninterrupted run.
+    If the store's latest run was a refresh of the same rows and stopped part-way,
+    its completed snapshots are reused and only the missing tables are built, so
+    the published result equals one uninterrupted run.  A run of another kind or
+    input, or one that failed its checks, is never resumed.  ``file_rejects``
+    joins the rejects table.
     """
-    unfinished = store.unfinished_run()
+    job = refresh_job(txn_raw, rep_raw)
+    unfinished = store.unfinished_run(job)
     if unfinished:
         run_id, _, staged = unfinished
     else:
         run_id, staged = new_run_id(), {}
-        store.begin(run_id, WAREHOUSE_TABLES)
+        store.begin(run_id, WAREHOUSE_TABLES, job)
     snaps: dict[str, Snapshot] = {}
     put = _stager(store, run_id, staged, snaps)
 
@@ -148,7 +172,8 @@ def build_warehouse(txn_raw: DataFrame, rep_raw: DataFrame, store: TableStore, v
     t: dict[str, DataFrame] = {}
     t["staging"] = put("staging", lambda: accepted_txns(typed))
     typed_reps = typed_rep_records(rep_raw)
-    t["rejects"] = put("rejects", lambda: txn_rejects(typed).unionByName(rep_rejects(typed_reps)))
+    rejects = lambda: txn_rejects(typed).unionByName(rep_rejects(typed_reps))
+    t["rejects"] = put("rejects", lambda: rejects() if file_rejects is None else rejects().unionByName(file_rejects))
     if typed is not None:
         typed.unpersist()
     accepted = t["staging"]
@@ -162,7 +187,11 @@ def build_warehouse(txn_raw: DataFrame, rep_raw: DataFrame, store: TableStore, v
     t["sales_facts"] = put("sales_facts", lambda: wh.build_sales_facts(accepted, t["products"]))
     t["reps_facts"] = put("reps_facts", lambda: wh.build_reps_facts(accepted, t["products"], t["reps"]))
 
-    _check_before_publish(t)
+    try:
+        _check_before_publish(t)
+    except ReferenceCheckFailed:
+        store.abandon(run_id)
+        raise
     if verbose:
         for row in t["staging"].groupBy("year").count().orderBy("year").collect():
             print(f"sales rows in year {row['year']}: {row['count']}")
@@ -202,12 +231,54 @@ def record_rejects(typed_txns: DataFrame, typed_reps: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(files: DataFrame, typed_txns: DataFrame, typed_reps: DataFrame) -> DataFrame:
-    """Rejected files (kind 'file'), transaction records ('txn') and rep records ('rep')."""
+def quarantine_rows(files: DataFrame, drop_root: str | None = xf.DROP_ROOT) -> DataFrame:
+    """Rejected files (kind 'file'), transaction records ('txn') and rep records ('rep'); each file is read once."""
+    txn_files = xf.shred_files(files, "txns", drop_root).persist(StorageLevel.MEMORY_AND_DISK)
+    rep_files = xf.shred_files(files, "reps", drop_root).persist(StorageLevel.MEMORY_AND_DISK)
     return (
-        xf.bad_files(files, "txns")
-        .unionByName(xf.bad_files(files, "reps"))
-        .unionByName(record_rejects(typed_txns, typed_reps))
+        xf.bad_files_of(txn_files, "txns")
+        .unionByName(xf.bad_files_of(rep_files, "reps"))
+        .unionByName(record_rejects(typed_txn_records(xf.txn_rows(txn_files)), typed_rep_records(xf.rep_rows(rep_files))))
+    )
+
+
+def load_region_folders(files: DataFrame, store: TableStore) -> RefreshResult:
+    """From XML files in folders of any name and depth to every table of the star schema."""
+    txn_files = xf.shred_files(files, "txns", drop_root=None).persist(StorageLevel.MEMORY_AND_DISK)
+    rep_files = xf.shred_files(files, "reps", drop_root=None).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = xf.bad_files_of(txn_files, "txns").unionByName(xf.bad_files_of(rep_files, "reps"))
+    built = build_warehouse(xf.txn_rows(txn_files), xf.rep_rows(rep_files), store, verbose=False, file_rejects=bad)
+    txn_files.unpersist()
+    rep_files.unpersist()
+    return built
+
+
+def required_value_gaps(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing values and rows for each column that the warehouse declares as required."""
+    found = None
+    for name, columns in REQUIRED_COLUMNS.items():
+        counts = quality.count_nulls(tables[name], columns).select(F.lit(name).alias("table_name"), "*")
+        found = counts if found is None else found.unionByName(counts)
+    return found
+
+
+def refresh_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sales facts that one state has and the other lacks, or that differ, matched by date, product name and country.
+
+    Both states have date_id, product_name, country, total_amount and total_units.
+    """
+    key = ["date_id", "product_name", "country"]
+    state = lambda df, when: df.select(
+        *key, F.col("total_amount").alias(f"{when}_amount"), F.col("total_units").alias(f"{when}_units")
+    )
+    both = state(old, "old").join(state(new, "new"), key, "full")
+    change = (
+        F.when(F.col("old_units").isNull(), "added")
+        .when(F.col("new_units").isNull(), "removed")
+        .when((F.col("old_units") != F.col("new_units")) | (F.col("old_amount") != F.col("new_amount")), "changed")
+    )
+    return both.withColumn("change", change).where("change is not null").select(
+        *key, "change", "old_amount", "new_amount", "old_units", "new_units"
     )
 
 
@@ -220,8 +291,6 @@ def extend_dimensions(known_products: DataFrame, known_customers: DataFrame, bat
 def refresh_years(
     accepted: DataFrame,
     batch_rejects: DataFrame,
-    known_products: DataFrame,
-    known_customers: DataFrame,
     batch_start: str,
     batch_end: str,
     store: TableStore,
@@ -229,15 +298,20 @@ def refresh_years(
     """Incremental load of one arrival window; only the fact years the batch touches are replaced.
 
     The batch is the accepted records with ``loaded_at`` in
-    ``[batch_start, batch_end)``.  Dimensions are extended from it; each year
-    with a batch record is rebuilt from every record of that year that
+    ``[batch_start, batch_end)``, both in UTC.  It extends the dimensions that the
+    store holds, whose ids never change, so facts of other years keep their meaning.
+    Each year with a batch record is rebuilt from every record of that year that
     arrived before ``batch_end``, priced by the extended product dimension.
+    Records of a product that the dimension lacks have no price; they go to the rejects.
     """
-    arrived = accepted.where(F.col("loaded_at") < F.lit(batch_end).cast("timestamp"))
-    batch = arrived.where(F.col("loaded_at") >= F.lit(batch_start).cast("timestamp"))
-    products, customers = extend_dimensions(known_products, known_customers, batch)
+    arrived = accepted.where(F.col("loaded_at") < utc(batch_end))
+    batch = arrived.where(F.col("loaded_at") >= utc(batch_start))
+    products, customers = extend_dimensions(store.read("products"), store.read("customers"), batch)
     years = [r["year"] for r in batch.select("year").distinct().collect()]
     touched = arrived.where(F.col("year").isin(years))
+    unpriced = touched.join(products.select("product_name"), "product_name", "left_anti").select(
+        "file_name", "ordinal", F.lit("txn").alias("kind"), F.lit("product is not in the dimension").alias("reason")
+    )
     facts = wh.sales_fact_rows(touched, products).select(
         F.lit(None).cast("bigint").alias("sale_fact_id"),
         "date_id",
@@ -253,7 +327,7 @@ def refresh_years(
         store.stage("products", products, run_id),
         store.stage("customers", customers, run_id),
         store.stage("sales_facts", facts, run_id, "year"),
-        store.stage("rejects", batch_rejects, run_id),
+        store.stage("rejects", batch_rejects.unionByName(unpriced), run_id),
     ]
     store.publish(run_id, snaps, years={"sales_facts": sorted(years)})
     return facts
@@ -296,6 +370,11 @@ def publish_facts_by_year(new_facts: DataFrame, store: TableStore, table_name: s
     )
 
 
+def utc(moment: str) -> Column:
+    """A moment given in UTC, whatever the session's time zone."""
+    return F.lit(f"{moment}+00:00").cast("timestamp")
+
+
 def load_reconciliation(txn_raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Counts and totals compared between raw records, staging and both fact tables."""
     spark = txn_raw.sparkSession
@@ -303,7 +382,7 @@ def load_reconciliation(txn_raw: DataFrame, tables: dict[str, DataFrame]) -> Dat
     accepted = tables["staging"]
     acc = accepted.agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q")).first()
     n_rejected = tables["rejects"].where(F.col("kind") == "txn").count()
-    year_sum = accepted.groupBy("year").count().agg(F.sum("count")).first()[0] or 0
+    year_sum = tables["sales"].groupBy("year").count().agg(F.sum("count")).first()[0] or 0
     sf = tables["sales_facts"].agg(F.sum("total_units").alias("u"), F.sum("total_amount").alias("a"), F.count(F.lit(1)).alias("n")).first()
     rf = tables["reps_facts"].agg(F.sum("total_sales_amount").alias("a"), F.count(F.lit(1)).alias("n")).first()
     tol = 0.005 * ((sf["n"] or 0) + (rf["n"] or 0))

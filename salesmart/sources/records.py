@@ -50,6 +50,6 @@ def read_known_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(CUSTOMER_SCHEMA).parquet(_table(source_dir, "known_customers"))
 
 
-def read_file_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drop-folder files as a table: path, size, modified_at and whole text content."""
-    return spark.read.schema(FILE_TABLE_SCHEMA).parquet(_table(source_dir, "xml_files"))
+def read_file_table(spark: SparkSession, source_dir: str, name: str = "xml_files") -> DataFrame:
+    """Files of drop folders as a table: path, size, modified_at and whole text content."""
+    return spark.read.schema(FILE_TABLE_SCHEMA).parquet(_table(source_dir, name))

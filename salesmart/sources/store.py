@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 LOG_SCHEMA = (
     "seq bigint, run_id string, action string, table_name string, path string, "
-    "years array<int>, schema_json string, partition_by string"
+    "years array<int>, schema_json string, partition_by string, job string"
 )
 
 
@@ -61,6 +61,7 @@ class TableStore:
                 "years": r.get("years"),
                 "schema_json": r.get("schema_json"),
                 "partition_by": r.get("partition_by"),
+                "job": r.get("job"),
             }
             for i, r in enumerate(rows)
         ]
@@ -109,8 +110,13 @@ class TableStore:
         )
         return snap
 
-    def begin(self, run_id: str, tables: list[str]) -> None:
-        self._append_log([{"run_id": run_id, "action": "begin", "table_name": ",".join(tables)}])
+    def begin(self, run_id: str, tables: list[str], job: str | None = None) -> None:
+        """Note that a run starts.  Only a run of the same ``job``, which names its kind and input, may resume it."""
+        self._append_log([{"run_id": run_id, "action": "begin", "table_name": ",".join(tables), "job": job}])
+
+    def abandon(self, run_id: str) -> None:
+        """Note that nothing may resume a run, because what it staged failed its checks."""
+        self._append_log([{"run_id": run_id, "action": "abandoned"}])
 
     def publish(self, run_id: str, snapshots: list[Snapshot], years: dict[str, list[int]] | None = None) -> None:
         """Make the snapshots current in one log entry; ``years`` limits a table to replacing those years."""
@@ -131,12 +137,12 @@ class TableStore:
         )
 
     # ------------------------------------------------------------ reading
-    def unfinished_run(self) -> tuple[str, list[str], dict[str, Snapshot]] | None:
-        """The latest run that began but never published: (run_id, planned tables, staged snapshots)."""
+    def unfinished_run(self, job: str) -> tuple[str, list[str], dict[str, Snapshot]] | None:
+        """The latest run, if it was of this ``job`` and never ended: (run_id, planned tables, staged snapshots)."""
         rows = self._log_rows()
-        published = {r.run_id for r in rows if r.action == "publish"}
-        begun = [r for r in rows if r.action == "begin" and r.run_id not in published]
-        if not begun:
+        ended = {r.run_id for r in rows if r.action in ("publish", "abandoned")}
+        begun = [r for r in rows if r.action == "begin"]
+        if not begun or begun[-1].run_id in ended or begun[-1].job != job:
             return None
         last = begun[-1]
         later_publish = any(r.action == "publish" and r.seq > last.seq for r in rows)

@@ -1,45 +1,51 @@
-"""XML drop folders: listing, routing by file name, and parsing records with declared schemas.
+"""XML drop folders: listing, routing by file name, and reading records as they are parsed.
 
 Input is a *file table* (path, size, modified_at, content): the shape of
 Spark's ``binaryFile`` source with the bytes decoded, so a real folder and a
-table of files go through the same plan.  Each file is parsed in one task by
-``from_xml`` with a declared schema (never inferred); parallelism comes from
-the number of files.  A file that is not well-formed yields a corrupt-record
-marker instead of rows, so a bad file is set aside whole while the others load.
+table of files go through the same plan.
+
+A file is read by a streaming parser in the task that holds it.  A first pass
+checks that the whole file is well-formed, and a second hands on the records one by
+one, so a large file never becomes one large row.  Spark's ``from_xml`` would
+overlook records below the first level, text after the root element and
+the case of tags.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from salesmart.functions import clean_text
+from pyspark.sql.types import StructType
 
 REPS_PATTERN = "Reps"
 TXN_PATTERN = "SalesTxn"
 DROP_ROOT = "inbox"
 
-# Declared shapes of one whole file: the root element is the row and its record
-# children form an array, so document order is the array order.
-TXN_FILE_SCHEMA = (
-    "txn array<struct<_txnID: string, _repID: string, customer: array<string>, country: array<string>, "
-    "sale: array<struct<date: array<string>, product: array<string>, "
-    "unitcost: array<struct<_VALUE: string, _currency: string>>, qty: array<string>>>>>, "
-    "_corrupt_record string"
+PIECE = 1 << 20
+ROWS_AT_ONCE = 5000
+
+# What is read of each kind of record, all as text.
+TXN_FIELDS = (
+    "txn_id string, rep_id string, customer array<string>, country array<string>,"
+    " sale struct<date: string, product: string, unitcost: string, currency: string, qty: string>"
 )
-REP_FILE_SCHEMA = (
-    "rep array<struct<_rID: string, demo: array<struct<sur: array<string>, first: array<string>, "
-    "phone: array<string>, hiredate: array<string>>>, commission: array<string>, territory: array<string>, "
-    "certified: array<string>>>, _corrupt_record string"
+REP_FIELDS = (
+    "rid string, surname string, first_name string, phone string, hiredate string,"
+    " commission string, territory string, certified string"
 )
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def file_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as a file table (paths relative to ``folder``'s parent).
 
-    Uses the ``binaryFile`` source, which lists files in parallel; decoding
-    is UTF-8.  Like every Spark file source it skips names starting with
+    Uses the ``binaryFile`` source, which lists files in parallel.  A file that is
+    not UTF-8 gets a null content, and is set aside like any other unreadable
+    file.  Like every Spark file source it skips names starting with
     ``_`` or ``.``, which a load treats as files still being written.
     """
     base = folder.rstrip("/")
@@ -51,12 +57,18 @@ def file_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
         rel.alias("path"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified_at"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
-def _listed(files: DataFrame, drop_root: str) -> DataFrame:
-    """Files with their drop folder and name; only those a load reads (row-wise, so it also streams)."""
+def _listed(files: DataFrame, drop_root: str | None) -> DataFrame:
+    """Files with their folder and name; only those a load reads (row-wise, so it also streams).
+
+    These lie directly in a drop folder ``<root>/<name>``, or anywhere if no root is named.
+    """
+    if drop_root is None:
+        split = files.withColumn("folder", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
+        return split.withColumn("name", F.substring_index("path", "/", -1)).where(F.col("name").endswith(".xml"))
     pattern = "^(" + drop_root + "/[^/]+)/([^/]+)$"
     with_parts = files.withColumn("folder", F.regexp_extract("path", pattern, 1)).withColumn(
         "name", F.regexp_extract("path", pattern, 2)
@@ -64,7 +76,7 @@ def _listed(files: DataFrame, drop_root: str) -> DataFrame:
     return with_parts.where((F.col("folder") != "") & F.col("name").endswith(".xml"))
 
 
-def xml_file_manifest(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
+def xml_file_manifest(files: DataFrame, drop_root: str | None = DROP_ROOT) -> DataFrame:
     """Files lying directly in a drop folder ``<root>/<name>`` whose name ends in ``.xml`` (case-sensitive)."""
     return _listed(files, drop_root).select("path", "folder", "name", "size", "modified_at")
 
@@ -82,59 +94,118 @@ def route_files(manifest: DataFrame, reps_pattern: str = REPS_PATTERN, txn_patte
     return manifest.select("path", route_kind(F.col("name"), reps_pattern, txn_pattern).alias("kind"))
 
 
-def routed_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
+def routed_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT) -> DataFrame:
     """Listed files of one kind, with their content (a filter, no join)."""
     listed = _listed(files, drop_root)
     return listed.where(route_kind(F.col("name")) == kind).select(*files.columns)
 
 
-def _parsed(files: DataFrame, schema: str) -> DataFrame:
-    return files.select(
-        "path", "modified_at", F.from_xml(F.col("content"), schema, XML_OPTIONS).alias("_x")
-    )
+def is_well_formed(content: str | None) -> bool:
+    """Whether the whole text is one well-formed XML document."""
+    try:
+        expat.ParserCreate().Parse(content or "", True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+def _text(element: ElementTree.Element | None) -> str | None:
+    return None if element is None else "".join(element.itertext()).strip()
+
+
+def _attribute(element: ElementTree.Element | None, name: str) -> str | None:
+    value = None if element is None else element.get(name)
+    return None if value is None else value.strip()
+
+
+def _find(element: ElementTree.Element | None, name: str) -> ElementTree.Element | None:
+    return None if element is None else element.find(name)
 
 
-def shred_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
-    """Each routed file of one kind parsed once: a row per record (``_pos``, ``r``) in document order,
-    and for a file that is empty or not well-formed one row with ``_bad`` set and no record.
+def _txn_fields(txn: ElementTree.Element) -> tuple:
+    sale = txn.find("sale")
+    cost = _find(sale, "unitcost")
+    parts = None if sale is None else {
+        "date": _text(_find(sale, "date")),
+        "product": _text(_find(sale, "product")),
+        "unitcost": _text(cost),
+        "currency": _attribute(cost, "currency"),
+        "qty": _text(_find(sale, "qty")),
+    }
+    texts = [[_text(child) for child in txn.findall(name)] or None for name in ("customer", "country")]
+    return _attribute(txn, "txnID"), _attribute(txn, "repID"), *texts, parts
 
-    Records and whole-file rejects come from the same parse, so a load that
-    needs both persists this frame instead of parsing the files twice.
-    Row-wise, so it also streams.
+
+def _rep_fields(rep: ElementTree.Element) -> tuple:
+    person = [_text(_find(rep.find("demo"), name)) for name in ("sur", "first", "phone", "hiredate")]
+    return _attribute(rep, "rID"), *person, *[_text(rep.find(name)) for name in ("commission", "territory", "certified")]
+
+
+def records_in(content: str, tag: str) -> Iterator[tuple[int, ElementTree.Element]]:
+    """Elements of one name at any depth of a well-formed text, numbered from 1 in document order."""
+    parser, root, found, open_ = ElementTree.XMLPullParser(["start", "end"]), None, 0, []
+    for at in range(0, len(content), PIECE):
+        parser.feed(content[at : at + PIECE])
+        for event, element in parser.read_events():
+            root = element if root is None else root
+            if element.tag != tag:
+                continue
+            if event == "start":
+                found += 1
+                open_.append(found)
+                continue
+            yield open_.pop(), element
+            if not open_:
+                root.clear()  # what has been read is not needed again
+
+
+def shred_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT) -> DataFrame:
+    """A row for each record of the routed files of one kind, and one for each bad file.
+
+    ``bad`` marks a file that is empty or not well-formed; such a row has no
+    ``ordinal`` and no fields.  Records and rejected files come from the same
+    reading, so a load that needs both persists this frame.  It works file by
+    file, so it also streams.
     """
-    schema, field = (TXN_FILE_SCHEMA, "txn") if kind == "txns" else (REP_FILE_SCHEMA, "rep")
-    parsed = _parsed(routed_files(files, kind, drop_root), schema)
-    bad = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull()
-    exploded = parsed.select(
-        "path",
-        "modified_at",
-        bad.alias("_bad"),
-        F.posexplode_outer(F.when(~bad, F.col(f"_x.{field}"))).alias("_pos", "r"),
-    )
-    # A file without records leaves one row with a null position; drop it unless the file is bad.
-    return exploded.where(F.col("_bad") | F.col("_pos").isNotNull())
+    tag, read, fields = ("txn", _txn_fields, TXN_FIELDS) if kind == "txns" else ("rep", _rep_fields, REP_FIELDS)
+    schema = StructType.fromDDL(f"file_name string, loaded_at timestamp, bad boolean, ordinal bigint, {fields}")
+    names = schema.names
+
+    def shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for path, arrived, content in batch.itertuples(index=False):
+                if not is_well_formed(content):
+                    rows.append((path, arrived, True, *[None] * (len(names) - 3)))
+                    continue
+                for ordinal, record in records_in(content, tag):
+                    rows.append((path, arrived, False, ordinal, *read(record)))
+                    if len(rows) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=names).astype({"ordinal": "Int64"})
+                        rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=names).astype({"ordinal": "Int64"})
+
+    routed = routed_files(files, kind, drop_root).select("path", "modified_at", "content")
+    return routed.mapInPandas(shred, schema)
 
 
 def bad_files_of(shredded: DataFrame, kind: str) -> DataFrame:
     """Whole-file rejects (kind 'file') of shredded files."""
-    return shredded.where(F.col("_bad")).select(
-        F.col("path").alias("file_name"),
+    return shredded.where("bad").select(
+        "file_name",
         F.lit("file").alias("kind"),
         F.lit(None).cast("bigint").alias("ordinal"),
         F.lit(f"{kind} file is empty or not well-formed XML").alias("reason"),
     )
 
 
-def bad_files(files: DataFrame, kind: str, drop_root: str = DROP_ROOT) -> DataFrame:
+def bad_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT) -> DataFrame:
     """Routed files that are empty or not well-formed, as rejects of kind 'file'."""
     return bad_files_of(shred_files(files, kind, drop_root), kind)
 
 
-def _record_rows(shredded: DataFrame) -> DataFrame:
-    return shredded.where(~F.col("_bad"))
-
-
-def scan_txns_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
+def scan_txns_xml(files: DataFrame, drop_root: str | None = DROP_ROOT) -> DataFrame:
     """One raw row per ``<txn>`` of each well-formed transactions file, in document order.
 
     The result has the shape of the shredded ``txn_records`` table, with the
@@ -145,60 +216,19 @@ def scan_txns_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
 
 def txn_rows(shredded: DataFrame) -> DataFrame:
     """Raw transaction records of shredded transaction files (see ``scan_txns_xml``)."""
-    recs = _record_rows(shredded)
-    sale = F.get(F.col("r.sale"), 0)
-    cost = F.get(sale.getField("unitcost"), 0)
-
-    def first(c):
-        return clean_text(F.get(c, 0))
-
-    def texts(c):
-        return F.when(F.size(c) > 0, F.transform(c, lambda v: clean_text(v)))
-
-    return recs.select(
-        F.col("path").alias("file_name"),
-        (F.col("_pos") + 1).cast("bigint").alias("ordinal"),
-        F.col("modified_at").alias("loaded_at"),
-        clean_text(F.col("r._txnID")).alias("txn_id"),
-        clean_text(F.col("r._repID")).alias("rep_id"),
-        texts(F.col("r.customer")).alias("customer"),
-        texts(F.col("r.country")).alias("country"),
-        F.when(
-            sale.isNotNull(),
-            F.struct(
-                first(sale.getField("date")).alias("date"),
-                first(sale.getField("product")).alias("product"),
-                clean_text(cost.getField("_VALUE")).alias("unitcost"),
-                clean_text(cost.getField("_currency")).alias("currency"),
-                first(sale.getField("qty")).alias("qty"),
-            ),
-        ).alias("sale"),
-    )
+    return _records(shredded)
 
 
-def scan_reps_xml(files: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
+def scan_reps_xml(files: DataFrame, drop_root: str | None = DROP_ROOT) -> DataFrame:
     """One raw row per ``<rep>`` of each well-formed reps file, leaves kept as text."""
     return rep_rows(shred_files(files, "reps", drop_root))
 
 
 def rep_rows(shredded: DataFrame) -> DataFrame:
     """Raw rep records of shredded reps files (see ``scan_reps_xml``)."""
-    recs = _record_rows(shredded)
-    demo = F.get(F.col("r.demo"), 0)
-
-    def first(c):
-        return clean_text(F.get(c, 0))
-
-    return recs.select(
-        F.col("path").alias("file_name"),
-        (F.col("_pos") + 1).cast("bigint").alias("ordinal"),
-        F.col("modified_at").alias("loaded_at"),
-        clean_text(F.col("r._rID")).alias("rid"),
-        first(demo.getField("sur")).alias("surname"),
-        first(demo.getField("first")).alias("first_name"),
-        first(demo.getField("phone")).alias("phone"),
-        first(demo.getField("hiredate")).alias("hiredate"),
-        first(F.col("r.commission")).alias("commission"),
-        first(F.col("r.territory")).alias("territory"),
-        first(F.col("r.certified")).alias("certified"),
-    )
+    return _records(shredded)
+
+
+def _records(shredded: DataFrame) -> DataFrame:
+    fields = [c for c in shredded.columns if c not in ("file_name", "loaded_at", "bad", "ordinal")]
+    return shredded.where("not bad").select("file_name", "ordinal", "loaded_at", *fields)

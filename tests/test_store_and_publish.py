@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from salesmart.plans.jobs import WAREHOUSE_TABLES, build_warehouse, publish_facts_by_year
+from salesmart.plans.jobs import WAREHOUSE_TABLES, build_warehouse, publish_facts_by_year, refresh_job
 from salesmart.sources.store import TableStore, new_run_id
 from tests.fixtures import SMALL_REPS, SMALL_TXNS, rep_df, txn_df
 
@@ -46,13 +46,14 @@ def test_interrupted_refresh_resumes(spark, tmp_path):
     clean = build_warehouse(txns, reps, store, verbose=False)
     expected = {t: sorted(map(tuple, clean.table(t).collect())) for t in ["sales_facts", "reps_facts", "products"]}
     run_id = new_run_id()
-    store.begin(run_id, WAREHOUSE_TABLES)
+    job = refresh_job(txns, reps)
+    store.begin(run_id, WAREHOUSE_TABLES, job)
     store.stage("products", clean.table("products"), run_id)
     # Not yet published: readers still see the clean refresh.
-    assert store.unfinished_run()[0] == run_id
+    assert store.unfinished_run(job)[0] == run_id
     resumed = build_warehouse(txns, reps, store, verbose=False)
     assert resumed.resumed and resumed.run_id == run_id
-    assert store.unfinished_run() is None
+    assert store.unfinished_run(job) is None
     for t, rows in expected.items():
         assert sorted(map(tuple, store.read(t).collect())) == rows
     assert store.read("sales").where(F.col("year") == 2022).count() == 4

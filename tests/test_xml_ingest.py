@@ -61,7 +61,7 @@ def test_scan_and_quarantine(spark):
     assert second["customer"] == ["First", "Second"] and second["sale"]["qty"] is None
     typed = typed_txn_records(xf.scan_txns_xml(files))
     reps = typed_rep_records(xf.scan_reps_xml(files))
-    rejects = quarantine_rows(files, typed, reps).collect()
+    rejects = quarantine_rows(files).collect()
     files_bad = sorted(r["file_name"] for r in rejects if r["kind"] == "file")
     assert files_bad == ["inbox/d1/hubSalesTxn-2.xml", "inbox/d1/hubSalesTxn-empty.xml"]
     assert sorted(r["ordinal"] for r in rejects if r["kind"] == "txn") == [2, 2]
@@ -125,7 +125,7 @@ def test_folder_load_parses_once_with_the_same_result(spark, tmp_path):
     result = load_xml_folder(files, TableStore(spark, str(tmp_path / "odd")))
     typed = typed_txn_records(xf.scan_txns_xml(files))
     reps = typed_rep_records(xf.scan_reps_xml(files))
-    rejects = quarantine_rows(files, typed, reps)
+    rejects = quarantine_rows(files)
     assert rejects.where(F.col("kind") == "file").count() > 0
     _same_rows(result.table("rejects"), rejects)
     _same_rows(result.table("staging").drop("year"), accepted_txns(typed).drop("year"))
