@@ -23,7 +23,7 @@ from salesmart.llm.running import running_sum
 from salesmart.llm.staging import staged
 
 GOLDEN = 0.6180339887498949
-PART_ROWS = 20_000
+PART_ROWS = 4000
 CELLS = 4096
 
 

@@ -22,7 +22,7 @@ from salesmart.llm.running import running_sum
 from salesmart.llm.staging import staged
 from salesmart.llm.tokens import shared_encoder
 
-PART_ROWS = 20_000
+PART_ROWS = 4000
 TEXTS_AT_ONCE = 100
 
 
