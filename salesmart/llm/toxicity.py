@@ -97,15 +97,18 @@ def train(
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(prior / (1 - prior))))
     in_word = word_characters()
-    # Shares of each n-gram per thousand, in half precision; blocks of rows are widened as they are used.
-    bags = np.zeros((len(texts), 1 << BUCKET_BITS), np.float16)
+    # Counts of each n-gram in 16 bits; blocks of rows become shares per thousand as they are used.
+    bags = np.zeros((len(texts), 1 << BUCKET_BITS), np.uint16)
+    share = np.zeros((len(texts), 1), np.float32)
     for row, text in enumerate(texts):
         counts = np.zeros(1 << BUCKET_BITS)
         for buckets in gram_buckets(text or "", in_word):
             counts += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-        bags[row] = 1000 * counts / max(counts.sum(), 1)
+        unit = max(1, counts.max() / 65_535)
+        bags[row] = np.round(counts / unit)
+        share[row] = 1000 * unit / max(counts.sum(), 1)
     blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(texts), BLOCK_ROWS)]
-    wide = lambda block: bags[block].astype(np.float32)
+    wide = lambda block: bags[block] * share[block]
     # Give frequent and rare n-grams a like spread; the constant holds back the rarest.
     squares = sum(np.einsum("ij,ij->j", rows, rows) for rows in map(wide, blocks))
     scale = (1 / (np.sqrt(squares / len(texts)) + 1)).astype(np.float32)[:, None]
