@@ -23,7 +23,7 @@ from salesmart.operators.validate import (
     typed_txn_records,
     validate_reps,
 )
-from salesmart.plans import analytics, jobs, reports, segments, warehouse
+from salesmart.plans import analytics, increments, jobs, reports, segments, warehouse
 from salesmart.plans.jobs import RefreshResult
 from salesmart.session import ensure_checkpoint_dir, scratch_root
 from salesmart.sources import jdbc
@@ -455,6 +455,36 @@ def refresh_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.refresh_years(accepted, txn_rejects(typed.where(in_batch)), REFRESH_BATCH_START, REFRESH_BATCH_END, store)
 
 
+APPEND_FROM = "2023-01-01 00:00:00"
+
+
+def append_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the tables of all arrivals before ``APPEND_FROM``, then append the later ones; returns all sales."""
+    txns, reps = read_txn_records(spark, source_dir), read_rep_records(spark, source_dir)
+    late = F.col("loaded_at") >= jobs.utc(APPEND_FROM)
+    typed = typed_txn_records(txns.where(~late))
+    accepted = accepted_txns(typed)
+    stored_reps, rep_rejects = validate_reps(reps.where(~late))
+    store = written(
+        spark,
+        "append",
+        sales=warehouse.build_sales(accepted),
+        products=warehouse.build_products(accepted),
+        customers=warehouse.build_customers(accepted),
+        reps=stored_reps,
+        rejects=txn_rejects(typed).unionByName(rep_rejects),
+    )
+    return increments.append_batch(txns.where(late), reps.where(late), store)
+
+
+def reprice_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restate a copy of the published facts by the prices of the known products; returns the sales facts concerned."""
+    built = published_warehouse(spark, source_dir)
+    names = ["staging", "products", "reps", "sales_facts", "reps_facts"]
+    store = written(spark, "reprice", **{name: built.table(name) for name in names})
+    return increments.reprice_facts(read_known_products(spark, source_dir), store)
+
+
 def publish_facts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish freshly built sales facts year by year into a new target."""
     store = fresh_store(spark, "publish")

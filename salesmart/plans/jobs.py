@@ -132,13 +132,18 @@ def _check_before_publish(tables: dict[str, DataFrame]) -> None:
         raise ReferenceCheckFailed("; ".join(sorted(problems)))
 
 
-def refresh_job(*inputs: DataFrame) -> str:
-    """Name of a full refresh of exactly these rows, in whatever order: their number and a sum of their hashes."""
+def input_name(kind: str, *inputs: DataFrame) -> str:
+    """Name of a job of one kind over exactly these rows, in whatever order: their number and a sum of their hashes."""
     sums = []
     for rows in inputs:
         total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
         sums.append("-".join(map(str, rows.agg(F.count(F.lit(1)), total).first())))
-    return "refresh:" + ":".join(sums)
+    return f"{kind}:" + ":".join(sums)
+
+
+def refresh_job(*inputs: DataFrame) -> str:
+    """Name of a full refresh of exactly these rows."""
+    return input_name("refresh", *inputs)
 
 
 def build_warehouse(

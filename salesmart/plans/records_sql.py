@@ -139,6 +139,19 @@ FROM (
 )
 """
 
+REPRICED_FACTS_SQL = f"""
+WITH prices AS (
+  SELECT product_name, arg_min(unit_cost, product_id) AS new_cost
+  FROM known_products WHERE unit_cost IS NOT NULL GROUP BY product_name
+), corrected AS (
+  SELECT p.product_id, p.product_name, new_cost
+  FROM ({PRODUCTS_SQL}) p JOIN prices USING (product_name) WHERE new_cost <> p.unit_cost
+)
+SELECT date_id, product_name, country, total_units, total_amount AS old_amount,
+       CAST(round(total_units * CAST(new_cost AS DECIMAL(18,6)), 2) AS DECIMAL(18,2)) AS new_amount, year
+FROM ({SALES_FACTS_SQL}) JOIN corrected USING (product_id)
+"""
+
 PARTITION_ROW_COUNTS_SQL = with_accepted("SELECT year, count(*) AS row_count FROM accepted GROUP BY year")
 
 CURRENCY_MIX_BY_YEAR_SQL = with_accepted("""

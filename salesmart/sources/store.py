@@ -2,9 +2,9 @@
 
 A write never touches published data.  Each table version is written to a new
 snapshot folder; a refresh then appends one *publish* entry naming every table
-it replaces (and, for per-year publication, the years it replaces).  Readers
-resolve the latest published snapshot of each table and per-year overrides on
-top of it, so a half-written folder is never read, a failed year keeps its
+it replaces (and, for per-year publication, the years it replaces; none for an
+append).  Readers resolve the latest published snapshot of each table with the
+replaced years and appended rows on top of it, so a half-written folder is never read, a failed year keeps its
 old contents, and an interrupted refresh can be resumed from the snapshots it
 recorded as *staged*.  The log is a small JSON dataset written by Spark with
 one file per entry; only its few rows ever reach the driver.
@@ -119,7 +119,11 @@ class TableStore:
         self._append_log([{"run_id": run_id, "action": "abandoned"}])
 
     def publish(self, run_id: str, snapshots: list[Snapshot], years: dict[str, list[int]] | None = None) -> None:
-        """Make the snapshots current in one log entry; ``years`` limits a table to replacing those years."""
+        """Make the snapshots current in one log entry.
+
+        ``years`` limits a table to replacing those years; an empty list replaces
+        none, so the rows are added to those already there.
+        """
         years = years or {}
         self._append_log(
             [
@@ -155,34 +159,39 @@ class TableStore:
         }
         return last.run_id, (last.table_name or "").split(","), staged
 
+    def has_published(self, job: str) -> bool:
+        """Whether a run of this ``job`` has already been published."""
+        rows = self._log_rows()
+        published = {r.run_id for r in rows if r.action == "publish"}
+        return any(r.action == "begin" and r.job == job and r.run_id in published for r in rows)
+
     def tables(self) -> list[str]:
         return sorted({r.table_name for r in self._log_rows() if r.action == "publish"})
 
     def read(self, table_name: str) -> DataFrame:
-        """The current contents of a table: latest full snapshot plus later per-year replacements."""
+        """The current contents of a table: latest full snapshot plus later replaced years and appended rows."""
         rows = [r for r in self._log_rows() if r.action == "publish" and r.table_name == table_name]
         if not rows:
             raise KeyError(f"table {table_name!r} has never been published under {self.root}")
-        base_idx = max((i for i, r in enumerate(rows) if r.years is None), default=None)
-        overrides: dict[int, str] = {}
-        start = base_idx + 1 if base_idx is not None else 0
-        for r in rows[start:]:
-            for y in r.years or []:
-                overrides[y] = r.path
-        ref = rows[-1]
-        schema = StructType.fromJson(json.loads(ref.schema_json))
+        schema = StructType.fromJson(json.loads(rows[-1].schema_json))
+        # Snapshots from the latest full one on, each with the years that a later one replaced.
+        layers: list[tuple] = []
+        for r in rows:
+            if r.years is None:
+                layers = []
+            for _, replaced in layers:
+                replaced.update(r.years or [])
+            layers.append((r, set()))
         parts: list[DataFrame] = []
-        if base_idx is not None:
-            base = self.spark.read.schema(schema).parquet(rows[base_idx].path)
-            if overrides:
-                base = base.where(~F.col("year").isin(list(overrides)))
-            parts.append(base)
-        for y, path in sorted(overrides.items()):
-            parts.append(
-                self.spark.read.schema(schema).option("basePath", path).parquet(f"{path}/year={y}").where(
-                    F.col("year") == y
-                )
-            )
+        for r, replaced in layers:
+            if r.years and replaced.issuperset(r.years):
+                continue
+            part = self.spark.read.schema(schema).parquet(r.path)
+            if r.years:
+                part = part.where(F.col("year").isin([y for y in r.years if y not in replaced]))
+            elif replaced:
+                part = part.where(~F.col("year").isin(list(replaced)))
+            parts.append(part)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
