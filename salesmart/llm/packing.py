@@ -34,7 +34,7 @@ def with_token_count(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = shared_encoder(tokenizer_path)
         for texts in batches:
             lengths = [
-                len(ids) // 4 + 1
+                len(ids) // encoder.dtype.itemsize + 1
                 for at in range(0, len(texts), TEXTS_AT_ONCE)
                 for ids in encoder.encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
             ]

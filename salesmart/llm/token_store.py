@@ -3,7 +3,8 @@
 A store is a folder:
 
 * ``shard-N.ids``: the ids of a range of documents, in order of document id, as
-  little-endian unsigned 32-bit numbers with nothing between them;
+  little-endian unsigned numbers with nothing between them, of 16 bits if all
+  ids of the tokenizer fit, else of 32;
 * ``shard-N.npz``: a minimal perfect hash over the shard's document ids.  It maps
   each to its own entry: a fingerprint, which tells unknown ids from known
   ones, and the record that holds the place of the ids;
@@ -87,13 +88,13 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "token-store")
-    end = np.array([end_id], "<u4").tobytes()
 
     def write_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next(batches, None)
         if first is None:
             return
         shard, encoder, keys, lengths = TaskContext.get().partitionId(), shared_encoder(tokenizer_path), [], []
+        end = np.array([end_id], encoder.dtype).tobytes()
 
         def payload(stream) -> None:
             batch = first
@@ -101,7 +102,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
                 for at in range(0, len(batch), TEXTS_AT_ONCE):
                     for ids in encoder.encode(batch["text"].iloc[at : at + TEXTS_AT_ONCE].tolist()):
                         stream.write(ids + end)
-                        lengths.append(len(ids) // 4 + 1)
+                        lengths.append(len(ids) // len(end) + 1)
                 keys.append(batch["key"].to_numpy(np.int64))
                 batch = next(batches, None)
 
@@ -119,6 +120,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
             records=record[order].astype(np.uint32),
             repeats=repeats[order].astype(np.uint32),
             starts=np.cumsum([0, *lengths]).astype(np.uint64),
+            id_bytes=len(end),
         )
         write_file(folder, f"shard-{shard:05d}.npz", lambda stream: stream.write(arrays.getvalue()))
         yield pd.DataFrame(
@@ -136,8 +138,8 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
     """Look up the distinct ids of ``keys(doc_id)`` in a store and read their token ids.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids`` (binary), with a row for each record of a repeated id and none
-    for an id that the store does not hold.
+    and ``ids`` (little-endian unsigned 32-bit numbers), with a row for each record
+    of a repeated id and none for an id that the store does not hold.
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -167,11 +169,11 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
         record = np.repeat(index["records"][entry].astype(np.int64), repeats)
         record += np.arange(len(record)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
         rows = pd.DataFrame({"key": np.repeat(wanted, repeats), "record": record}).sort_values("record")
-        starts, ids, at = index["starts"].astype(np.int64), [], 0
+        starts, ids, at, width = index["starts"].astype(np.int64), [], 0, int(index["id_bytes"])
         with files.open_input_stream(f"{path}/shard-{shard['shard']:05d}.ids", buffer_size=1 << 22) as stream:
-            for begin, end in zip(starts[rows["record"]] * 4, starts[rows["record"] + 1] * 4):
+            for begin, end in zip(starts[rows["record"]] * width, starts[rows["record"] + 1] * width):
                 stream.read(begin - at)
-                ids.append(stream.read(end - begin))
+                ids.append(np.frombuffer(stream.read(end - begin), f"<u{width}").astype("<u4").tobytes())
                 at = end
         doc_id = rows["key"].astype("Int64").mask(rows["key"] == NO_KEY)
         lengths = starts[rows["record"] + 1] - starts[rows["record"]]

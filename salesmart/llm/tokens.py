@@ -3,6 +3,8 @@
 Byte-level BPE splits a text before the last space of a run, so a text may be cut
 at every space that something visible follows.  The words between the cuts
 repeat a lot; encoding each once is several times faster than encoding texts.
+New words are split into runs of letters, digits and signs here, which takes the
+library most of its time, and the library's model merges each new run.
 """
 
 from __future__ import annotations
@@ -10,58 +12,81 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import regex
 
 _cut = re.compile(r" (?=\S)").split
+_has_wide_gap = re.compile(r" (?:\s|$)").search
+# How byte-level BPE splits a text before merging.
+_runs = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+).findall
+# Characters whose class is the same for every library.
+_is_plain = re.compile(r"[\t\n\r\x20-\x7e\xa1-ɏ]*").fullmatch
+
+
+def _byte_signs() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the others follow from U+0100 on.
+    """
+    hidden = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+    return {byte: chr(256 + n) for n, byte in enumerate(hidden)}
+
+
+class _Known(dict):
+    """Results by key; a missing one is worked out and kept."""
+
+    def __init__(self, work_out):
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.work_out(key)
+        return found
 
 
 class TokenEncoder:
     """Encode texts without special tokens; ids equal those of encoding each text in one go.
 
-    ``path`` names a byte-level BPE file whose space-led tokens start with ``Ġ``.
-    At most about ``max_words`` encoded words are held at a time.
+    ``path`` names a byte-level BPE file.  Ids come as little-endian unsigned
+    numbers of type ``dtype``: 16 bits if all ids of the file fit, else 32.  About
+    ``max_words`` encoded words are held between calls at most.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
-        vocabulary = self.tokenizer.get_vocab()
-        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
+        self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self.signs, self.model = _byte_signs(), self.tokenizer.model
+        self.runs, self.words = _Known(self._merged), _Known(self._word)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def _merged(self, run: str) -> bytes:
+        plain = run.isascii() and run.isprintable()
+        spelled = run.replace(" ", self.signs[32]) if plain else run.encode().decode("latin-1").translate(self.signs)
+        return b"".join(token.id.to_bytes(self.dtype.itemsize, "little") for token in self.model.tokenize(spelled))
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that a space leads, all in one text: each starts at a token with a space."""
-        ids = self._ids(" " + " ".join(words))
-        starts = np.flatnonzero(self.starts_word[ids])
-        data, ends = ids.tobytes(), [*(starts[1:] * 4).tolist(), ids.nbytes]
-        self.known.update(zip(words, (data[a:b] for a, b in zip((starts * 4).tolist(), ends))))
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        if word.isascii() and word.isalpha():
+            return self.runs[" " + word]
+        return b"".join(map(self.runs.__getitem__, _runs(" " + word))) if _is_plain(word) else self._ids(" " + word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; none for null or empty text."""
-        split = [t.split(" ") if t and "<|" not in t else None for t in texts]  # "<|" may spell a special token
-        seen = set().union(*(words[1:] for words in split if words))
-        new = seen.difference(self.known)
-        if uncut := {w for w in new if not w or w[0].isspace()}:
-            split = [words if not words or uncut.isdisjoint(words) else _cut(t) for t, words in zip(texts, split)]
-            seen = set().union(*(words[1:] for words in split if words))
-            new = seen.difference(self.known)
-        if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            new = seen
-        spaced = {w for w in new if " " in w}
-        for word in spaced:
-            self.known[word] = self._ids(" " + word).tobytes()
-        if new := list(new - spaced):
-            self._learn(new)
-        word_ids = self.known.__getitem__
-        return [
-            self._ids(words[0]).tobytes() + b"".join(map(word_ids, words[1:])) if words else self._ids(text or "").tobytes()
-            for text, words in zip(texts, split)
-        ]
+        """Ids of each text; none for null or empty text."""
+        for known in (self.runs, self.words):
+            if len(known) > self.max_words:
+                known.clear()
+        found = []
+        for text in texts:
+            if not text or "<|" in text:  # may spell a special token
+                found.append(self._ids(text or ""))
+                continue
+            first, *words = _cut(text) if _has_wide_gap(text) else text.split(" ")
+            found.append(self._ids(first) + b"".join(map(self.words.__getitem__, words)))
+        return found
 
 
 def shared_encoder(path: str) -> TokenEncoder:
