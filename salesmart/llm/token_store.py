@@ -184,6 +184,8 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
     asked = keys.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_KEY)).alias("key")).distinct()
     return (
         asked.withColumn("shard_row", shard_row("key"))
+        # Keys are small but the ids they stand for are not, so shards are never read together for their keys' size.
+        .repartition(max(1, len(shards)), "shard_row")
         .groupBy("shard_row")
         .applyInPandas(read_shard, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     )
