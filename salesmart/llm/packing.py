@@ -115,7 +115,8 @@ def pack(
     )
     placed = (
         sequences.withColumn("bucket", (bucket - 1).cast("int"))
-        .join(table, "bucket")
+        # One row per bucket, so no task gathers a whole bucket for this.
+        .join(F.broadcast(table), "bucket")
         .withColumn("order", F.xxhash64("doc_id", "first_token", F.lit("batches")))
         .withColumn("part", F.pmod("order", "parts"))
         .withColumn("one", F.lit(1))
