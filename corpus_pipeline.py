@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from salesmart.llm.credentials import redact_secrets
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.packing import pack
-from salesmart.llm.queries import TOXIC_FROM, tokenizer_file
+from salesmart.llm.queries import tokenizer_file
 from salesmart.llm.simhash import drop_near_duplicates
 from salesmart.llm.staging import staged
-from salesmart.llm.toxicity import fit_toxicity, score_toxicity
+from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

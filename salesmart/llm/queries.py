@@ -15,11 +15,9 @@ from salesmart.llm.personal_data import find_personal_data, fit_judge
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.space_curves import nearest_neighbours
 from salesmart.llm.token_store import crc32_of, read_documents, write_store
-from salesmart.llm.toxicity import fit_toxicity, score_toxicity
+from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from salesmart.llm.warc import read_archives, write_archives
 
-TOXIC_FROM = 0.7
-
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

@@ -13,7 +13,7 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.credentials import redact_secrets, scan_secrets
 from salesmart.llm.personal_data import find_personal_data, fit_judge, passes_luhn
 from salesmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, text_fingerprint
-from salesmart.llm.toxicity import fit_toxicity, score_toxicity
+from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity, train
 
 DOCS = "doc_id bigint, text string, source string, lang string"
 
@@ -90,6 +90,21 @@ def test_misspelled_insults_score_like_those_seen(spark):
     assert score_toxicity(docs(spark).limit(0), unlabelled).count() == 0
 
 
+def test_cut_finds_a_few_insults_in_texts_of_any_length():
+    random_ = random.Random(9)
+    word = lambda: "".join(random_.choices("abcdefghilmnoprstu", k=random_.randint(3, 9)))
+    words, insults = [word() for _ in range(3000)], ["blockhead", "nitwit", "dunderpate", "lummox", "clodpole", "numbskull"]
+
+    def text(toxic):
+        chosen = random_.choices(words, k=random_.choice([8, 60, 300, 900])) + (random_.sample(insults, 3) if toxic else [])
+        return " ".join(random_.sample(chosen, len(chosen)))
+
+    labels = np.array([int(i % 8 == 0) for i in range(800)])
+    texts = [text(toxic) for toxic in labels]
+    found = train(texts[:400], labels[:400]).scores(np.array(texts[400:], dtype=object)) >= TOXIC_FROM
+    assert found[labels[400:] == 1].mean() >= 0.9 and found[labels[400:] == 0].mean() <= 0.01
+
+
 # ------------------------------------------------------------------ near-duplicates
 
 
