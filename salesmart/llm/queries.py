@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,13 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def _span_report(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
-    """Counts and digest of the spans whose places are fixed by rule, and the list of all spans."""
-    of = lambda *wanted: F.filter(spans, lambda s: s["kind"].isin(*wanted))
+def _span_report(found: DataFrame, spans: str, kinds: list[str], by_rule: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Counts and digest of the spans whose places are fixed by rule, and the list of all spans.
+
+    ``by_rule`` tells those spans from others of the same kinds, if there are any.
+    """
+    chosen = F.filter(spans, by_rule) if by_rule else F.col(spans)
+    of = lambda *wanted: F.filter(chosen, lambda s: s["kind"].isin(*wanted))
     return found.select(
         "doc_id",
         *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
@@ -89,7 +94,8 @@ def packed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mail and network addresses, cards, phone and account numbers in every document."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    return _span_report(find_personal_data(docs, fit_judge()), "personal", ["email", "ip", "card", "phone"])
+    found = find_personal_data(docs, fit_judge())
+    return _span_report(found, "personal", ["email", "ip", "card", "phone"], by_rule=lambda s: s["fixed"])
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

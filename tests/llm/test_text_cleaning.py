@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.components import connected_components
 from salesmart.llm.credentials import redact_secrets, scan_secrets
 from salesmart.llm.personal_data import find_personal_data, fit_judge, passes_luhn
+from salesmart.llm.queries import document_personal_data
 from salesmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, text_fingerprint
 from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity, train
 
@@ -57,6 +59,14 @@ def test_unusual_forms_are_found_and_look_alikes_left(spark, judge):
     assert [bool(row["personal"]) for row in found] == [True] * 3 + [False] * 4
 
 
+def test_counts_and_digest_leave_out_judged_places(spark, tmp_path):
+    text = "mail anna@firm.org, please call 415 555 0134 now"
+    docs(spark, text).write.parquet(f"{tmp_path}/documents.parquet")
+    row = document_personal_data(spark, str(tmp_path)).first()
+    assert (row["n_email"], row["n_phone"], row["spans"]) == (1, 0, "email:5:18,phone:32:44")
+    assert row["base_sha256"] == hashlib.sha256(b"email:5:18").hexdigest()
+
+
 # ------------------------------------------------------------------ secrets
 
 
