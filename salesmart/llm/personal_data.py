@@ -15,6 +15,7 @@ composed here: each kind in its usual and unusual forms, and look-alikes.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -241,11 +242,14 @@ def judged_spans(texts: list[str | None], judge: ProposalJudge) -> list[list[dic
     if asked:
         chances = judge.probabilities(np.array([found for *_, found in asked]))
         best = sorted(zip(chances.tolist(), asked), key=lambda x: (x[1][0], -x[0], x[1][1]))
-        kept: dict[int, list[Span]] = {}
+        kept: dict[int, list[tuple[int, int]]] = {}
         for chance, (row, span, _) in best:
-            others = kept.setdefault(row, [])
-            if chance >= judge.least[span[0]] and all(span[2] <= a or b <= span[1] for _, a, b in others[-50:]):
-                others.append(span)
+            # Those kept are in order of place and do not overlap, so only the two neighbours can.
+            others, place = kept.setdefault(row, []), span[1:]
+            at = bisect(others, place)
+            free = (at == 0 or others[at - 1][1] <= span[1]) and (at == len(others) or span[2] <= others[at][0])
+            if chance >= judge.least[span[0]] and free:
+                others.insert(at, place)
                 results[row].append((*span, False, chance))
     names = ("kind", "start", "end", "fixed", "score")
     return [[dict(zip(names, s)) for s in sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))] for found in results]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.credentials import redact_secrets, scan_secrets
-from salesmart.llm.personal_data import find_personal_data, fit_judge, passes_luhn
+from salesmart.llm.personal_data import find_personal_data, fit_judge, judged_spans, passes_luhn
 from salesmart.llm.queries import document_personal_data
 from salesmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, text_fingerprint
 from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity, train
@@ -59,6 +59,13 @@ def test_unusual_forms_are_found_and_look_alikes_left(spark, judge):
     assert [bool(row["personal"]) for row in found] == [True] * 3 + [False] * 4
 
 
+def test_long_lists_give_each_place_once(judge):
+    line = "pay visa 1234 5678 9012 3456 call 415 555 0134\n"
+    (short,), (long,) = judged_spans([line], judge), judged_spans([line * 120], judge)
+    places = lambda found: [(s["kind"], s["start"], s["end"]) for s in found]
+    assert places(long) == [(kind, a + n * len(line), b + n * len(line)) for n in range(120) for kind, a, b in places(short)]
+
+
 def test_counts_and_digest_leave_out_judged_places(spark, tmp_path):
     text = "mail anna@firm.org, please call 415 555 0134 now"
     docs(spark, text).write.parquet(f"{tmp_path}/documents.parquet")
