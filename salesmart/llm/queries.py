@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,14 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def _span_report(found: DataFrame, spans: str, kinds: list[str], by_rule: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Counts and digest of the spans whose places are fixed by rule, and the list of all spans.
+def _span_report(
+    found: DataFrame,
+    spans: str,
+    kinds: list[str],
+    by_rule: Callable[[Column], Column] | None = None,
+    more: Sequence[Column] = (),
+) -> DataFrame:
+    """Counts and digest of the spans whose places are fixed by rule, the list of all spans, and ``more``.
 
     ``by_rule`` tells those spans from others of the same kinds, if there are any.
     """
@@ -46,6 +52,7 @@ def _span_report(found: DataFrame, spans: str, kinds: list[str], by_rule: Callab
         *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(_listed(of(*kinds)), 256).alias("base_sha256"),
         _listed(F.col(spans)).alias("spans"),
+        *more,
     )
 
 
@@ -72,12 +79,17 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in every document; a source is an owner, and its documents of one language a repository."""
+    """Secrets in every document; a source is an owner, and its documents of one language a repository.
+
+    ``live`` counts those that are no widely copied examples.  ``owners``,
+    ``repositories`` and ``example`` have an entry for each of ``spans``, in the same order.
+    """
     found = scan_secrets(
         _table(spark, sf_dir, "documents"), owner=F.col("source"), repository=F.concat_ws("/", "source", "lang")
     )
     live = F.size(F.filter("secrets", lambda s: ~s["example"])).cast("bigint")
-    return _span_report(found.withColumn("live", live), "secrets", ["assign", "access", "hex"])
+    judgement = [live.alias("live"), *[F.col(f"secrets.{name}").alias(name) for name in ("owners", "repositories", "example")]]
+    return _span_report(found, "secrets", ["assign", "access", "hex"], more=judgement)
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

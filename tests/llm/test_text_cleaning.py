@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.components import connected_components
 from salesmart.llm.credentials import redact_secrets, scan_secrets
 from salesmart.llm.personal_data import find_personal_data, fit_judge, judged_spans, passes_luhn
-from salesmart.llm.queries import document_personal_data
+from salesmart.llm.queries import document_personal_data, document_secrets
 from salesmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, text_fingerprint
 from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity, train
 
@@ -90,6 +90,16 @@ def test_secrets_are_told_from_examples_by_their_spread(spark):
     assert clean == ["[example secret]", "[secret]'", "[secret]'", None, "", *["[example secret]"] * 4]
 
 
+def test_report_tells_live_secrets_from_examples(spark, tmp_path):
+    own, shared = "token = 'Zk81mQx0Lw'", "password: hunter2xyz"
+    rows = [(0, f"{own} {shared}", "s0", "en"), *[(i, shared, f"s{i}", "en") for i in range(1, 4)], (4, "none", "s0", "en")]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    judged = lambda r: (r["live"], r["owners"], r["repositories"], r["example"])
+    assert judged(found[0]) == (1, [1, 4], [1, 4], [False, True]) and found[0]["n_assign"] == 2
+    assert judged(found[1]) == (0, [4], [4], [True]) and judged(found[4]) == (0, [], [], [])
+
+
 # ------------------------------------------------------------------ toxicity
 
 
