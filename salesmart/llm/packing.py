@@ -14,9 +14,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from salesmart.llm.running import running_sum
 from salesmart.llm.staging import staged
@@ -26,21 +27,34 @@ PART_ROWS = 4000
 TEXTS_AT_ONCE = 100
 
 
-def with_token_count(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_tokens``: the length of every whole text with its end sign; 1 for null or empty text."""
+def token_sequences(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
+    """The token ids of every text and its end sign, cut into sequences of at most ``max_length``.
 
-    @F.pandas_udf("bigint")
-    def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared_encoder(tokenizer_path)
-        for texts in batches:
-            lengths = [
-                len(ids) // encoder.dtype.itemsize + 1
-                for at in range(0, len(texts), TEXTS_AT_ONCE)
-                for ids in encoder.encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
-            ]
-            yield pd.Series(lengths, dtype="int64")
+    ``docs`` has ``doc_id``, ``text`` and ``text_key``.  Null and empty texts are the end sign alone.
+    """
 
-    return docs.withColumn("n_tokens", n_tokens("text"))
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(tokenizer_path)
+        width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                whole = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
+                cuts = [(row, first) for row, ids in enumerate(whole) for first in range(0, len(ids) // width, max_length)]
+                pieces = [whole[row][first * width : (first + max_length) * width] for row, first in cuts]
+                rows = pa.array([row for row, _ in cuts], pa.int32())
+                columns = {
+                    "doc_id": part.column("doc_id").take(rows),
+                    "text_key": part.column("text_key").take(rows),
+                    "first_token": pa.array([first for _, first in cuts], pa.int64()),
+                    "n_tokens": pa.array([len(ids) // width for ids in pieces], pa.int64()),
+                    "ids": pa.array(pieces, pa.binary()),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    keys = docs.select("doc_id", "text_key").schema
+    schema = StructType([*keys, *(StructField(c, LongType()) for c in ("first_token", "n_tokens")), StructField("ids", BinaryType())])
+    return docs.select("doc_id", "text_key", "text").mapInArrow(sequences, schema)
 
 
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -78,25 +92,26 @@ def pack(
     max_length: int = 2048,
     batch_tokens: int = 65_536,
     buckets: int = 12,
+    end_id: int = 2,
 ) -> DataFrame:
     """Sequences of all ``docs(doc_id, text)`` with their bucket and batch.
 
     Returns one row per sequence: ``doc_id``, ``sequence`` (its number within
     the document, from 0), ``first_token``, ``n_tokens``, ``padded_length``,
-    ``bucket`` and ``batch`` (unique over all buckets).  A batch holds at most
-    ``batch_tokens`` padded tokens.  Null and empty texts are one sequence of the
-    end sign alone; repeated rows are packed each on its own.
+    ``bucket``, ``batch`` (unique over all buckets) and ``ids``: the tokens
+    themselves, without padding, as little-endian unsigned numbers of 2 bytes if all
+    ids of the tokenizer fit, else 4.  A text's last sequence ends with ``end_id``.
+
+    A batch holds at most ``batch_tokens`` padded tokens.  Null and empty texts are
+    one sequence of the end sign alone.  Repeated rows are packed each on its own.
 
     The histogram has at most ``max_length`` entries whatever the corpus holds.
     """
     if not 0 < max_length <= batch_tokens:
         raise ValueError("a batch must hold at least one sequence of the longest length")
-    counted = with_token_count(docs.select("doc_id", "text"), tokenizer_path).select("doc_id", "n_tokens")
-    first = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(max_length)))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sequences = staged(
-        staged(counted, "token-counts")
-        .select("doc_id", first.alias("first_token"), "n_tokens")
-        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("first_token"), F.lit(max_length))),
+        token_sequences(keyed, tokenizer_path, max_length, end_id).withColumn("row", F.monotonically_increasing_id()),
         "sequences",
     )
     histogram = sequences.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
@@ -113,21 +128,25 @@ def pack(
     bucket = F.array_position(
         F.transform(F.array(*[F.lit(b) for b in bounds or [0]]), lambda b: F.col("n_tokens") <= b), F.lit(True)
     )
+    same = ["doc_id", "text_key", "first_token"]
     placed = (
-        sequences.withColumn("bucket", (bucket - 1).cast("int"))
+        # The ids stay behind until every sequence has its batch.
+        sequences.drop("ids")
+        .withColumn("bucket", (bucket - 1).cast("int"))
         # One row per bucket, so no task gathers a whole bucket for this.
         .join(F.broadcast(table), "bucket")
-        .withColumn("order", F.xxhash64("doc_id", "first_token", F.lit("batches")))
+        .withColumn("order", F.xxhash64(*same, F.lit("batches")))
         .withColumn("part", F.pmod("order", "parts"))
         .withColumn("one", F.lit(1))
     )
-    ranked = running_sum(placed, "bucket", "part", ["order", "doc_id", "first_token"], "one", "rank")
-    return ranked.select(
+    ranked = running_sum(placed, "bucket", "part", ["order", *same, "row"], "one", "rank")
+    return ranked.join(sequences.select("row", "ids"), "row").select(
         "doc_id",
         F.floor(F.col("first_token") / max_length).cast("int").alias("sequence"),
-        F.col("first_token").cast("bigint").alias("first_token"),
-        F.col("n_tokens").cast("bigint").alias("n_tokens"),
+        "first_token",
+        "n_tokens",
         "padded_length",
         "bucket",
         (F.col("batches_below") + F.floor(F.col("rank") / F.col("capacity"))).alias("batch"),
+        "ids",
     )

@@ -72,6 +72,17 @@ def test_batches_hold_every_token_within_the_budget(spark):
     assert pack(table.limit(0), TOKENIZER).count() == 0
 
 
+def test_batches_hold_the_tokens_themselves(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(TOKENIZER)
+    packed = pack(spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id bigint, text string"), TOKENIZER, max_length=512).toPandas()
+    for doc_id, rows in packed.sort_values("first_token").groupby("doc_id"):
+        ids = np.frombuffer(b"".join(rows["ids"]), "<u2").tolist()
+        assert ids == [*whole.encode(ODD_TEXTS[doc_id] or "", add_special_tokens=False).ids, 2]
+        assert [len(x) // 2 for x in rows["ids"]] == rows["n_tokens"].tolist()
+
+
 # ------------------------------------------------------------------ token store
 
 
