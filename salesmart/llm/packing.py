@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -103,7 +103,8 @@ def pack(
     ids of the tokenizer fit, else 4.  A text's last sequence ends with ``end_id``.
 
     A batch holds at most ``batch_tokens`` padded tokens.  Null and empty texts are
-    one sequence of the end sign alone.  Repeated rows are packed each on its own.
+    one sequence of the end sign alone.  Repeated rows are packed each on its own,
+    and spread over the batches like any others.
 
     The histogram has at most ``max_length`` entries whatever the corpus holds.
     """
@@ -132,14 +133,15 @@ def pack(
     placed = (
         # The ids stay behind until every sequence has its batch.
         sequences.drop("ids")
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*same).orderBy("row")))
         .withColumn("bucket", (bucket - 1).cast("int"))
         # One row per bucket, so no task gathers a whole bucket for this.
         .join(F.broadcast(table), "bucket")
-        .withColumn("order", F.xxhash64(*same, F.lit("batches")))
+        .withColumn("order", F.xxhash64(*same, "copy", F.lit("batches")))
         .withColumn("part", F.pmod("order", "parts"))
         .withColumn("one", F.lit(1))
     )
-    ranked = running_sum(placed, "bucket", "part", ["order", *same, "row"], "one", "rank")
+    ranked = running_sum(placed, "bucket", "part", ["order", *same, "copy"], "one", "rank")
     return ranked.join(sequences.select("row", "ids"), "row").select(
         "doc_id",
         F.floor(F.col("first_token") / max_length).cast("int").alias("sequence"),

@@ -83,6 +83,12 @@ def test_batches_hold_the_tokens_themselves(spark):
         assert [len(x) // 2 for x in rows["ids"]] == rows["n_tokens"].tolist()
 
 
+def test_copies_of_a_document_spread_over_the_batches(spark):
+    table = spark.createDataFrame([(i, f"text number {i}") for i in range(300)] * 2, "doc_id bigint, text string")
+    packed = pack(table, TOKENIZER, max_length=64, batch_tokens=128, buckets=1).toPandas()
+    assert len(packed) == 600 and packed.groupby("doc_id")["batch"].nunique().eq(2).mean() > 0.9
+
+
 # ------------------------------------------------------------------ token store
 
 
