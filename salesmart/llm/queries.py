@@ -13,11 +13,13 @@ from salesmart.llm.credentials import scan_secrets
 from salesmart.llm.mixing import mixture_shares
 from salesmart.llm.packing import pack
 from salesmart.llm.personal_data import find_personal_data, fit_judge
+from salesmart.llm.repeated_lines import line_bitmaps, without_lines
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.space_curves import nearest_neighbours
 from salesmart.llm.token_store import crc32_of, read_documents, write_store
 from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from salesmart.llm.warc import read_archives, write_archives
+from salesmart.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -139,3 +141,18 @@ def most_similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector, searched along space-filling curves."""
     return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, sf_dir, "documents").select(
+        "doc_id", text.alias("text"), F.size(F.split(text, "\n", -1)).cast("bigint").alias("n_lines")
+    )
+    left = without_lines(docs, line_bitmaps(docs, min_documents=10, keep_first=False), F.col("n_dropped"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened components of every vector."""
+    return whiten(_table(spark, sf_dir, "embeddings"))
