@@ -15,6 +15,7 @@ one or two shards where its half can occur, not to all.
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -22,18 +23,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.staging import staged
 
 LETTERS = r"A-Za-zÀ-ÿ"
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 SHARD_WORDS = 16_384
 END = 0
 SIGNS = 1 << 21
-UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def count_words(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
@@ -44,15 +43,15 @@ def count_words(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> Dat
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, words = Counter(), regex.compile(f"[{LETTERS}]{{{min_length},}}").findall
+        found, words = Counter(), re.compile(f"[{LETTERS}]{{{min_length},}}").findall
 
         def passed_on() -> pa.RecordBatch:
-            lower = [word.translate(UPPER_TO_LOWER) for word in found]
-            return pa.RecordBatch.from_pydict({"word": pa.array(lower, pa.string()), "n": pa.array(found.values(), pa.int64())})
+            return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
         for batch in batches:
-            for text in batch.column("text"):
-                found.update(words(text.as_py() or ""))
+            for text in batch.column("text").cast(pa.binary()):
+                # Bytes are lower-cased in A to Z only.
+                found.update(words((text.as_py() or b"").lower().decode()))
                 if len(found) > WORDS_AT_ONCE:
                     yield passed_on()
                     found.clear()
@@ -240,7 +239,7 @@ def spelling_forms(words: DataFrame, ratio: int = 5, shard_words: int = SHARD_WO
     """
     if ratio < 2:
         raise ValueError("a form must be more frequent than its variants")
-    rows = words.select("word", "n").where("word is not null")
+    rows = staged(words.select("word", "n").where("word is not null"), "words")
     form = F.col("near_n") >= ratio * F.col("n")
     found = most_frequent_neighbours(rows, shard_words).select(
         "word", "n", "n_near", F.when(form, F.col("near")).alias("form"), F.when(form, F.col("near_n")).alias("form_n")
