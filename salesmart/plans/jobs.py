@@ -21,6 +21,7 @@ from salesmart.operators import quality
 from salesmart.operators.dimensions import insert_if_absent
 from salesmart.operators.validate import accepted_txns, rep_rejects, txn_rejects, typed_rep_records, typed_txn_records
 from salesmart.plans import warehouse as wh
+from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources import xml_files as xf
 from salesmart.sources.store import Snapshot, TableStore, new_run_id
 
@@ -204,27 +205,30 @@ def build_warehouse(
     return RefreshResult(run_id, store, resumed=bool(unfinished))
 
 
-def load_xml_folder(files: DataFrame, store: TableStore) -> RefreshResult:
-    """Ingest drop folders: typed reps, accepted transactions staged by year, and every reject, published together."""
+def _shredded(files: DataFrame, drop_root: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Transaction files, reps files and whole-file rejects; each file is parsed once for all three."""
+    ensure_checkpoint_dir(files.sparkSession)
+    txn_files, rep_files = (xf.shred_files(files, kind, drop_root).checkpoint() for kind in ("txns", "reps"))
+    return txn_files, rep_files, xf.bad_files_of(txn_files, "txns").unionByName(xf.bad_files_of(rep_files, "reps"))
+
+
+def load_xml_folder(files: DataFrame, store: TableStore, drop_root: str | None = xf.DROP_ROOT) -> RefreshResult:
+    """Ingest XML files: typed reps, accepted transactions staged by year, and every reject, published together.
+
+    Reads the files that lie directly in the drop folders ``<drop_root>/<name>``, or
+    with ``drop_root=None`` files in folders of any name and depth.
+    """
     run_id = new_run_id()
     store.begin(run_id, ["reps", "staging", "rejects"])
-    # Each file is parsed once; its records and its whole-file status are kept for both outputs.
-    txn_files = xf.shred_files(files, "txns").persist(StorageLevel.MEMORY_AND_DISK)
-    rep_files = xf.shred_files(files, "reps").persist(StorageLevel.MEMORY_AND_DISK)
+    txn_files, rep_files, bad = _shredded(files, drop_root)
     typed = typed_txn_records(xf.txn_rows(txn_files)).persist(StorageLevel.MEMORY_AND_DISK)
     typed_reps = typed_rep_records(xf.rep_rows(rep_files))
-    rejects = (
-        xf.bad_files_of(txn_files, "txns")
-        .unionByName(xf.bad_files_of(rep_files, "reps"))
-        .unionByName(record_rejects(typed, typed_reps))
-    )
     snaps = [
         store.stage("reps", wh.accepted_reps_of(typed_reps), run_id),
         store.stage("staging", accepted_txns(typed), run_id, "year"),
-        store.stage("rejects", rejects, run_id),
+        store.stage("rejects", bad.unionByName(record_rejects(typed, typed_reps)), run_id),
     ]
-    for cached in (typed, txn_files, rep_files):
-        cached.unpersist()
+    typed.unpersist()
     store.publish(run_id, snaps)
     return RefreshResult(run_id, store, resumed=False)
 
@@ -238,24 +242,14 @@ def record_rejects(typed_txns: DataFrame, typed_reps: DataFrame) -> DataFrame:
 
 def quarantine_rows(files: DataFrame, drop_root: str | None = xf.DROP_ROOT) -> DataFrame:
     """Rejected files (kind 'file'), transaction records ('txn') and rep records ('rep'); each file is read once."""
-    txn_files = xf.shred_files(files, "txns", drop_root).persist(StorageLevel.MEMORY_AND_DISK)
-    rep_files = xf.shred_files(files, "reps", drop_root).persist(StorageLevel.MEMORY_AND_DISK)
-    return (
-        xf.bad_files_of(txn_files, "txns")
-        .unionByName(xf.bad_files_of(rep_files, "reps"))
-        .unionByName(record_rejects(typed_txn_records(xf.txn_rows(txn_files)), typed_rep_records(xf.rep_rows(rep_files))))
-    )
+    txn_files, rep_files, bad = _shredded(files, drop_root)
+    return bad.unionByName(record_rejects(typed_txn_records(xf.txn_rows(txn_files)), typed_rep_records(xf.rep_rows(rep_files))))
 
 
 def load_region_folders(files: DataFrame, store: TableStore) -> RefreshResult:
     """From XML files in folders of any name and depth to every table of the star schema."""
-    txn_files = xf.shred_files(files, "txns", drop_root=None).persist(StorageLevel.MEMORY_AND_DISK)
-    rep_files = xf.shred_files(files, "reps", drop_root=None).persist(StorageLevel.MEMORY_AND_DISK)
-    bad = xf.bad_files_of(txn_files, "txns").unionByName(xf.bad_files_of(rep_files, "reps"))
-    built = build_warehouse(xf.txn_rows(txn_files), xf.rep_rows(rep_files), store, verbose=False, file_rejects=bad)
-    txn_files.unpersist()
-    rep_files.unpersist()
-    return built
+    txn_files, rep_files, bad = _shredded(files, drop_root=None)
+    return build_warehouse(xf.txn_rows(txn_files), xf.rep_rows(rep_files), store, verbose=False, file_rejects=bad)
 
 
 def required_value_gaps(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,32 +1,32 @@
 """XML drop folders: listing, routing by file name, and reading records as they are parsed.
 
-Input is a *file table* (path, size, modified_at, content): the shape of
-Spark's ``binaryFile`` source with the bytes decoded, so a real folder and a
-table of files go through the same plan.
+Input is a *file table*: path, size, modified_at, and either the files' ``content`` or
+the ``uri`` to read them from.  A real folder and a table of files thus go
+through the same plan.
 
-A file is read by a streaming parser in the task that holds it.  A first pass
+A file is read by a streaming parser in one task.  A first pass
 checks that the whole file is well-formed, and a second hands on the records one by
-one, so a large file never becomes one large row.  Spark's ``from_xml`` would
-overlook records below the first level, text after the root element and
-the case of tags.
+one.  With ``uri``, a task holds one piece of a file at a time, however large the file is.
+Spark's ``from_xml`` would overlook records below the first level, text after the root
+element and the case of tags.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from xml.etree import ElementTree
-from xml.parsers import expat
+from xml.etree.ElementTree import Element
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.sources.xml_records import is_well_formed, pieces_of, pieces_of_file, records_in
+
 REPS_PATTERN = "Reps"
 TXN_PATTERN = "SalesTxn"
 DROP_ROOT = "inbox"
 
-PIECE = 1 << 20
 ROWS_AT_ONCE = 5000
 
 # What is read of each kind of record, all as text.
@@ -40,6 +40,15 @@ REP_FIELDS = (
 )
 
 
+def _folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under ``folder`` as the ``binaryFile`` source gives them, with their paths from its parent as ``name``."""
+    base = folder.rstrip("/")
+    parent = base.rsplit("/", 1)[0] if "/" in base else ""
+    prefix = parent.split(":", 1)[-1] if parent else ""
+    name = F.regexp_replace(F.col("path"), r"^.*?\Q" + prefix + r"\E/", "")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base).withColumn("name", name)
+
+
 def file_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as a file table (paths relative to ``folder``'s parent).
 
@@ -48,19 +57,28 @@ def file_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     file.  Like every Spark file source it skips names starting with
     ``_`` or ``.``, which a load treats as files still being written.
     """
-    base = folder.rstrip("/")
-    parent = base.rsplit("/", 1)[0] if "/" in base else ""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    prefix = parent.split(":", 1)[-1] if parent else ""
-    rel = F.regexp_replace(F.col("path"), r"^.*?\Q" + prefix + r"\E/", "")
-    return raw.select(
-        rel.alias("path"),
+    return _folder_files(spark, folder).select(
+        F.col("name").alias("path"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def file_list_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same files without their contents, to be read from ``uri`` in pieces as they are parsed.
+
+    For files too large for a row, and files in other encodings than UTF-8, which
+    are read as their XML declaration says.
+    """
+    return _folder_files(spark, folder).select(
+        F.col("name").alias("path"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("path").alias("uri"),
+    )
+
+
 def _listed(files: DataFrame, drop_root: str | None) -> DataFrame:
     """Files with their folder and name; only those a load reads (row-wise, so it also streams).
 
@@ -100,29 +118,20 @@ def routed_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT)
     return listed.where(route_kind(F.col("name")) == kind).select(*files.columns)
 
 
-def is_well_formed(content: str | None) -> bool:
-    """Whether the whole text is one well-formed XML document."""
-    try:
-        expat.ParserCreate().Parse(content or "", True)
-    except expat.ExpatError:
-        return False
-    return True
-
-
-def _text(element: ElementTree.Element | None) -> str | None:
+def _text(element: Element | None) -> str | None:
     return None if element is None else "".join(element.itertext()).strip()
 
 
-def _attribute(element: ElementTree.Element | None, name: str) -> str | None:
+def _attribute(element: Element | None, name: str) -> str | None:
     value = None if element is None else element.get(name)
     return None if value is None else value.strip()
 
 
-def _find(element: ElementTree.Element | None, name: str) -> ElementTree.Element | None:
+def _find(element: Element | None, name: str) -> Element | None:
     return None if element is None else element.find(name)
 
 
-def _txn_fields(txn: ElementTree.Element) -> tuple:
+def _txn_fields(txn: Element) -> tuple:
     sale = txn.find("sale")
     cost = _find(sale, "unitcost")
     parts = None if sale is None else {
@@ -136,29 +145,11 @@ def _txn_fields(txn: ElementTree.Element) -> tuple:
     return _attribute(txn, "txnID"), _attribute(txn, "repID"), *texts, parts
 
 
-def _rep_fields(rep: ElementTree.Element) -> tuple:
+def _rep_fields(rep: Element) -> tuple:
     person = [_text(_find(rep.find("demo"), name)) for name in ("sur", "first", "phone", "hiredate")]
     return _attribute(rep, "rID"), *person, *[_text(rep.find(name)) for name in ("commission", "territory", "certified")]
 
 
-def records_in(content: str, tag: str) -> Iterator[tuple[int, ElementTree.Element]]:
-    """Elements of one name at any depth of a well-formed text, numbered from 1 in document order."""
-    parser, root, found, open_ = ElementTree.XMLPullParser(["start", "end"]), None, 0, []
-    for at in range(0, len(content), PIECE):
-        parser.feed(content[at : at + PIECE])
-        for event, element in parser.read_events():
-            root = element if root is None else root
-            if element.tag != tag:
-                continue
-            if event == "start":
-                found += 1
-                open_.append(found)
-                continue
-            yield open_.pop(), element
-            if not open_:
-                root.clear()  # what has been read is not needed again
-
-
 def shred_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT) -> DataFrame:
     """A row for each record of the routed files of one kind, and one for each bad file.
 
@@ -170,15 +161,16 @@ def shred_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT)
     tag, read, fields = ("txn", _txn_fields, TXN_FIELDS) if kind == "txns" else ("rep", _rep_fields, REP_FIELDS)
     schema = StructType.fromDDL(f"file_name string, loaded_at timestamp, bad boolean, ordinal bigint, {fields}")
     names = schema.names
+    source, pieces = ("content", pieces_of) if "content" in files.columns else ("uri", pieces_of_file)
 
     def shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for path, arrived, content in batch.itertuples(index=False):
-                if not is_well_formed(content):
+            for path, arrived, where in batch.itertuples(index=False):
+                if not is_well_formed(pieces(where)):
                     rows.append((path, arrived, True, *[None] * (len(names) - 3)))
                     continue
-                for ordinal, record in records_in(content, tag):
+                for ordinal, record in records_in(pieces(where), tag):
                     rows.append((path, arrived, False, ordinal, *read(record)))
                     if len(rows) >= ROWS_AT_ONCE:
                         yield pd.DataFrame(rows, columns=names).astype({"ordinal": "Int64"})
@@ -186,7 +178,7 @@ def shred_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT)
             if rows:
                 yield pd.DataFrame(rows, columns=names).astype({"ordinal": "Int64"})
 
-    routed = routed_files(files, kind, drop_root).select("path", "modified_at", "content")
+    routed = routed_files(files, kind, drop_root).select("path", "modified_at", source)
     return routed.mapInPandas(shred, schema)
 
 
