@@ -84,6 +84,24 @@ def dense_number(
     return out.drop("_mid", "_pid", "_local", "_start", "_pos", "_first")
 
 
+def number_records(records: DataFrame, id_col: str, group_by: str, rows_at_once: int = 50_000) -> DataFrame:
+    """Add ``id_col`` numbering records 1..n in each ``group_by`` group by (file_name by bytes, ordinal).
+
+    Ordinals number the records of a file, so a task sorts at most
+    ``rows_at_once`` of them.  What comes before them is a running total over a table of
+    counts, a row for each such stretch.  ``records`` is read twice and must hold a record once.
+    """
+    stretch = [group_by, "file_name", "_stretch"]
+    tagged = records.withColumn("_stretch", F.floor(F.col("ordinal") / rows_at_once))
+    before = Window.partitionBy(group_by).orderBy(*stretch[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = tagged.groupBy(*stretch).agg(F.count("*").alias("_n")).select(
+        *stretch, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy(*stretch).orderBy("ordinal"))
+    numbered = tagged.withColumn("_within", within).join(starts, stretch)
+    return numbered.withColumn(id_col, F.col("_within") + F.col("_before")).select(*records.columns, id_col)
+
+
 def first_seen(
     df: DataFrame,
     key: Sequence[str],

@@ -468,6 +468,7 @@ def append_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     store = written(
         spark,
         "append",
+        staging=accepted,
         sales=warehouse.build_sales(accepted),
         products=warehouse.build_products(accepted),
         customers=warehouse.build_customers(accepted),

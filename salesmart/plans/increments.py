@@ -7,41 +7,60 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import round_cents
 from salesmart.operators.dimensions import new_members
-from salesmart.operators.ordering import dense_number
+from salesmart.operators.ordering import number_records
 from salesmart.operators.validate import accepted_reps, accepted_txns, rep_rejects, txn_rejects, typed_rep_records, typed_txn_records
 from salesmart.plans import warehouse as wh
-from salesmart.plans.jobs import PARTITIONED, input_name
+from salesmart.plans.jobs import PARTITIONED
 from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.store import TableStore, new_run_id
 
+MOST_NAMED_FILES = 1000
+
+
+def _not_in(records: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Records whose file and ordinal none of the stored tables holds.
+
+    A batch is usually a few files.  Their names then reach the stored tables'
+    scans, which skip everything that other files brought.
+    """
+    names = [r["file_name"] for r in records.select("file_name").distinct().limit(MOST_NAMED_FILES + 1).collect()]
+    for table in stored:
+        keys = table.select("file_name", "ordinal")
+        known = keys.where(F.col("file_name").isin(names)) if len(names) <= MOST_NAMED_FILES else keys
+        records = records.join(known, ["file_name", "ordinal"], "left_anti")
+    return records
+
 
 def append_batch(txn_raw: DataFrame, rep_raw: DataFrame, store: TableStore) -> DataFrame:
-    """Add a batch of raw records to the stored sales, products, customers, reps and rejects; return all sales.
+    """Add the new records of a batch to the stored sales, products, customers, reps and rejects; return all sales.
 
-    Only new rows are written.  Sale ids go on from the highest one of their
+    The stored ``staging`` and ``rejects`` tables say which records were loaded
+    before, by file and ordinal.  Those are passed over, so a batch may be repeated or
+    overlap an earlier one.  Only new rows are written.  Sale ids go on from the highest one of their
     year, product and customer ids from the highest of all.  A rep, product or
-    customer that is already stored stays as it is, and a record of a stored rep
-    is rejected as a duplicate.  A batch whose rows have been appended before
-    adds nothing.
+    customer that is already stored stays as it is.  A record of a stored rep adds
+    nothing if it says the same, and is rejected as a duplicate if not.
     """
-    job = input_name("append", txn_raw, rep_raw)
-    if store.has_published(job):
-        return store.read("sales")
     ensure_checkpoint_dir(store.spark)
-    typed = typed_txn_records(txn_raw).checkpoint()
+    stored = {name: store.read(name) for name in ("staging", "rejects", "sales", "products", "customers", "reps")}
+    rejected = lambda kind: stored["rejects"].where(F.col("kind") == kind)
+    typed = typed_txn_records(_not_in(txn_raw, stored["staging"], rejected("txn"))).checkpoint()
     accepted = accepted_txns(typed)
-    stored = {name: store.read(name) for name in ("sales", "products", "customers", "reps")}
 
     last = stored["sales"].groupBy("year").agg(F.max("sale_id").alias("_last"))
-    numbered = dense_number(accepted, wh.ARRIVAL, "_n", group_by=["year"]).join(last, "year", "left")
+    numbered = number_records(accepted, "_n", group_by="year").join(last, "year", "left")
     sales = numbered.withColumn("sale_id", F.col("_n") + F.coalesce("_last", F.lit(0))).select(*stored["sales"].columns)
 
-    known = stored["reps"].select("rep_id", F.lit(True).alias("_known"))
+    fields = [c for c in stored["reps"].columns if c != "rep_id"]
+    known = stored["reps"].select("rep_id", F.struct(*fields).alias("_known"))
+    checked = typed_rep_records(_not_in(rep_raw, rejected("rep"))).join(known, "rep_id", "left")
+    says = F.struct(*[F.col("commission_value" if c == "commission" else c).alias(c) for c in fields])
     taken = (F.col("reason") == "") & F.col("_known").isNotNull()
-    typed_reps = typed_rep_records(rep_raw).join(known, "rep_id", "left").withColumn(
+    typed_reps = checked.where(~(taken & says.eqNullSafe(F.col("_known")))).withColumn(
         "reason", F.when(taken, "duplicate rID; the stored rep is kept").otherwise(F.col("reason"))
     )
     added = {
+        "staging": accepted,
         "sales": sales,
         "products": new_members(stored["products"], accepted, "product_name", "product_id", ["unit_cost", "currency"]),
         "customers": new_members(stored["customers"], accepted, "customer_name", "customer_id", ["country"]),
@@ -49,7 +68,7 @@ def append_batch(txn_raw: DataFrame, rep_raw: DataFrame, store: TableStore) -> D
         "rejects": txn_rejects(typed).unionByName(rep_rejects(typed_reps)),
     }
     run_id = new_run_id()
-    store.begin(run_id, list(added), job)
+    store.begin(run_id, list(added))
     snapshots = [store.stage(name, rows, run_id, PARTITIONED.get(name)) for name, rows in added.items()]
     store.publish(run_id, snapshots, years={name: [] for name in added})
     return store.read("sales")

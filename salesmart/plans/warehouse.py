@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import date_key, full_name, mean_cents, quarter_of, round_cents
-from salesmart.operators.ordering import dense_number, first_seen
+from salesmart.operators.ordering import dense_number, first_seen, number_records
 from salesmart.operators.validate import validate_reps, validate_txns
 
 ARRIVAL = ["file_name", "ordinal"]
@@ -56,7 +56,7 @@ def build_customers(accepted: DataFrame) -> DataFrame:
 
 def build_sales(accepted: DataFrame) -> DataFrame:
     """One row per accepted record, ``sale_id`` 1..n within each year in arrival order."""
-    numbered = dense_number(accepted, ARRIVAL, "sale_id", group_by=["year"])
+    numbered = number_records(accepted, "sale_id", group_by="year")
     return numbered.select(
         "sale_id", "txn_id", "rep_id", "customer_name", "product_name", "country", "sale_date", "qty", "year"
     )

@@ -159,12 +159,6 @@ class TableStore:
         }
         return last.run_id, (last.table_name or "").split(","), staged
 
-    def has_published(self, job: str) -> bool:
-        """Whether a run of this ``job`` has already been published."""
-        rows = self._log_rows()
-        published = {r.run_id for r in rows if r.action == "publish"}
-        return any(r.action == "begin" and r.job == job and r.run_id in published for r in rows)
-
     def tables(self) -> list[str]:
         return sorted({r.table_name for r in self._log_rows() if r.action == "publish"})
 

@@ -15,7 +15,7 @@ from salesmart.plans.warehouse import PRODUCTS_SCHEMA
 from salesmart.sources.store import TableStore
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
-from tests.fixtures import A, SMALL_REPS, SMALL_TXNS, rep, rep_df, txn_df
+from tests.fixtures import A, SMALL_REPS, SMALL_TXNS, rep, rep_df, txn, txn_df
 
 TABLES = ["sales", "products", "customers", "reps"]
 
@@ -66,3 +66,17 @@ def test_corrected_prices_restate_both_fact_tables_once(spark, small_store):
     facts = rows(small_store, "sales_facts")
     assert reprice_facts(prices, small_store).isEmpty()
     assert rows(small_store, "sales_facts") == facts
+
+
+def test_a_batch_adds_only_records_that_were_not_loaded(spark, small_store):
+    first = [t for t in SMALL_TXNS if t[0] == A]
+    bad = txn(A, 9, "x", "1", "Acme", "Peru", "1/15/2022", "Alpha", "1.00", "1")
+    before = {name: rows(small_store, name) for name in TABLES}
+    append_batch(txn_df(spark, [*first, first[0]]), rep_df(spark, SMALL_REPS), small_store)
+    assert {name: rows(small_store, name) for name in TABLES} == before and small_store.read("rejects").isEmpty()
+    # The next batch repeats all of that, and brings one new record of the same file and one bad one.
+    new = txn(A, 4, "8", "1", "Acme", "Brazil", "1/16/2022", "Alpha", "2.00", "6")
+    for _ in range(2):
+        append_batch(txn_df(spark, [*first, new, new, bad]), rep_df(spark, SMALL_REPS), small_store)
+        assert sorted(r["sale_id"] for r in small_store.read("sales").where("year = 2022").collect()) == [1, 2, 3, 4]
+        assert [(r["kind"], r["ordinal"]) for r in small_store.read("rejects").collect()] == [("txn", 9)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from salesmart.operators.ordering import dense_number
+from salesmart.operators.ordering import dense_number, number_records
 
 
 def test_dense_number_global_and_grouped(spark):
@@ -34,3 +34,13 @@ def test_hot_group_spans_partitions(spark):
     )
     rows = dense_number(df, ["k"], "n", group_by=["g"], num_partitions=8).where("g = 0").orderBy("k").collect()
     assert [r["n"] for r in rows] == list(range(1, 15001))
+
+
+def test_records_are_numbered_over_files_and_stretches(spark):
+    rows = [(f"f{i % 3}", i * 7 % 1000, 2020 + i % 2) for i in range(900)]
+    df = spark.createDataFrame(rows, "file_name string, ordinal bigint, year int").dropDuplicates(["file_name", "ordinal"])
+    found = number_records(df, "n", "year", rows_at_once=100).collect()
+    for year in (2020, 2021):
+        in_order = sorted((r["file_name"], r["ordinal"], r["n"]) for r in found if r["year"] == year)
+        assert [n for *_, n in in_order] == list(range(1, len(in_order) + 1))
+    assert len(found) == df.count() and number_records(df.limit(0), "n", "year").count() == 0
