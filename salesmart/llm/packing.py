@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from salesmart.llm.running import running_sum
 from salesmart.llm.staging import staged
-from salesmart.llm.tokens import shared_encoder
+from salesmart.llm.tokens import MergeEncoder, shared_encoder
 
 PART_ROWS = 4000
 TEXTS_AT_ONCE = 100
@@ -34,7 +34,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
     """
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_path)
+        encoder = shared_encoder(MergeEncoder, tokenizer_path)
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):

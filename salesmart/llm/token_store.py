@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.staging import new_folder, open_folder, write_file
-from salesmart.llm.tokens import shared_encoder
+from salesmart.llm.tokens import TokenEncoder, shared_encoder
 
 NO_KEY = -(2**63)
 TEXTS_AT_ONCE = 100
+BYTES_AT_ONCE = 1 << 22
+SHARD_BYTES = 1 << 28
 MANIFEST = "shard int, first_key bigint, last_key bigint, documents bigint, tokens bigint"
 
 
@@ -84,7 +86,8 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
 
     ``end_id`` follows the ids of each document; a null or empty text has it
     alone.  Repeated ids have a record each, one after another.  Rows without an
-    id come first and share the key ``NO_KEY``.
+    id come first and share the key ``NO_KEY``.  There are as many shards as the session has
+    shuffle partitions, or more if a shard's texts would exceed ``SHARD_BYTES``.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "token-store")
@@ -93,7 +96,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
         first = next(batches, None)
         if first is None:
             return
-        shard, encoder, keys, lengths = TaskContext.get().partitionId(), shared_encoder(tokenizer_path), [], []
+        shard, encoder, keys, lengths = TaskContext.get().partitionId(), shared_encoder(TokenEncoder, tokenizer_path), [], []
         end = np.array([end_id], encoder.dtype).tobytes()
 
         def payload(stream) -> None:
@@ -128,8 +131,10 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int |
         )
 
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_KEY)).alias("key"), "text")
-    count = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.repartitionByRange(count, "key").sortWithinPartitions("key", "text")
+    if not shards:
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // SHARD_BYTES))
+    ordered = keyed.repartitionByRange(shards, "key").sortWithinPartitions("key", "text")
     ordered.mapInPandas(write_shard, MANIFEST).write.parquet(f"{folder}/manifest")
     return folder
 
@@ -153,44 +158,67 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
     def shard_row(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(last_keys, key.to_numpy(np.int64)).astype(np.int32))
 
-    def read_shard(group: tuple, asked: pd.DataFrame) -> pd.DataFrame:
-        wanted = asked["key"].to_numpy(np.int64)
-        empty = pd.DataFrame({"doc_id": [], "start": [], "n_tokens": [], "ids": []})
-        if group[0] >= len(shards):
-            return empty
-        shard = shards.iloc[group[0]]
+    def read_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = open_folder(folder)
-        with files.open_input_stream(f"{path}/shard-{shard['shard']:05d}.npz") as stream:
-            index = np.load(io.BytesIO(stream.read()))
-        entry = PerfectHash(index["sizes"], index["words"]).find(wanted)
-        known = (entry >= 0) & (index["fingerprints"][entry] == _fingerprints(wanted))
-        wanted, entry = wanted[known], entry[known]
-        repeats = index["repeats"][entry].astype(np.int64)
-        record = np.repeat(index["records"][entry].astype(np.int64), repeats)
-        record += np.arange(len(record)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        rows = pd.DataFrame({"key": np.repeat(wanted, repeats), "record": record}).sort_values("record")
-        starts, ids, at, width = index["starts"].astype(np.int64), [], 0, int(index["id_bytes"])
-        with files.open_input_stream(f"{path}/shard-{shard['shard']:05d}.ids", buffer_size=1 << 22) as stream:
-            for begin, end in zip(starts[rows["record"]] * width, starts[rows["record"] + 1] * width):
-                stream.read(begin - at)
-                ids.append(np.frombuffer(stream.read(end - begin), f"<u{width}").astype("<u4").tobytes())
-                at = end
-        doc_id = rows["key"].astype("Int64").mask(rows["key"] == NO_KEY)
-        lengths = starts[rows["record"] + 1] - starts[rows["record"]]
-        return pd.DataFrame(
-            {"doc_id": doc_id, "start": int(shard["start"]) + starts[rows["record"]], "n_tokens": lengths, "ids": ids}
-        )
+        open_shard, shard = -1, None
+        for batch in batches:
+            for number, asked in batch.groupby("shard_row"):
+                if number >= len(shards):
+                    continue  # beyond the last key
+                if number != open_shard:
+                    open_shard, shard = number, _Shard(files, f"{path}/shard-{shards['shard'].iloc[number]:05d}")
+                for found in shard.read(np.sort(asked["key"].to_numpy(np.int64))):
+                    yield found.assign(start=found["start"] + int(shards["start"].iloc[number]))
 
     asked = keys.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_KEY)).alias("key")).distinct()
     return (
         asked.withColumn("shard_row", shard_row("key"))
         # Keys are small but the ids they stand for are not, so shards are never read together for their keys' size.
         .repartition(max(1, len(shards)), "shard_row")
-        .groupBy("shard_row")
-        .applyInPandas(read_shard, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        .sortWithinPartitions("shard_row", "key")
+        .mapInPandas(read_shards, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     )
 
 
+class _Shard:
+    """One shard, open for reading: its index in memory, its ids where they lie."""
+
+    def __init__(self, files, path: str):
+        with files.open_input_stream(f"{path}.npz") as stream:
+            index = np.load(io.BytesIO(stream.read()))
+        self.hash = PerfectHash(index["sizes"], index["words"])
+        self.fingerprints, self.records, self.repeats = index["fingerprints"], index["records"], index["repeats"]
+        self.starts, self.width = index["starts"].astype(np.int64), int(index["id_bytes"])
+        self.ids = files.open_input_file(f"{path}.ids")
+
+    def read(self, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Records of the wanted keys, in frames of about ``BYTES_AT_ONCE``; nothing else is read."""
+        entry = self.hash.find(wanted)
+        known = entry >= 0
+        known[known] = self.fingerprints[entry[known]] == _fingerprints(wanted[known])
+        wanted, entry = wanted[known], entry[known]
+        repeats = self.repeats[entry].astype(np.int64)
+        record = np.repeat(self.records[entry].astype(np.int64), repeats)
+        record += np.arange(len(record)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+        key = np.repeat(wanted, repeats)
+        begin, end = self.starts[record] * self.width, self.starts[record + 1] * self.width
+        for rows in self._cuts(np.cumsum(end - begin) // BYTES_AT_ONCE, np.arange(len(record)), same=0):
+            ids = []
+            for run in self._cuts(record[rows], rows, same=1):  # neighbouring records come in one read
+                first = int(begin[run[0]])
+                block = self.ids.read_at(int(end[run[-1]]) - first, first)
+                pieces = (block[a:b] for a, b in zip(begin[run] - first, end[run] - first))
+                ids += [np.frombuffer(piece, f"<u{self.width}").astype("<u4").tobytes() for piece in pieces]
+            start, lengths = self.starts[record[rows]], (end[rows] - begin[rows]) // self.width
+            doc_id = pd.Series(key[rows], dtype="Int64").mask(key[rows] == NO_KEY)
+            yield pd.DataFrame({"doc_id": doc_id, "start": start, "n_tokens": lengths, "ids": ids})
+
+    @staticmethod
+    def _cuts(values: np.ndarray, rows: np.ndarray, same: int) -> list[np.ndarray]:
+        """``rows`` cut wherever the step from one value to the next is not ``same``."""
+        return np.split(rows, np.flatnonzero(np.diff(values) != same) + 1) if len(rows) else []
+
+
 def crc32_of(ids: str):
     """Unsigned CRC-32 of a binary column."""
 

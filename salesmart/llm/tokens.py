@@ -1,6 +1,9 @@
-"""Token ids of many texts from a ``tokenizers`` file, with each distinct word encoded once.
+"""Token ids of many texts from a ``tokenizers`` file, in two ways that give the same ids.
 
-Byte-level BPE splits a text before the last space of a run, so a text may be cut
+``MergeEncoder`` hands whole texts to ``tiktoken``, which applies the file's merges fastest.
+``TokenEncoder`` uses the ``tokenizers`` library alone, and encodes each distinct word once.
+
+For the latter, byte-level BPE splits a text before the last space of a run, so a text may be cut
 at every space that something visible follows.  The words between the cuts
 repeat a lot; encoding each once is several times faster than encoding texts.
 New words are split into runs of letters, digits and signs here, which takes the
@@ -10,6 +13,8 @@ library most of its time, and the library's model merges each new run.
 from __future__ import annotations
 
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 import regex
@@ -17,9 +22,8 @@ import regex
 _cut = re.compile(r" (?=\S)").split
 _has_wide_gap = re.compile(r" (?:\s|$)").search
 # How byte-level BPE splits a text before merging.
-_runs = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-).findall
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_runs = regex.compile(SPLIT).findall
 # Characters whose class is the same for every library.
 _is_plain = re.compile(r"[\t\n\r\x20-\x7e\xa1-ɏ]*").fullmatch
 
@@ -52,7 +56,7 @@ class TokenEncoder:
     ``max_words`` encoded words are held between calls at most.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
@@ -89,12 +93,41 @@ class TokenEncoder:
         return found
 
 
-def shared_encoder(path: str) -> TokenEncoder:
-    """This Python process's encoder for a file, so that tasks which follow one another share the words they learn."""
-    import tokenizers
+class MergeEncoder:
+    """Encode whole texts without special tokens; ids and ``dtype`` equal those of ``TokenEncoder``.
+
+    ``path`` names a byte-level BPE file whose ids are in order of its merges.  Nothing is
+    held between calls.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary, bytes_of = self.tokenizer.get_vocab(), {chr(b): b for b in range(256)}
+        hidden = _byte_signs()
+        bytes_of = {sign: b for sign, b in bytes_of.items() if b not in hidden} | {sign: b for b, sign in hidden.items()}
+        added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(map(bytes_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in added}
+        self.merger = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
 
-    # A library's module outlives a task, unlike anything that is sent with one.
-    kept = vars(tokenizers).setdefault("_shared_encoders", {})
-    if path not in kept:
-        kept[path] = TokenEncoder(path)
-    return kept[path]
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; none for null or empty text."""
+        return [self._ids(text or "").astype(self.dtype).tobytes() for text in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        if "<|" in text or not _is_plain(text):  # may spell a special token, or be split in another way
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return self.merger.encode_to_numpy(text, disallowed_special=())
+
+
+def shared_encoder(kind: type, path: str):
+    """This Python process's encoder of a kind for a file, so that tasks which follow one another share it."""
+    # A registered module outlives a task, unlike anything that is sent with one.
+    kept = vars(sys.modules.setdefault("shared_token_encoders", ModuleType("shared_token_encoders")))
+    key = f"{kind.__name__} {path}"
+    if key not in kept:
+        kept[key] = kind(path)
+    return kept[key]
