@@ -542,7 +542,8 @@ def export_star_jdbc(spark: SparkSession, source_dir: str) -> DataFrame:
     built = published_warehouse(spark, source_dir)
     names = ["time_dim", "product_dim", "country_dim", "sales_facts", "reps_facts"]
     url = embedded_database_url(f"star_{new_run_id().replace('-', '_')}")
-    return jdbc.export_tables({n: built.table(n) for n in names}, url, per_year={"sales_facts", "reps_facts"})
+    keys = {"time_dim": "date_id", "product_dim": "product_id", "sales_facts": "date_id", "reps_facts": "date_id"}
+    return jdbc.export_tables({n: built.table(n) for n in names}, url, keys, per_year={"sales_facts", "reps_facts"})
 
 
 def import_jdbc_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from salesmart.plans import entrypoints as ep
 from salesmart.sources import jdbc
 from tests.conftest import sf_dir
@@ -25,7 +28,7 @@ def test_round_trip_keeps_values(spark):
     df = spark.createDataFrame(
         rows, "id bigint, name string, currency string, amount decimal(18,2), day date, year int"
     )
-    out = jdbc.export_tables({"t_money": df}, _url(), per_year={"t_money"})
+    out = jdbc.export_tables({"t_money": df}, _url(), {"t_money": "id"}, per_year={"t_money"})
     assert out.collect()[0]["row_count"] == 3
 
 
@@ -33,11 +36,45 @@ def test_ranged_read_covers_ids_outside_bounds(spark):
     url = _url()
     df = spark.createDataFrame([(i * 37 - 500, f"c{i}", None) for i in range(40)], "customer_id bigint, customer_name string, country string")
     jdbc.write_table(df, url, "cust")
-    back = jdbc.read_table_by_ranges(spark, url, "cust", "customer_id", num_partitions=6, lower=0, upper=100)
-    assert back.rdd.getNumPartitions() == 6
+    back = jdbc.read_table_by_ranges(spark, url, "cust", "customer_id", num_partitions=6)
     assert sorted(r[0] for r in back.collect()) == sorted(r[0] for r in df.collect())
 
 
+def test_ranges_hold_equally_many_rows(spark):
+    url = _url()
+    # Nine tenths of the keys lie in a hundredth of their range; one has no key.
+    keys = [*range(0, 9000), *range(9000, 900_000, 891), None]
+    jdbc.write_table(spark.createDataFrame([(k,) for k in keys], "id bigint").repartition(4), url, "uneven")
+    back = jdbc.read_table_by_ranges(spark, url, "uneven", "id", num_partitions=8)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(keys) and max(sizes) < 2 * len(keys) / 8
+
+
+FACTS = "date_id int, total_amount decimal(18,2), year int"
+
+
+def test_a_load_that_stops_leaves_the_old_years(spark):
+    url = _url()
+    facts = lambda rows: spark.createDataFrame([(d, Decimal(a), d // 10_000) for d, a in rows], FACTS).repartition(3)
+    stored = lambda: sorted((r["date_id"], int(r["total_amount"])) for r in jdbc.read_table(spark, url, "facts").collect())
+    old = [(20210101, 1), (20210102, 2), (20220101, 3)]
+    assert jdbc.replace_years(facts(old), url, "facts") == [2021, 2022]
+    # Half-way through the load a task fails.
+    new = facts([(20220101, 7), (20220102, 8), (20230101, 9)])
+    fails = F.when(F.col("date_id") == 20220102, F.raise_error(F.lit("made to fail"))).otherwise(F.col("total_amount"))
+    with pytest.raises(Exception, match="made to fail"):
+        jdbc.replace_years(new.withColumn("total_amount", fails.cast("decimal(18,2)")), url, "facts")
+    assert stored() == old
+    # The database refuses a row of the second year: the first has been replaced, the second is as it was.
+    with jdbc._connection(spark, url, None) as connection:
+        jdbc._run(connection, 'ALTER TABLE facts ADD CONSTRAINT small CHECK ("total_amount" < 100)')
+    with pytest.raises(Exception, match="(?i)small"):
+        jdbc.replace_years(facts([(20210101, 5), (20220101, 6), (20220102, 500)]), url, "facts")
+    assert stored() == [(20210101, 5), (20220101, 3)]
+    assert jdbc.replace_years(new, url, "facts") == [2022, 2023]
+    assert stored() == [(20210101, 5), (20220101, 7), (20220102, 8), (20230101, 9)]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
