@@ -147,7 +147,7 @@ def redact_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFr
         scan_secrets(docs, owner, repository)
         .where(F.size("secrets") > 0)
         .dropDuplicates(["doc_id", "text_key"])
-        .withColumnsRenamed({"doc_id": "in_doc", "text_key": "in_text", "secrets": "_secrets"})
+        .select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "secrets")
     )
 
     @F.pandas_udf("string")
@@ -169,9 +169,12 @@ def redact_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFr
 
         return pd.Series([one(t, s) for t, s in zip(texts, found)], dtype=object)
 
-    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text"))
-    clean = docs.join(secrets, same, "left").withColumn("text", redacted("text", "_secrets"))
+    # Extra columns of the documents stay apart from those that the join adds.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
+    clean = rows.join(secrets, same, "left").withColumn("clean_text", redacted("row.text", "secrets"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(length))
-    return clean.select(*docs.columns)
+        length = F.char_length("clean_text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("secrets").isNull(), columns["n_chars"]).otherwise(length)
+    return clean.select(*[column.alias(name) for name, column in columns.items()])

@@ -161,17 +161,26 @@ def mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mixture_shares(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """What the mixture takes of each row of ``docs(doc_id, source, text)``.
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    and ``taken``, repeats counted.  Rows without words have ``taken`` 0; a null
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
+    ``taken``, repeats counted, and ``slots``: the places in the mixture that take
+    words of the row, in order.  Rows without words have ``taken`` 0 and no slots; a null
     source is a source of its own.  Rows that repeat an id count separately.
     Runs over the same rows agree.
     """
     line, taken = _mixed(docs, recipe)
     # A row with words is known by its place on its source's line.
-    sums = taken.groupBy("number", "begin").agg(F.sum("words").alias("taken"))
+    sums = taken.groupBy("number", "begin").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots")
+    )
     with_words = line.where("size > 0").join(sums, ["number", "begin"], "left")
-    return with_words.unionByName(line.where("size = 0").withColumn("taken", F.lit(0).cast("bigint"))).select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+    return with_words.unionByName(line.where("size = 0"), allowMissingColumns=True).select(
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
+        F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"),
     )
 
 
@@ -184,10 +193,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     times = (
         mixture_shares(docs, recipe)
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("taken_id"))
         .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times"))
         .where("times > 0")
-        .withColumnRenamed("doc_id", "taken_id")
     )
-    copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    # Extra columns of the documents stay apart from those that the join adds.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -79,7 +79,8 @@ def fixed_spans(text: str) -> list[Span]:
             end = match.end()
             found.append(("email", match.start() - name.end(), end))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14 and 14 <= len(digits := _digits(match[0])) <= 19 and passes_luhn(digits):

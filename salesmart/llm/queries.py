@@ -95,9 +95,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the training mixture takes of every document."""
+    """How many words the training mixture takes of every document, and where it puts them."""
     shares = mixture_shares(_table(spark, sf_dir, "documents"))
-    return shares.select("doc_id", "size", "source_size", "target", "taken")
+    return shares.select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def packed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.staging import new_folder, open_folder, write_file
 
 BLOCK = 1 << 20
-MOST_HEADER = 1 << 20
+PIECE = 1 << 14
+BEYOND_ANY_FILE = 1 << 62
 _STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORDS = (
@@ -70,15 +71,40 @@ def format_record(record_id: str, url: str | None, payload: bytes, refers_to: st
     return f"WARC/1.1\r\n{lines}\r\n".encode("utf-8", "replace") + body + b"\r\n\r\n"
 
 
+class _Window:
+    """A file read in blocks, where short steps back stay within what is in memory."""
+
+    def __init__(self, file):
+        self.file, self.at, self.start, self.block = file, 0, 0, b""
+
+    def seek(self, position: int) -> None:
+        self.at = position
+
+    def read(self, size: int) -> bytes:
+        end = self.start + len(self.block)
+        if not self.start <= self.at <= end:
+            self.start, self.block, end = self.at, b"", self.at
+        if self.at + size > end:
+            kept = max(self.start, min(self.at, end - PIECE))
+            self.file.seek(end)
+            self.block = self.block[kept - self.start :] + self.file.read(max(size, BLOCK))
+            self.start = kept
+        begin = self.at - self.start
+        found = self.block[begin : begin + size]
+        self.at += len(found)
+        return found
+
+
 def _headers(block: bytes) -> tuple[dict[str, str], int]:
     version, *lines = block.decode("utf-8", "replace").split("\r\n")
     fields = dict(line.partition(":")[::2] for line in lines)
     headers = {name.strip().lower(): value.strip() for name, value in fields.items()}
     if not re.fullmatch(r"WARC/1\.[01]", version):
         raise Damaged("no version line")
-    if not headers.get("content-length", "").isdecimal():
+    length = headers.get("content-length", "")
+    if not (length.isascii() and length.isdecimal()):
         raise Damaged("no content length")
-    return headers, int(headers["content-length"])
+    return headers, int(length) if len(length) < 19 else BEYOND_ANY_FILE
 
 
 def _checked(headers: dict[str, str], body: bytes, end: bytes) -> Record:
@@ -91,10 +117,25 @@ def _checked(headers: dict[str, str], body: bytes, end: bytes) -> Record:
     return Record(headers, payload)
 
 
-def _record_at(file, position: int) -> tuple[Record, int]:
+def _header_at(file) -> bytes:
+    """The header that starts here, however long, up to its empty line."""
+    head = b""
+    while True:
+        piece = file.read(PIECE)
+        searched = max(0, len(head) - 3)
+        head += piece
+        end = head.find(b"\r\n\r\n", searched)
+        if end >= 0:
+            return head[:end]
+        # What holds no header fields is not read to its end.
+        if not piece or not head.startswith(b"WARC/") or any(b":" not in line for line in head.split(b"\r\n")[1:-1]):
+            raise Damaged("header does not end")
+
+
+def _record_at(file, position: int, size: int) -> tuple[Record, int]:
     """The record that starts at a position, and the position after it."""
     file.seek(position)
-    block = file.read(BLOCK)
+    block = file.read(PIECE)
     if block[:2] == b"\x1f\x8b":
         member, parts, read = zlib.decompressobj(31), [], 0
         while not member.eof:
@@ -105,7 +146,7 @@ def _record_at(file, position: int) -> tuple[Record, int]:
                 parts.append(member.decompress(block))
             except zlib.error:
                 raise Damaged("compressed member is damaged") from None
-            block = b"" if member.eof else file.read(BLOCK)
+            block = b"" if member.eof else file.read(PIECE)
         data = b"".join(parts)
         head, _, rest = data.partition(b"\r\n\r\n")
         headers, length = _headers(head)
@@ -114,13 +155,15 @@ def _record_at(file, position: int) -> tuple[Record, int]:
         return _checked(headers, rest[:length], rest[length:]), position + read - len(member.unused_data)
     if not block.startswith(b"WARC/"):
         raise Damaged("no version line")
-    head, found, _ = block[:MOST_HEADER].partition(b"\r\n\r\n")
-    if not found:
-        raise Damaged("header does not end")
+    file.seek(position)
+    head = _header_at(file)
     headers, length = _headers(head)
-    file.seek(position + len(head) + 4)
+    start = position + len(head) + 4
+    if start + length + 4 > size:
+        raise Damaged("content goes beyond the file")
+    file.seek(start)
     body = file.read(length)
-    return _checked(headers, body, file.read(4)), position + len(head) + 4 + length + 4
+    return _checked(headers, body, file.read(4)), start + length + 4
 
 
 def _next_sound(file, position: int, size: int) -> int:
@@ -130,7 +173,7 @@ def _next_sound(file, position: int, size: int) -> int:
         block = file.read(BLOCK)
         for match in _STARTS.finditer(block):
             try:
-                _record_at(file, position + match.start())
+                _record_at(file, position + match.start(), size)
                 return position + match.start()
             except Damaged:
                 continue
@@ -142,13 +185,13 @@ def _next_sound(file, position: int, size: int) -> int:
 def read_records(file, size: int) -> Iterator[tuple[int, int, Record | str]]:
     """``(position, length, record)`` for sound records, with the reason in its place for each gap.
 
-    ``file`` is a binary file that can seek.  It is read in blocks; only one
+    ``file`` is a binary file that can seek.  It is read in blocks, each about once; only one
     record at a time is held.
     """
-    position = 0
+    position, file = 0, _Window(file)
     while position < size:
         try:
-            found, end = _record_at(file, position)
+            found, end = _record_at(file, position, size)
         except Damaged as reason:
             found, end = str(reason), _next_sound(file, position + 1, size)
         yield position, end - position, found
@@ -223,7 +266,8 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                     else:
                         get, revisit = found.headers.get, found.headers.get("warc-type") == "revisit"
                         digest = (get("warc-payload-digest") or f"sha1:{sha1_base32(found.payload)}").partition(":")[2]
-                        size = int(get("payload-length", len(found.payload)))
+                        stated = get("payload-length", "")
+                        size = int(stated) if stated.isascii() and stated.isdecimal() and len(stated) < 19 else len(found.payload)
                         payload = found.payload if with_payload and not revisit else None
                         url, refers_to = get("warc-target-uri"), get("warc-refers-to")
                         rows.append((name, position, length, None, get("warc-record-id"), get("warc-type"), url, refers_to, digest, size, payload))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.credentials import redact_secrets, scan_secrets
-from salesmart.llm.personal_data import find_personal_data, fit_judge, judged_spans, passes_luhn
+from salesmart.llm.personal_data import find_personal_data, fit_judge, fixed_spans, judged_spans, passes_luhn
 from salesmart.llm.queries import document_personal_data, document_secrets
 from salesmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, text_fingerprint
 from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity, train
@@ -52,6 +52,10 @@ def test_standard_forms_match_the_plain_patterns(spark, judge):
         assert set(spans(row, fixed=True)) == expected, row["text"][:80]
 
 
+def test_addresses_with_very_long_parts():
+    assert fixed_spans("1.2.3." + "0" * 5000) == [("ip", 0, 5006)] and fixed_spans("1.2.3." + "9" * 5000) == []
+
+
 def test_unusual_forms_are_found_and_look_alikes_left(spark, judge):
     personal = ["please call 415 555 0134 now", "write to anna (at) mail (dot) org", "IBAN DE12 3456 7890 1234 5678 90 thanks"]
     harmless = ["order 2023-10-04 arrived", "version 10.2.4 is out", "pages 12 34 56", "see us at noon then"]

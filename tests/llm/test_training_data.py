@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -36,11 +38,16 @@ def test_mixture_meets_its_targets(spark):
     by_source = shares.groupby("source", dropna=False).agg({"taken": "sum", "target": "first", "size": "sum"})
     assert ((by_source["taken"] - by_source["target"]).abs() < 1).all() and (by_source["target"] <= 2 * by_source["size"]).all()
     assert abs(by_source["target"].sum() - 1.5 * shares["size"].sum()) < 1
+    # Every slot takes words of the documents that name it, and the sources take turns.
+    held = {slot for found in shares["slots"] for slot in found}
+    assert held == {r["slot"] for r in mixture(table, recipe).select("slot").distinct().collect()}
+    assert all(bool(len(s)) == (n > 0) and list(s) == sorted(s) for s, n in zip(shares["slots"], shares["taken"]))
     # Any stretch of the schedule holds the sources in nearly their shares.
     slots = mixture(table, recipe).groupBy("slot").agg(F.first("source").alias("source")).orderBy("slot").toPandas()
     part = slots.iloc[len(slots) // 3 : 2 * len(slots) // 3]["source"].eq("a").mean()
     assert abs(part - slots["source"].eq("a").mean()) < 0.05
-    assert mix_sources(table, recipe).columns == table.columns
+    clashing = table.select("*", F.lit(1).alias("times"), F.lit(2).alias("taken_id"), F.lit(3).alias("row"))
+    assert mix_sources(clashing, recipe).columns == clashing.columns and mix_sources(clashing, recipe).count() > 0
     assert mixture_shares(table.limit(0)).count() == 0 and mixture_shares(table.withColumn("text", F.lit(None).cast("string"))).agg(F.sum("taken")).first()[0] == 0
 
 
@@ -122,10 +129,31 @@ def test_archives_round_trip_with_revisits(spark):
     assert bytes(found["<urn:page:5>"]["payload"]).decode() == rows[4][2] and found["<urn:page:2>"]["payload_bytes"] == 8
 
 
+def test_reader_survives_impossible_lengths_and_long_headers():
+    record = lambda i: format_record(f"<urn:page:{i}>", "u", b"x", None)
+    long = record(1).replace(b"WARC-Date", b"Comment: " + b"c" * (3 << 20) + b"\r\nWARC-Date")
+    # Deliberate damage: lengths beyond the file and beyond any number.
+    wrong = [re.sub(rb"(\r\nContent-Length: )\d+", rb"\g<1>" + n, record(2)) for n in (b"9" * 14, b"9" * 5000)]
+    data = b"".join([record(0), wrong[0], long, wrong[1], record(3)])
+    found = [r if isinstance(r, str) else r.headers["warc-record-id"] for *_, r in read_records(io.BytesIO(data), len(data))]
+    assert found == ["<urn:page:0>", "content goes beyond the file", "<urn:page:1>", "content goes beyond the file", "<urn:page:3>"]
+
+
+def test_archives_are_read_about_once():
+    class Counted(io.BytesIO):
+        total = 0
+
+        def read(self, size):
+            Counted.total += len(piece := super().read(size))
+            return piece
+
+    data = b"".join(gzip.compress(format_record(f"<urn:page:{i}>", "u", os.urandom(900), None)) for i in range(5000))
+    assert sum(1 for _ in read_records(Counted(data), len(data))) == 5000
+    assert Counted.total < 1.1 * len(data)
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_reader_recovers_records_after_damage(packed):
-    import gzip
-
     members = [format_record(f"<urn:page:{i}>", "u", os.urandom(3000).hex().encode(), None) for i in range(6)]
     members = [gzip.compress(m) for m in members] if packed else members
     # Deliberate damage: a changed byte, a cut record, and rubbish between two records.
