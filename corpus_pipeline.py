@@ -1,7 +1,12 @@
 """From raw documents to training batches, one stage after another.
 
 Each stage reads what the stage before it kept, from Parquet.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, whatever further ones these have.
+
+Null and empty texts are neither toxic nor secret.  They are near-duplicates of one
+another, so one of them stays, and the mixture leaves it out as it has no words.  Of rows that repeat an
+id one stays.  Rows without an id cannot be told apart, and stay if they have words.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from salesmart.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the classifier, trained on the labelled ones, finds toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
