@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -309,3 +311,63 @@ def products_bought_together(accepted: DataFrame) -> DataFrame:
             (F.col("n_baskets").cast("double") * F.col("n_all") / (F.col("held_a").cast("double") * F.col("held_b"))).alias("lift"),
         )
     )
+
+
+def billed_vs_booked_revenue(accepted: DataFrame, products: DataFrame, rates: Mapping[str, str]) -> DataFrame:
+    """Revenue at first-seen prices without conversion, against what was billed in dollars, per product and year.
+
+    ``rates`` gives dollars per unit of a currency, whose case does not matter.  Records in any other
+    currency, or in none, are only counted.
+    """
+    rate = F.lit(None).cast("decimal(10,6)")
+    for currency, dollars in rates.items():
+        rate = F.when(F.upper("currency") == currency.upper(), F.lit(str(dollars)).cast("decimal(10,6)")).otherwise(rate)
+    per_currency = accepted.groupBy("product_name", "year", "currency").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("qty").alias("_units"),
+        F.sum(F.col("qty") * F.col("unit_cost")).cast("decimal(27,6)").alias("_own"),
+    )
+    priced = per_currency.withColumn("_rate", rate).join(
+        products.select("product_name", F.col("unit_cost").alias("_first_cost")), "product_name"
+    )
+    converted = F.col("_rate").isNotNull()
+    total = lambda amount: F.coalesce(F.sum(F.when(converted, amount)), F.lit(0)).cast("decimal(28,2)")
+    return priced.groupBy("product_name", "year").agg(
+        F.sum("_n").alias("n_records"),
+        F.coalesce(F.sum(F.when(~converted, F.col("_n"))), F.lit(0)).alias("n_unconverted"),
+        total(F.col("_units") * F.col("_first_cost")).alias("booked_revenue"),
+        total(F.col("_own") * F.col("_rate")).alias("billed_revenue"),
+    )
+
+
+def revenue_bridge_by_country(accepted: DataFrame, products: DataFrame) -> DataFrame:
+    """Each country's revenue of a year and the year before, and the change by customers gained, lost, growing and shrinking.
+
+    Every yearly revenue of a customer counts towards its own year and, as the
+    previous one, towards the next, so the two meet in one aggregate.
+    """
+    sold = accepted.groupBy("country", "customer_name", "year", "product_name").agg(F.sum("qty").alias("_units"))
+    amount = F.sum(F.col("_units") * F.col("unit_cost")).cast("decimal(38,6)")
+    yearly = sold.join(products.select("product_name", "unit_cost"), "product_name").groupBy("country", "customer_name", "year").agg(
+        amount.alias("_amount")
+    )
+    none = F.lit(None).cast("decimal(38,6)")
+    sides = F.array(
+        F.struct("year", F.col("_amount").alias("now"), none.alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), none.alias("now"), F.col("_amount").alias("before")),
+    )
+    customers = yearly.select("country", "customer_name", F.inline(sides)).groupBy("country", "customer_name", "year").agg(
+        F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    first, last = accepted.agg(F.min("year"), F.max("year")).first()
+    in_range = (F.col("year") > F.lit(first).cast("int")) & (F.col("year") <= F.lit(last).cast("int"))
+    change = F.col("now") - F.col("before")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,6)")
+    return customers.where(in_range).groupBy("country", "year").agg(
+        total(F.col("before")).alias("previous_revenue"),
+        total(F.when(F.col("before").isNull(), F.col("now"))).alias("gained"),
+        total(F.when(F.col("now").isNull(), F.col("before"))).alias("lost"),
+        total(F.when(change > 0, change)).alias("growth"),
+        total(F.when(change < 0, -change)).alias("decline"),
+        total(F.col("now")).alias("revenue"),
+    )

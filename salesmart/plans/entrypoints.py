@@ -9,6 +9,7 @@ biggest market and a recent full year; the plan functions in
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from salesmart.operators.validate import (
     typed_txn_records,
     validate_reps,
 )
-from salesmart.plans import analytics, increments, jobs, reports, segments, warehouse
+from salesmart.plans import analytics, conformed, increments, jobs, layout, reorders, reports, segments, warehouse
 from salesmart.plans.jobs import RefreshResult
 from salesmart.session import ensure_checkpoint_dir, scratch_root
 from salesmart.sources import jdbc
@@ -400,6 +401,27 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.products_bought_together(_staging(spark, source_dir))
 
 
+DOLLARS_PER_UNIT = {"USD": "1", "EUR": "1.10", "GBP": "1.25"}
+
+
+def billed_vs_booked_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    built = published_warehouse(spark, source_dir)
+    return analytics.billed_vs_booked_revenue(built.table("staging"), built.table("products"), DOLLARS_PER_UNIT)
+
+
+def revenue_bridge_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    built = published_warehouse(spark, source_dir)
+    return analytics.revenue_bridge_by_country(built.table("staging"), built.table("products"))
+
+
+REORDER_CUTOFF = dt.date(2024, 7, 1)
+
+
+def customer_reorder_odds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each customer buys within 90 days of ``REORDER_CUTOFF``."""
+    return reorders.customer_reorder_odds(_staging(spark, source_dir), REORDER_CUTOFF)
+
+
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     built = published_warehouse(spark, source_dir)
     tables = {n: built.table(n) for n in ["staging", "rejects", "sales", "sales_facts", "reps_facts"]}
@@ -481,11 +503,32 @@ def append_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def reprice_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restate a copy of the published facts by the prices of the known products; returns the sales facts concerned."""
     built = published_warehouse(spark, source_dir)
-    names = ["staging", "products", "reps", "sales_facts", "reps_facts"]
-    store = written(spark, "reprice", **{name: built.table(name) for name in names})
+    store = fresh_store(spark, "reprice")
+    store.adopt(built.store, ["staging", "products", "reps", "sales_facts", "reps_facts"])
     return increments.reprice_facts(read_known_products(spark, source_dir), store)
 
 
+WITHDRAW_BEFORE = "2020-01-01 00:00:00"
+
+
+def withdraw_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Withdraw the transaction files loaded before ``WITHDRAW_BEFORE`` from the published warehouse's tables, in a store of their own."""
+    store = fresh_store(spark, "withdraw")
+    store.adopt(published_warehouse(spark, source_dir).store, jobs.WAREHOUSE_TABLES)
+    early = read_txn_records(spark, source_dir).where(F.col("loaded_at") < jobs.utc(WITHDRAW_BEFORE))
+    return increments.withdraw_files(early, store).drop("sale_fact_id")
+
+
+def layout_sales_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales by quarter and product range; returns one row per file."""
+    return layout.layout_sales_store(published_warehouse(spark, source_dir).table("sales"), fresh_store(spark, "layout"))
+
+
+def build_conformed_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily facts with the spellings of each product and country brought together."""
+    return conformed.build_conformed_facts(_staging(spark, source_dir), fresh_store(spark, "conformed"))
+
+
 def publish_facts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish freshly built sales facts year by year into a new target."""
     store = fresh_store(spark, "publish")

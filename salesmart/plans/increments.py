@@ -1,8 +1,8 @@
-"""Changes to a stored warehouse that leave the rest of it as it is: a further batch, and corrected prices."""
+"""Changes to a stored warehouse that leave the rest of it as it is: a further batch, corrected prices, withdrawn files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import round_cents
@@ -10,9 +10,10 @@ from salesmart.operators.dimensions import new_members
 from salesmart.operators.ordering import number_records
 from salesmart.operators.validate import accepted_reps, accepted_txns, rep_rejects, txn_rejects, typed_rep_records, typed_txn_records
 from salesmart.plans import warehouse as wh
-from salesmart.plans.jobs import PARTITIONED
+from salesmart.plans.jobs import PARTITIONED, WAREHOUSE_TABLES
 from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.store import TableStore, new_run_id
+from salesmart.sources.xml_files import route_kind
 
 MOST_NAMED_FILES = 1000
 
@@ -123,3 +124,88 @@ def reprice_facts(prices: DataFrame, store: TableStore) -> DataFrame:
     ]
     store.publish(run_id, snapshots, years={"sales_facts": years, "reps_facts": years})
     return changes
+
+
+def _still_named(members: DataFrame, records: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Members that a record without ``_gone`` still names.
+
+    Where the member's earliest record is gone, ``attrs`` come from the earliest
+    that is left.  Members that no record ever named stay.
+    """
+    order = F.struct(*wh.ARRIVAL)
+    left = F.when(F.col("_gone").isNull(), order)
+    firsts = records.groupBy(key).agg(
+        F.min(order).alias("_was"), F.min(left).alias("_is"), F.min_by(F.struct(*attrs), left).alias("_now")
+    )
+    restated = {c: F.when(F.col("_is") != F.col("_was"), F.col(f"_now.{c}")).otherwise(F.col(c)).alias(c) for c in attrs}
+    named = members.join(firsts, key, "left").where("_was is null or _is is not null")
+    return named.select(*[restated.get(c, F.col(c)) for c in members.columns])
+
+
+def _without(sales: DataFrame, records: DataFrame) -> DataFrame:
+    """Sales without those of the given records, which lie in the same years.
+
+    Sales do not say which record they came from.  Of several that agree in all but their
+    id, as many go as there are such records, the highest ids first.
+    """
+    fields = [c for c in sales.columns if c != "sale_id"]
+    counts = records.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
+    latest_first = Window.partitionBy(*fields).orderBy(F.desc("sale_id"))
+    dropped = sales.join(counts, fields).withColumn("_rank", F.row_number().over(latest_first)).where("_rank <= _n")
+    return sales.join(dropped.select("year", "sale_id"), ["year", "sale_id"], "left_anti")
+
+
+def withdraw_files(files: DataFrame, store: TableStore) -> DataFrame:
+    """Take transaction files, listed by ``file_name``, back out of a stored warehouse, and return its sales facts.
+
+    Their records leave every table, and the tables then say what a load without
+    these files would have said, while all that remains keeps its ids.  Only
+    years with a withdrawn record, or with a product whose first price was
+    withdrawn, are rewritten.  Unknown files, or files already withdrawn, change nothing.  A
+    withdrawn file may be delivered again with ``append_batch``.
+    """
+    ensure_checkpoint_dir(store.spark)
+    old = {name: store.read(name) for name in WAREHOUSE_TABLES}
+    listed = files.select("file_name").distinct().withColumn("_gone", F.lit(True)).checkpoint()
+    records = old["staging"].join(listed, "file_name", "left")
+    gone, kept = records.where("_gone"), records.where("_gone is null").drop("_gone")
+    of_txns = (F.col("kind") == "txn") | (
+        (F.col("kind") == "file") & (route_kind(F.element_at(F.split("file_name", "/"), -1)) == "txns")
+    )
+    rejects = old["rejects"].join(listed, "file_name", "left").withColumn("_gone", F.col("_gone").isNotNull() & of_txns)
+    years = sorted(r["year"] for r in gone.select("year").distinct().collect())
+    if not years and rejects.where("_gone").isEmpty():
+        return old["sales_facts"]
+    new = {"rejects": rejects.where("not _gone")}
+    rewritten = {}
+    if years:
+        products = _still_named(old["products"], records, "product_name", ["unit_cost", "currency"]).checkpoint()
+        before = old["products"].select("product_id", F.col("unit_cost").alias("_cost"))
+        repriced = products.join(before, "product_id").where("unit_cost <> _cost")
+        priced_anew = kept.join(repriced, "product_name", "left_semi").select("year").distinct().collect()
+        fact_years = sorted({*years, *(r["year"] for r in priced_anew)})
+        in_years, in_fact_years = F.col("year").isin(years), F.col("year").isin(fact_years)
+        sold = kept.where(in_fact_years)
+
+        def with_ids(facts: DataFrame, name: str, id_col: str, key: list[str]) -> DataFrame:
+            return facts.join(old[name].where(in_fact_years).select(id_col, *key), key, "left")
+
+        new |= {
+            "products": products,
+            "customers": _still_named(old["customers"], records, "customer_name", ["country"]),
+            "time_dim": wh.build_time_dim(kept),
+            "product_dim": wh.build_product_dim(products),
+            "country_dim": wh.build_country_dim(kept),
+            "staging": kept.where(in_years),
+            "sales": _without(old["sales"].where(in_years), gone),
+            "sales_facts": with_ids(
+                wh.sales_fact_rows(sold, products), "sales_facts", "sale_fact_id", ["date_id", "product_id", "country"]
+            ),
+            "reps_facts": with_ids(wh.reps_fact_rows(sold, products, old["reps"]), "reps_facts", "fact_id", ["rep_id", "date_id"]),
+        }
+        rewritten = {"staging": years, "sales": years, "sales_facts": fact_years, "reps_facts": fact_years}
+    run_id = new_run_id()
+    store.begin(run_id, list(new))
+    snapshots = [store.stage(name, rows.select(*old[name].columns), run_id, PARTITIONED.get(name)) for name, rows in new.items()]
+    store.publish(run_id, snapshots, years=rewritten)
+    return store.read("sales_facts")

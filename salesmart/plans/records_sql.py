@@ -152,6 +152,43 @@ SELECT date_id, product_name, country, total_units, total_amount AS old_amount,
 FROM ({SALES_FACTS_SQL}) JOIN corrected USING (product_id)
 """
 
+WITHDRAWN_FILES_SQL = f"""
+WITH all_products AS ({PRODUCTS_SQL}),
+early AS (SELECT DISTINCT file_name FROM txn_records WHERE loaded_at < TIMESTAMP '2020-01-01'),
+kept AS (SELECT * FROM ({ACCEPTED_TXN_SQL}) WHERE file_name NOT IN (FROM early)),
+prices AS (SELECT product_name, arg_min(unit_cost, (file_name, ordinal)) AS cost FROM kept GROUP BY product_name)
+SELECT CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_id, product_id, country,
+       CAST(sum(qty * cost) AS DECIMAL(18,2)) AS total_amount, CAST(sum(qty) AS BIGINT) AS total_units, k.year
+FROM kept k JOIN prices USING (product_name) JOIN all_products USING (product_name)
+GROUP BY sale_date, product_id, country, k.year
+"""
+
+BILLED_VS_BOOKED_SQL = f"""
+WITH rates(code, rate) AS (VALUES ('USD', 1.00), ('EUR', 1.10), ('GBP', 1.25))
+SELECT product_name, year, count(*) AS n_records, count(*) FILTER (rate IS NULL) AS n_unconverted,
+       CAST(coalesce(sum(line_amount) FILTER (rate IS NOT NULL), 0) AS DECIMAL(28,2)) AS booked_revenue,
+       CAST(coalesce(sum(qty * unit_cost * rate), 0) AS DECIMAL(28,2)) AS billed_revenue
+FROM ({LINES_SQL}) LEFT JOIN rates ON code = upper(currency)
+GROUP BY product_name, year
+"""
+
+REVENUE_BRIDGE_SQL = f"""
+WITH yearly AS (
+  SELECT country, customer_name, year, CAST(sum(line_amount) AS DECIMAL(38,6)) AS amount FROM ({LINES_SQL}) GROUP BY ALL
+), pairs AS (
+  SELECT coalesce(n.country, b.country) AS country, coalesce(n.year, b.next_year) AS year, n.amount AS now, b.amount AS before
+  FROM yearly n FULL JOIN (SELECT *, year + 1 AS next_year FROM yearly) b
+    ON n.country = b.country AND n.customer_name = b.customer_name AND n.year = b.next_year
+), named AS (
+  SELECT * FROM pairs WHERE year > (SELECT min(year) FROM yearly) AND year <= (SELECT max(year) FROM yearly)
+)
+SELECT country, CAST(year AS INTEGER) AS year, coalesce(sum(before), 0) AS previous_revenue,
+       coalesce(sum(now) FILTER (before IS NULL), 0) AS gained, coalesce(sum(before) FILTER (now IS NULL), 0) AS lost,
+       coalesce(sum(now - before) FILTER (now > before), 0) AS growth,
+       coalesce(sum(before - now) FILTER (now < before), 0) AS decline, coalesce(sum(now), 0) AS revenue
+FROM named GROUP BY country, year
+"""
+
 PARTITION_ROW_COUNTS_SQL = with_accepted("SELECT year, count(*) AS row_count FROM accepted GROUP BY year")
 
 CURRENCY_MIX_BY_YEAR_SQL = with_accepted("""

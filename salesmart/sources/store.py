@@ -88,12 +88,22 @@ class TableStore:
         self._rows = None
 
     # ------------------------------------------------------------ writing
-    def stage(self, table_name: str, df: DataFrame, run_id: str, partition_by: str | None = None) -> Snapshot:
-        """Write ``df`` to a fresh snapshot folder and record it as staged for ``run_id``."""
+    def stage(
+        self, table_name: str, df: DataFrame, run_id: str, partition_by: str | None = None, arranged: bool = False
+    ) -> Snapshot:
+        """Write ``df`` to a fresh snapshot folder and record it as staged for ``run_id``.
+
+        ``partition_by`` names one column, or several with commas between them.  Rows
+        are first brought together by it, in pieces of about equal size, so that the
+        number of files follows the data.  ``arranged`` rows are written as they lie.
+        """
         path = f"{self.root}/{table_name}/{run_id}-{uuid.uuid4().hex[:8]}"
+        columns = partition_by.split(",") if partition_by else []
+        if columns and not arranged:
+            df = df.hint("rebalance", *columns)
         writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
+        if columns:
+            writer = writer.partitionBy(*columns)
         writer.parquet(path)
         snap = Snapshot(table_name, path, df.schema.json(), partition_by)
         self._append_log(
@@ -140,6 +150,12 @@ class TableStore:
             ]
         )
 
+    def adopt(self, other: TableStore, names: list[str]) -> None:
+        """Publish the current tables of another store here.  Nothing is copied: snapshots never change, so both read the same."""
+        fields = ("run_id", "action", "table_name", "path", "years", "schema_json", "partition_by")
+        published = [r for r in other._log_rows() if r.action == "publish" and r.table_name in names]
+        self._append_log([{f: r[f] for f in fields} for r in published])
+
     # ------------------------------------------------------------ reading
     def unfinished_run(self, job: str) -> tuple[str, list[str], dict[str, Snapshot]] | None:
         """The latest run, if it was of this ``job`` and never ended: (run_id, planned tables, staged snapshots)."""

@@ -58,6 +58,9 @@ CASES = {
     "extend_customer_dim": (ep.extend_customer_dim, rs.EXTEND_CUSTOMER_DIM_SQL),
     "refresh_years": (ep.refresh_years, rs.REFRESH_YEARS_SQL),
     "reprice_facts": (ep.reprice_facts, rs.REPRICED_FACTS_SQL),
+    "withdraw_files": (ep.withdraw_files, rs.WITHDRAWN_FILES_SQL),
+    "billed_vs_booked_revenue": (ep.billed_vs_booked_revenue, rs.BILLED_VS_BOOKED_SQL),
+    "revenue_bridge_by_country": (ep.revenue_bridge_by_country, rs.REVENUE_BRIDGE_SQL),
     "publish_facts_by_year": (ep.publish_facts_by_year, rs.PUBLISH_FACTS_BY_YEAR_SQL),
     "build_warehouse": (ep.build_warehouse, rs.SALES_FACTS_SQL),
     "fact_reference_orphans": (ep.fact_reference_orphans, rs.FACT_REFERENCE_ORPHANS_SQL),
