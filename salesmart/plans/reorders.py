@@ -11,49 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.plans.jobs import utc
+from salesmart.session import ensure_checkpoint_dir
 
-RECENT_DAYS = (30, 90, 365)
+FEATURES = ["purchases", "last_year", "since_first"]
 
 
-def known_at(accepted: DataFrame, day: dt.date) -> DataFrame:
-    """Records that were loaded, and whose sale was made, before a day began in UTC."""
-    return accepted.where((F.col("loaded_at") < utc(f"{day} 00:00:00")) & (F.col("sale_date") < F.lit(day)))
+def purchase_histories(accepted: DataFrame, days: list[dt.date], horizon: int) -> DataFrame:
+    """One row per customer and ``day`` with what was known of them when that day began in UTC, and whether they ``bought`` after it.
 
-
-def buyers(accepted: DataFrame, start: dt.date, days: int) -> DataFrame:
-    """Customers with a sale in the given number of days from ``start``."""
-    bought = (F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(start + dt.timedelta(days)))
-    return accepted.where(bought).select("customer_name", F.lit(True).alias("bought")).distinct()
-
-
-def purchase_history(records: DataFrame, day: dt.date) -> DataFrame:
-    """Features of each customer as of a day: number of purchases, in all and lately, and days since the first and last."""
-    age = F.datediff(F.lit(day), F.col("sale_date"))
-    counts = [F.log1p(F.count_if(age <= days)).alias(f"within_{days}") for days in RECENT_DAYS]
-    history = records.groupBy("customer_name").agg(
-        F.log1p(F.count(F.lit(1))).alias("purchases"),
-        F.log1p(F.min(age)).alias("since_last"),
-        F.log1p(F.max(age)).alias("since_first"),
-        *counts,
+    A record is known if it was loaded, and its sale made, before the day.  A customer
+    bought if a sale falls in the ``horizon`` days from it; for all days but the last,
+    only records known on the last one tell.
+    """
+    moments = F.array(*[F.struct(F.lit(d).alias("day"), utc(f"{d} 00:00:00").alias("start")) for d in days])
+    seen = accepted.select("customer_name", "sale_date", "loaded_at", F.inline(moments))
+    age = F.datediff("day", "sale_date")
+    known = (F.col("loaded_at") < F.col("start")) & (age > 0)
+    told = (F.col("day") == F.lit(days[-1])) | (F.col("loaded_at") < utc(f"{days[-1]} 00:00:00"))
+    histories = seen.groupBy("customer_name", "day").agg(
+        F.log1p(F.count_if(known)).alias("purchases"),
+        F.log1p(F.count_if(known & (age <= 365))).alias("last_year"),
+        F.log1p(F.max(F.when(known, age))).alias("since_first"),
+        (F.count_if(told & (age <= 0) & (age > -horizon)) > 0).alias("bought"),
     )
-    return VectorAssembler(inputCols=history.columns[1:], outputCol="features").transform(history)
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(histories.where("purchases > 0"))
 
 
-def customer_reorder_odds(accepted: DataFrame, cutoff: dt.date, horizon: int = 90) -> DataFrame:
+def customer_reorder_odds(accepted: DataFrame, cutoff: dt.date, horizon: int = 90, periods: int = 8) -> DataFrame:
     """``probability`` that each customer known at ``cutoff`` buys within ``horizon`` days, and whether they ``bought``.
 
-    The model learns from what was known at the cutoff: histories as they stood one
-    horizon earlier, and who bought since.  Without any such history every probability is one half.
+    The model learns from what was known at the cutoff: histories as they stood at the start of each of
+    the ``periods`` before it, and who bought in that period.  Several periods even out
+    busy and quiet ones.  Without any such history every probability is one half.
     """
-    known = known_at(accepted, cutoff)
-    earlier = cutoff - dt.timedelta(horizon)
-    past = purchase_history(known_at(known, earlier), earlier).join(buyers(known, earlier, horizon), "customer_name", "left")
-    examples = past.select("features", F.col("bought").isNotNull().cast("double").alias("label"))
-    now = purchase_history(known, cutoff)
+    ensure_checkpoint_dir(accepted.sparkSession)
+    days = [cutoff - dt.timedelta(horizon * n) for n in range(periods, -1, -1)]
+    histories = purchase_histories(accepted, days, horizon).checkpoint()
+    examples = histories.where(F.col("day") < F.lit(cutoff)).select("features", F.col("bought").cast("double").alias("label"))
+    now = histories.where(F.col("day") == F.lit(cutoff))
     if examples.isEmpty():
-        scored = now.withColumn("chance", F.lit(0.5))
-    else:
-        model = LogisticRegression(regParam=0.001).fit(examples)
-        scored = model.transform(now).withColumn("chance", vector_to_array("probability")[1])
-    outcome = scored.join(buyers(accepted, cutoff, horizon), "customer_name", "left")
-    return outcome.select("customer_name", F.col("chance").alias("probability"), F.col("bought").isNotNull().alias("bought"))
+        return now.select("customer_name", F.lit(0.5).alias("probability"), "bought")
+    scored = LogisticRegression(regParam=0.001, probabilityCol="chances").fit(examples).transform(now)
+    return scored.select("customer_name", vector_to_array("chances")[1].alias("probability"), "bought")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pytest
 
 from salesmart.plans import entrypoints as ep
@@ -32,20 +31,21 @@ def test_later_records_change_outcomes_only(spark):
     assert [c for c, (_, bought) in after.items() if bought] == ["c0"]
 
 
-def test_first_purchases_alone_give_even_odds(spark):
+def test_without_earlier_history_odds_are_even(spark):
     assert odds(spark, [("a", dt.date(2023, 12, 1), dt.datetime(2023, 12, 2))]) == {"a": (0.5, False)}
 
 
-def test_buyers_rank_at_least_as_high_as_by_number_of_purchases(spark):
-    path = sf_dir("sf0.01")
-    found = ep.customer_reorder_odds(spark, path).toPandas()
-    known = ep.published_warehouse(spark, path).table("staging").where("loaded_at < '2024-07-01' and sale_date < '2024-07-01'")
-    found = found.merge(known.groupBy("customer_name").count().toPandas(), on="customer_name")
-    assert found["probability"].between(0, 1).all()
+def test_buyers_rank_as_high_as_by_number_of_purchases(spark):
+    accepted = ep.accepted_records(spark, sf_dir("sf0.1")).select("customer_name", "sale_date", "loaded_at").checkpoint()
+    found = customer_reorder_odds(accepted, ep.REORDER_CUTOFF).toPandas()
+    known = accepted.where("loaded_at < '2024-07-01' and sale_date < '2024-07-01'").groupBy("customer_name").count().toPandas()
+    assert sorted(found["customer_name"]) == sorted(known["customer_name"])
+    found = found.merge(known, on="customer_name")
+    bought = found["bought"].to_numpy()
+    assert found["probability"].between(0, 1).all() and bought.sum() >= 100 and (~bought).sum() >= 1000
 
     def auc(column):
-        ranks, bought = found[column].rank().to_numpy(), found["bought"].to_numpy()
-        n = bought.sum()
-        return (ranks[bought].sum() - n * (n + 1) / 2) / (n * (np.size(bought) - n))
+        ranks, n = found[column].rank().to_numpy(), bought.sum()
+        return (ranks[bought].sum() - n * (n + 1) / 2) / (n * (~bought).sum())
 
     assert auc("probability") >= auc("count") - 0.02
