@@ -33,6 +33,7 @@ def land_txns(spark, folder: str) -> str:
     "job, checkpoint",
     [
         (sj.stream_arrival_lateness, "arrival_lateness"),
+        (sj.stream_daily_sales_facts, "daily_sales_facts"),
     ],
 )
 def test_aggregates_take_many_small_files_at_once(spark, tmp_path, job, checkpoint):
