@@ -9,7 +9,7 @@ import pytest
 from salesmart.operators.validate import accepted_txns, typed_txn_columns
 from salesmart.sources.store import TableStore
 from salesmart.streaming import jobs as sj
-from tests.fixtures import txn, txn_df
+from tests.fixtures import files_df, txn, txn_df, txn_element, txn_xml
 
 # Records made up for these tests, each in a file of its own.
 NAMES = [f"inbox/t/SalesTxn-{i}.xml" for i in range(12)]
@@ -29,6 +29,10 @@ def land_txns(spark, folder: str) -> str:
     return land(txn_df(spark, [txn(name, 1, "1", "1", "Acme", "Peru", *FIELDS) for name in NAMES]), folder)
 
 
+def land_xml(spark, folder: str) -> str:
+    return land(files_df(spark, {name: txn_xml(txn_element("1", "1", ["Acme"], "Peru", *FIELDS)) for name in NAMES}), folder)
+
+
 @pytest.mark.parametrize(
     "job, checkpoint",
     [
@@ -42,6 +46,17 @@ def test_aggregates_take_many_small_files_at_once(spark, tmp_path, job, checkpoi
     assert batches(f"{tmp_path}/store/_checkpoints/{checkpoint}") == ["0"]
 
 
+@pytest.mark.parametrize(
+    "job, land_files, checkpoint",
+    [
+        (sj.stream_file_checks, land_xml, "checks"),
+    ],
+)
+def test_ingest_takes_many_small_files_at_once(spark, tmp_path, job, land_files, checkpoint):
+    job(spark, land_files(spark, f"{tmp_path}/landing"), f"{tmp_path}/out")
+    assert batches(f"{tmp_path}/out/_checkpoints/{checkpoint}") == ["0"]
+
+
 def test_filters_do_not_parse_streamed_records_again(spark):
     accepted = accepted_txns(typed_txn_columns(txn_df(spark, [txn(NAMES[0], 1, "1", "1", "Acme", "Peru", *FIELDS)])))
     # One parser of prices names the column three times.
