@@ -39,6 +39,7 @@ def land_xml(spark, folder: str) -> str:
         (sj.stream_arrival_lateness, "arrival_lateness"),
         (sj.stream_daily_sales_facts, "daily_sales_facts"),
         (sj.stream_rejects_by_file, "rejects_by_file"),
+        (sj.stream_rep_daily_totals, "rep_daily_totals"),
     ],
 )
 def test_aggregates_take_many_small_files_at_once(spark, tmp_path, job, checkpoint):
