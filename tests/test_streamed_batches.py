@@ -51,6 +51,7 @@ def test_aggregates_take_many_small_files_at_once(spark, tmp_path, job, checkpoi
     "job, land_files, checkpoint",
     [
         (sj.stream_file_checks, land_xml, "checks"),
+        (sj.stream_txn_ingest, land_txns, "staging"),
     ],
 )
 def test_ingest_takes_many_small_files_at_once(spark, tmp_path, job, land_files, checkpoint):
