@@ -52,6 +52,7 @@ def test_aggregates_take_many_small_files_at_once(spark, tmp_path, job, checkpoi
     [
         (sj.stream_file_checks, land_xml, "checks"),
         (sj.stream_txn_ingest, land_txns, "staging"),
+        (sj.stream_xml_drop_ingest, land_xml, "staging"),
     ],
 )
 def test_ingest_takes_many_small_files_at_once(spark, tmp_path, job, land_files, checkpoint):
