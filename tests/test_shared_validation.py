@@ -1,9 +1,38 @@
-"""Quality counts shuffle no text."""
+"""Jobs that write several tables validate their records once, and quality counts shuffle no text."""
 
 from __future__ import annotations
 
+import pytest
+
 from salesmart.plans import analytics
-from tests.fixtures import SMALL_TXNS, txn_df
+from salesmart.plans import entrypoints as ep
+from salesmart.sources.records import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+from tests.fixtures import SMALL_REPS, SMALL_TXNS, rep_df, txn_df
+
+
+@pytest.fixture
+def source_dir(spark, tmp_path):
+    # Records and known members made up for these tests.
+    tables = {
+        "txn_records": txn_df(spark, SMALL_TXNS),
+        "rep_records": rep_df(spark, SMALL_REPS),
+        "known_products": spark.createDataFrame([], PRODUCT_SCHEMA),
+        "known_customers": spark.createDataFrame([], CUSTOMER_SCHEMA),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def is_held(records) -> bool:
+    return "InMemoryRelation" in records._jdf.queryExecution().withCachedData().toString()
+
+
+def test_build_sales_validates_once(spark, source_dir, monkeypatch):
+    held, write = [], ep.written
+    monkeypatch.setattr(ep, "written", lambda *a, **tables: held.append(is_held(tables["sales"])) or write(*a, **tables))
+    assert ep.build_sales(spark, source_dir).count() == len(SMALL_TXNS)
+    assert held == [True]
 
 
 def test_null_profile_shuffles_no_text(spark):
