@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.plans import analytics
+from salesmart.plans import analytics, jobs
 from salesmart.plans import entrypoints as ep
 from salesmart.sources.records import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tests.fixtures import SMALL_REPS, SMALL_TXNS, rep_df, txn_df
@@ -35,6 +35,14 @@ def test_build_sales_validates_once(spark, source_dir, monkeypatch):
     assert held == [True]
 
 
+def test_refresh_years_validates_once_and_returns_the_stored_facts(spark, source_dir, monkeypatch):
+    held, refresh = [], jobs.refresh_years
+    monkeypatch.setattr(jobs, "refresh_years", lambda accepted, *a: held.append(is_held(accepted)) or refresh(accepted, *a))
+    facts = ep.refresh_years(spark, source_dir)
+    assert held == [True]
+    assert "Aggregate" not in facts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_null_profile_shuffles_no_text(spark):
     plan = analytics.null_profile_txn(txn_df(spark, SMALL_TXNS + SMALL_TXNS[:1]))
     assert {r["n_records"] for r in plan.collect()} == {len(SMALL_TXNS)}
