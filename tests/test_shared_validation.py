@@ -35,6 +35,13 @@ def test_build_sales_validates_once(spark, source_dir, monkeypatch):
     assert held == [True]
 
 
+def test_append_batch_validates_the_stored_records_once(spark, source_dir, monkeypatch):
+    held, write = [], ep.written
+    monkeypatch.setattr(ep, "written", lambda *a, **tables: held.append(is_held(tables["staging"])) or write(*a, **tables))
+    assert ep.append_batch(spark, source_dir).count() == len(SMALL_TXNS)
+    assert held == [True]
+
+
 def test_refresh_years_validates_once_and_returns_the_stored_facts(spark, source_dir, monkeypatch):
     held, refresh = [], jobs.refresh_years
     monkeypatch.setattr(jobs, "refresh_years", lambda accepted, *a: held.append(is_held(accepted)) or refresh(accepted, *a))
