@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.plans import analytics, jobs
+from salesmart.operators.validate import accepted_txns, typed_txn_records, typed_txns_by_year
+from salesmart.plans import analytics, jobs, warehouse
 from salesmart.plans import entrypoints as ep
 from salesmart.sources.records import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tests.fixtures import SMALL_REPS, SMALL_TXNS, rep_df, txn_df
@@ -55,3 +56,33 @@ def test_null_profile_shuffles_no_text(spark):
     assert {r["n_records"] for r in plan.collect()} == {len(SMALL_TXNS)}
     exchanges = [x for x in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
     assert exchanges and not any("customer#" in x for x in exchanges)
+
+
+def added_exchanges(df) -> list[str]:
+    """Exchanges that Spark adds for an operator's sake."""
+    return [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "ENSURE_REQUIREMENTS" in x]
+
+
+def test_records_in_order_of_year_are_stored_and_numbered_where_they_lie(spark):
+    # Copies and a rejected record, made up for this test.
+    raw = txn_df(spark, SMALL_TXNS + SMALL_TXNS[:2] + [(*SMALL_TXNS[0][:1], 9, *SMALL_TXNS[0][2:3], "x", *SMALL_TXNS[0][4:])])
+    held = typed_txns_by_year(raw.repartition(3)).persist()
+    plain = typed_txn_records(raw)
+    assert sorted(map(str, held.collect())) == sorted(map(str, plain.select(*held.columns).collect()))
+    sales = warehouse.sales_in_place(accepted_txns(held))
+    assert sorted(map(str, sales.collect())) == sorted(map(str, warehouse.build_sales(accepted_txns(plain)).collect()))
+    assert added_exchanges(sales) and not any("file_name#" in x or "txn_id#" in x for x in added_exchanges(sales))
+    held.unpersist()
+
+
+def test_refresh_writes_its_large_tables_as_they_lie(spark, tmp_path, monkeypatch):
+    as_they_lie, stage = set(), jobs.TableStore.stage
+
+    def noted(self, name, df, run_id, partition_by=None, arranged=False):
+        as_they_lie.update([name] if arranged else [])
+        return stage(self, name, df, run_id, partition_by, arranged)
+
+    monkeypatch.setattr(jobs.TableStore, "stage", noted)
+    store = jobs.TableStore(spark, f"{tmp_path}/store")
+    jobs.build_warehouse(txn_df(spark, SMALL_TXNS), rep_df(spark, SMALL_REPS), store, verbose=False)
+    assert as_they_lie == {"staging", "sales", "sales_facts", "reps_facts"}
