@@ -14,6 +14,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import ensure_checkpoint_dir
+
 
 def customer_profiles(accepted: DataFrame, products: DataFrame) -> DataFrame:
     per_product = accepted.groupBy("customer_name", "product_name").agg(
@@ -32,7 +34,9 @@ def customer_profiles(accepted: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_segments(accepted: DataFrame, products: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    prof = customer_profiles(accepted, products)
+    # Scaling and clustering read the profiles many times.
+    ensure_checkpoint_dir(accepted.sparkSession)
+    prof = customer_profiles(accepted, products).checkpoint()
     feats = prof.select(
         "*",
         F.signum("revenue") * F.log1p(F.abs("revenue")).alias("_r"),

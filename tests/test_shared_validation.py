@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart.operators.validate import accepted_txns, typed_txn_records, typed_txns_by_year
-from salesmart.plans import analytics, jobs, warehouse
+from salesmart.plans import analytics, jobs, segments, warehouse
 from salesmart.plans import entrypoints as ep
 from salesmart.sources.records import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tests.fixtures import SMALL_REPS, SMALL_TXNS, rep_df, txn_df
@@ -86,3 +86,21 @@ def test_refresh_writes_its_large_tables_as_they_lie(spark, tmp_path, monkeypatc
     store = jobs.TableStore(spark, f"{tmp_path}/store")
     jobs.build_warehouse(txn_df(spark, SMALL_TXNS), rep_df(spark, SMALL_REPS), store, verbose=False)
     assert as_they_lie == {"staging", "sales", "sales_facts", "reps_facts"}
+
+
+def test_segments_make_the_profiles_once(spark, monkeypatch):
+    read, profiles = spark.sparkContext.accumulator(0), segments.customer_profiles
+    accepted = accepted_txns(typed_txn_records(txn_df(spark, SMALL_TXNS))).localCheckpoint()
+
+    def counted(*tables):
+        def note(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        made = profiles(*tables)
+        return made.mapInPandas(note, made.schema)
+
+    monkeypatch.setattr(segments, "customer_profiles", counted)
+    assert segments.customer_segments(accepted, warehouse.build_products(accepted), k=2).count() == 3
+    assert read.value == 3
