@@ -151,8 +151,8 @@ def _without(sales: DataFrame, records: DataFrame) -> DataFrame:
     fields = [c for c in sales.columns if c != "sale_id"]
     counts = records.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
     latest_first = Window.partitionBy(*fields).orderBy(F.desc("sale_id"))
-    dropped = sales.join(counts, fields).withColumn("_rank", F.row_number().over(latest_first)).where("_rank <= _n")
-    return sales.join(dropped.select("year", "sale_id"), ["year", "sale_id"], "left_anti")
+    ranked = sales.withColumn("_rank", F.row_number().over(latest_first)).join(counts, fields, "left")
+    return ranked.where("_n is null or _rank > _n").select(*sales.columns)
 
 
 def withdraw_files(files: DataFrame, store: TableStore) -> DataFrame:
@@ -167,7 +167,8 @@ def withdraw_files(files: DataFrame, store: TableStore) -> DataFrame:
     ensure_checkpoint_dir(store.spark)
     old = {name: store.read(name) for name in WAREHOUSE_TABLES}
     listed = files.select("file_name").distinct().withColumn("_gone", F.lit(True)).checkpoint()
-    records = old["staging"].join(listed, "file_name", "left")
+    # A list of file names is small beside their records, which need not move to meet it.
+    records = old["staging"].join(F.broadcast(listed), "file_name", "left")
     gone, kept = records.where("_gone"), records.where("_gone is null").drop("_gone")
     of_txns = (F.col("kind") == "txn") | (
         (F.col("kind") == "file") & (route_kind(F.element_at(F.split("file_name", "/"), -1)) == "txns")
@@ -177,9 +178,14 @@ def withdraw_files(files: DataFrame, store: TableStore) -> DataFrame:
     if not years and rejects.where("_gone").isEmpty():
         return old["sales_facts"]
     new = {"rejects": rejects.where("not _gone")}
-    rewritten = {}
+    rewritten, snapshots = {}, []
+    run_id = new_run_id()
+    store.begin(run_id, WAREHOUSE_TABLES)
     if years:
-        products = _still_named(old["products"], records, "product_name", ["unit_cost", "currency"]).checkpoint()
+        # Read back from its files, the product table has a known size, so that small ones are broadcast to the records.
+        restated = _still_named(old["products"], records, "product_name", ["unit_cost", "currency"])
+        snapshots.append(store.stage("products", restated, run_id))
+        products = store.spark.read.schema(restated.schema).parquet(snapshots[0].path)
         before = old["products"].select("product_id", F.col("unit_cost").alias("_cost"))
         repriced = products.join(before, "product_id").where("unit_cost <> _cost")
         priced_anew = kept.join(repriced, "product_name", "left_semi").select("year").distinct().collect()
@@ -191,7 +197,6 @@ def withdraw_files(files: DataFrame, store: TableStore) -> DataFrame:
             return facts.join(old[name].where(in_fact_years).select(id_col, *key), key, "left")
 
         new |= {
-            "products": products,
             "customers": _still_named(old["customers"], records, "customer_name", ["country"]),
             "time_dim": wh.build_time_dim(kept),
             "product_dim": wh.build_product_dim(products),
@@ -204,8 +209,6 @@ def withdraw_files(files: DataFrame, store: TableStore) -> DataFrame:
             "reps_facts": with_ids(wh.reps_fact_rows(sold, products, old["reps"]), "reps_facts", "fact_id", ["rep_id", "date_id"]),
         }
         rewritten = {"staging": years, "sales": years, "sales_facts": fact_years, "reps_facts": fact_years}
-    run_id = new_run_id()
-    store.begin(run_id, list(new))
-    snapshots = [store.stage(name, rows.select(*old[name].columns), run_id, PARTITIONED.get(name)) for name, rows in new.items()]
+    snapshots += [store.stage(name, rows.select(*old[name].columns), run_id, PARTITIONED.get(name)) for name, rows in new.items()]
     store.publish(run_id, snapshots, years=rewritten)
     return store.read("sales_facts")

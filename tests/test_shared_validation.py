@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart.operators.validate import accepted_txns, typed_txn_records, typed_txns_by_year
-from salesmart.plans import analytics, jobs, segments, warehouse
+from salesmart.plans import analytics, increments, jobs, segments, warehouse
 from salesmart.plans import entrypoints as ep
 from salesmart.sources.records import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tests.fixtures import SMALL_REPS, SMALL_TXNS, rep_df, txn_df
@@ -88,6 +88,15 @@ def test_refresh_writes_its_large_tables_as_they_lie(spark, tmp_path, monkeypatc
     assert as_they_lie == {"staging", "sales", "sales_facts", "reps_facts"}
 
 
+def test_withdrawal_moves_sales_once(spark):
+    accepted = accepted_txns(typed_txn_records(txn_df(spark, SMALL_TXNS))).localCheckpoint()
+    sales = warehouse.build_sales(accepted).localCheckpoint()
+    gone = accepted.where("ordinal = 1")
+    left = increments._without(sales, gone)
+    assert left.count() == sales.count() - gone.count()
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_segments_make_the_profiles_once(spark, monkeypatch):
     read, profiles = spark.sparkContext.accumulator(0), segments.customer_profiles
     accepted = accepted_txns(typed_txn_records(txn_df(spark, SMALL_TXNS))).localCheckpoint()
