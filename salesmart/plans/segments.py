@@ -34,9 +34,10 @@ def customer_profiles(accepted: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_segments(accepted: DataFrame, products: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    # Scaling and clustering read the profiles many times.
+    # Scaling and clustering read the profiles many times.  In order of name, they
+    # give the same segments however the records are stored.
     ensure_checkpoint_dir(accepted.sparkSession)
-    prof = customer_profiles(accepted, products).checkpoint()
+    prof = customer_profiles(accepted, products).sortWithinPartitions("customer_name").checkpoint()
     feats = prof.select(
         "*",
         F.signum("revenue") * F.log1p(F.abs("revenue")).alias("_r"),
