@@ -182,13 +182,17 @@ def shred_files(files: DataFrame, kind: str, drop_root: str | None = DROP_ROOT)
     return routed.mapInPandas(shred, schema)
 
 
+def bad_file_reason(kind: str) -> str:
+    return f"{kind} file is empty or not well-formed XML"
+
+
 def bad_files_of(shredded: DataFrame, kind: str) -> DataFrame:
     """Whole-file rejects (kind 'file') of shredded files."""
     return shredded.where("bad").select(
         "file_name",
         F.lit("file").alias("kind"),
         F.lit(None).cast("bigint").alias("ordinal"),
-        F.lit(f"{kind} file is empty or not well-formed XML").alias("reason"),
+        F.lit(bad_file_reason(kind)).alias("reason"),
     )
 
 

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from salesmart.operators.validate import accepted_txns, typed_txn_columns
+from salesmart.operators.validate import accepted_txn_columns, accepted_txns, typed_txn_columns
+from salesmart.plans.jobs import quarantine_rows
 from salesmart.sources.store import TableStore
 from salesmart.streaming import jobs as sj
 from tests.fixtures import files_df, txn, txn_df, txn_element, txn_xml
@@ -60,6 +61,34 @@ def test_ingest_takes_many_small_files_at_once(spark, tmp_path, job, land_files,
     assert batches(f"{tmp_path}/out/_checkpoints/{checkpoint}") == ["0"]
 
 
+def test_each_record_is_remembered_once(spark, tmp_path):
+    records = [txn(NAMES[0], 1, "1", "1", "Acme", "Peru", *FIELDS), txn(NAMES[0], 2, "x", "1", "Acme", "Peru", *FIELDS)]
+    txn_df(spark, records + records[:1]).write.parquet(f"{tmp_path}/landing")
+    accepted, rejects = sj.stream_txn_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert [(r["ordinal"], r["year"]) for r in accepted.collect()] == [(1, 2022)]
+    assert [tuple(r) for r in rejects.collect()] == [(NAMES[0], 2, "txn", "txn_id is not a digit string")]
+    assert os.listdir(f"{tmp_path}/out/_checkpoints") == ["staging"]
+
+
+def test_streamed_files_are_read_once_and_rejected_as_in_one_load(spark, tmp_path):
+    good, bad = txn_element("1", "1", ["Acme"], "Peru", *FIELDS), txn_element("x", "1", ["Acme"], "Peru", *FIELDS)
+    # One broken file of each kind, made up for this test.
+    texts = {NAMES[0]: txn_xml(good, bad), NAMES[1]: "<txns>", "inbox/t/Reps-1.xml": "<reps>", "inbox/t/Reps-2.xml": "<reps><rep rID='r1'/></reps>"}
+    files = files_df(spark, texts)
+    files.write.parquet(f"{tmp_path}/landing")
+    accepted, reps, rejects = sj.stream_xml_drop_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    expected = quarantine_rows(files).select(*rejects.columns)
+    assert accepted.count() == 1 and reps.count() == 0
+    assert sorted(map(str, rejects.collect())) == sorted(map(str, expected.collect())) and rejects.count() == 4
+    assert sorted(os.listdir(f"{tmp_path}/out/_checkpoints")) == ["rep_records", "staging"]
+
+
+def test_accepted_records_are_checked_once(spark):
+    accepted = accepted_txn_columns(txn_df(spark, [txn(NAMES[0], 1, "1", "1", "Acme", "Peru", *FIELDS)]))
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("isnull(txn_id") == 1
+    assert accepted.count() == 1
+
+
 def test_filters_do_not_parse_streamed_records_again(spark):
     accepted = accepted_txns(typed_txn_columns(txn_df(spark, [txn(NAMES[0], 1, "1", "1", "Acme", "Peru", *FIELDS)])))
     # One parser of prices names the column three times.
