@@ -94,3 +94,32 @@ def test_filters_do_not_parse_streamed_records_again(spark):
     # One parser of prices names the column three times.
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count(".unitcost") <= 3
     assert accepted.count() == 1
+
+
+@pytest.mark.parametrize(
+    "job, checkpoint",
+    [(sj.stream_rep_daily_totals, "rep_daily_totals"), (sj.stream_rejects_by_file, "rejects_by_file")],
+)
+def test_state_has_no_more_parts_than_there_are_cores(spark, tmp_path, job, checkpoint):
+    setting = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, cores + 9)
+    try:
+        job(spark, land_txns(spark, f"{tmp_path}/landing"), TableStore(spark, f"{tmp_path}/store"))
+        assert spark.conf.get(setting) == str(cores + 9)
+    finally:
+        spark.conf.set(setting, before)
+    parts = [p for p in os.listdir(f"{tmp_path}/store/_checkpoints/{checkpoint}/state/0") if p.isdigit()]
+    assert len(parts) == cores
+
+
+def test_rejects_are_counted_without_remembering_each_record(spark, tmp_path):
+    ids = ["x" if n % 50 == 0 else "1" for n in range(1, 131)]
+    records = [txn(NAMES[0], n, id_, "1", "Acme", "Peru", *FIELDS) for n, id_ in enumerate(ids, 1)]
+    store = TableStore(spark, f"{tmp_path}/store")
+    for drop in (records[:100], records[40:]):  # the second drop brings sixty records again
+        txn_df(spark, drop).write.mode("append").parquet(f"{tmp_path}/landing")
+        found = sj.stream_rejects_by_file(spark, f"{tmp_path}/landing", store)
+    assert [(r["n_records"], r["n_rejected"]) for r in found.collect()] == [(130, 2)]
+    state = spark.read.format("statestore").load(f"{store.root}/_checkpoints/rejects_by_file")
+    assert state.count() == 3
